@@ -12,13 +12,72 @@ from tickstream.operators.stats_tables import (
     history,
     newest_day_per_key,
 )
-from tickstream.plans.common import stats_versions, ticks
+from tickstream.plans.change_stats import DAILY_CHANGE_STATS_SQL
+from tickstream.plans.common import COMPACTED_STATS_CTE_SQL, stats_versions, ticks
 from tickstream.session import run_dir
 from tickstream.sinks import overwrite_snapshot, upsert_partitions
 
 # Default "today" of the history read: the last second of the feed's final day.
 AS_OF = "2026-02-28 23:59:59"
 
+# Reference SQL (DuckDB) of the jobs below, used by the tests.
+DAILY_TABLE_COMPACTION_SQL = f"""
+WITH {COMPACTED_STATS_CTE_SQL}
+SELECT "key", win_date_start, win_date_end, start_value, latest_value, calculation_time,
+       difference_rate, variation_rate, write_id
+FROM compacted"""
+
+SERVE_STATS_SNAPSHOT_SQL = f"""
+WITH {COMPACTED_STATS_CTE_SQL}
+SELECT "key", win_date_start, win_date_end, start_value, latest_value, calculation_time,
+       difference_rate, variation_rate
+FROM compacted
+QUALIFY row_number() OVER (PARTITION BY "key" ORDER BY win_date_start DESC) = 1"""
+
+SERVE_STATS_HISTORY_SQL = f"""
+WITH {COMPACTED_STATS_CTE_SQL}
+SELECT "key", win_date_start, win_date_end, start_value, latest_value, difference_rate, variation_rate
+FROM compacted
+WHERE CAST(win_date_start AS DATE) <> CAST(TIMESTAMP '{AS_OF}' AS DATE)
+ORDER BY win_date_start DESC, "key" ASC NULLS LAST"""
+
+SERVE_NEWEST_STATS_ROW_SQL = f"""
+WITH {COMPACTED_STATS_CTE_SQL}
+SELECT "key", win_date_start, win_date_end, start_value, latest_value, calculation_time,
+       difference_rate, variation_rate
+FROM compacted ORDER BY win_date_start DESC, "key" ASC NULLS LAST LIMIT 1"""
+
+STATS_RECONCILIATION_SQL = f"""
+WITH {COMPACTED_STATS_CTE_SQL},
+computed AS ({DAILY_CHANGE_STATS_SQL}),
+j AS (
+  SELECT coalesce(s."key", c."key") AS "key",
+         coalesce(s.win_date_start, c.win_date_start) AS win_date_start,
+         s.win_date_start IS NOT NULL AS has_s, c.win_date_start IS NOT NULL AS has_c,
+         s.start_value AS stored_start, s.latest_value AS stored_latest,
+         c.start_value AS computed_start, c.latest_value AS computed_latest
+  FROM compacted s FULL OUTER JOIN computed c
+    ON s."key" IS NOT DISTINCT FROM c."key" AND s.win_date_start = c.win_date_start
+),
+s AS (
+  SELECT *,
+    CASE WHEN NOT has_c THEN 'only_stored'
+         WHEN NOT has_s THEN 'only_computed'
+         WHEN NOT (
+           ((stored_start IS NULL AND computed_start IS NULL)
+            OR abs(stored_start - computed_start) <= 1e-9 * greatest(abs(stored_start), abs(computed_start))
+            OR stored_start = computed_start)
+           AND
+           ((stored_latest IS NULL AND computed_latest IS NULL)
+            OR abs(stored_latest - computed_latest) <= 1e-9 * greatest(abs(stored_latest), abs(computed_latest))
+            OR stored_latest = computed_latest)
+         ) IS NOT FALSE THEN 'differs'
+    END AS status
+  FROM j
+)
+SELECT "key", win_date_start, status, stored_start, stored_latest, computed_start, computed_latest
+FROM s WHERE status IS NOT NULL"""
+
 MERGED_COLUMNS = [
     "key", "win_date_start", "win_date_end", "start_value", "latest_value",
     "difference_rate", "variation_rate", "calculation_time",

@@ -12,7 +12,7 @@ from tickstream.operators.records import (
     of_topic,
     quote_ticks,
 )
-from tickstream.plans.common import price_cursor, tick_log
+from tickstream.plans.common import QUOTE_TICKS_CTE_SQL, price_cursor, tick_log
 from tickstream.schemas import ENVELOPE_COLUMNS
 from tickstream.session import path_exists, run_dir
 
@@ -20,6 +20,84 @@ from tickstream.session import path_exists, run_dir
 WATERMARK_DELAY_SECONDS = 5 * 60
 VOLATILITY_WINDOW_SECONDS = 3600
 
+# Reference SQL (DuckDB) of the jobs below, used by the tests.
+LAND_TICK_LOG_SQL = """
+SELECT DISTINCT "key", "value", topic, "partition", "offset", CAST("timestamp" AS TIMESTAMP) AS "timestamp",
+       timestampType, CAST(CAST("timestamp" AS TIMESTAMP) AS DATE) AS date
+FROM tick_log"""
+
+NORMALIZED_TICKS_SQL = f"""
+WITH {QUOTE_TICKS_CTE_SQL}
+SELECT topic, "partition", "offset", "key", event_time, ts AS "timestamp", raw_price, price FROM ticks"""
+
+BAD_TICK_QUARANTINE_SQL = r"""
+WITH records AS (
+  SELECT DISTINCT "key", "value", topic, "partition", "offset", CAST("timestamp" AS TIMESTAMP) AS "timestamp"
+  FROM tick_log WHERE topic = 'spot-quotes'
+),
+texts AS (
+  SELECT *, regexp_replace(try(decode("value")), '^\s+|\s+$', '', 'g') AS txt FROM records
+),
+tagged AS (
+  SELECT *, CASE
+    WHEN "value" IS NULL THEN 'missing'
+    WHEN txt IS NULL THEN 'not_utf8'
+    WHEN NOT regexp_full_match(txt, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|[+-]?(?i:nan|inf|infinity)')
+      THEN 'not_a_number'
+    WHEN NOT isfinite(TRY_CAST(txt AS DOUBLE)) THEN 'not_finite'
+  END AS reason
+  FROM texts
+)
+SELECT topic, "partition", "offset", decode("key") AS "key", "value", "timestamp", reason
+FROM tagged WHERE reason IS NOT NULL"""
+
+OFFSET_CURSOR_SQL = """
+SELECT topic, "partition", max("offset") AS "offset",
+       date_trunc('second', CAST(arg_max("timestamp", "offset") AS TIMESTAMP)) AS "timestamp"
+FROM tick_log WHERE topic = 'spot-quotes' GROUP BY ALL"""
+
+CURSOR_LOOKUP_SQL = """
+SELECT topic, "partition", max("offset") AS last_offset, max("offset") + 1 AS next_offset
+FROM price_cursor GROUP BY ALL"""
+
+RESUME_FROM_CURSOR_SQL = """
+WITH records AS (
+  SELECT DISTINCT topic, "partition", "offset", "key", "value", CAST("timestamp" AS TIMESTAMP) AS "timestamp"
+  FROM tick_log WHERE topic = 'spot-quotes'
+),
+pos AS (SELECT topic, "partition", max("offset") AS last_offset FROM price_cursor GROUP BY ALL)
+SELECT r.* FROM records r LEFT JOIN pos p ON r.topic = p.topic AND r."partition" = p."partition"
+WHERE p.last_offset IS NULL OR r."offset" > p.last_offset"""
+
+CONSUMER_LAG_SQL = """
+WITH records AS (
+  SELECT DISTINCT topic, "partition", "offset" FROM tick_log WHERE topic = 'spot-quotes'
+),
+pos AS (SELECT topic, "partition", max("offset") AS committed_offset FROM price_cursor GROUP BY ALL)
+SELECT r.topic, r."partition", any_value(p.committed_offset) AS committed_offset,
+       max(r."offset") + 1 AS end_offset,
+       count(*) FILTER (WHERE p.committed_offset IS NULL OR r."offset" > p.committed_offset) AS pending
+FROM records r LEFT JOIN pos p ON r.topic = p.topic AND r."partition" = p."partition"
+GROUP BY r.topic, r."partition"
+"""
+
+LOG_GAP_REPORT_SQL = """
+WITH o AS (SELECT DISTINCT topic, "partition", "offset" FROM tick_log),
+n AS (
+  SELECT *, lead("offset") OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS nxt FROM o
+)
+SELECT topic, "partition", "offset" + 1 AS gap_start, nxt - 1 AS gap_end, nxt - "offset" - 1 AS missing
+FROM n WHERE nxt > "offset" + 1"""
+
+PRODUCER_RETRY_REPORT_SQL = """
+WITH records AS (
+  SELECT DISTINCT topic, "partition", "offset", "key", "value", CAST("timestamp" AS TIMESTAMP) AS "timestamp"
+  FROM tick_log
+)
+SELECT topic, "partition", min("offset") AS first_offset, max("offset") AS last_offset,
+       "key", "value", "timestamp", count(*) AS copies
+FROM records GROUP BY topic, "partition", "key", "value", "timestamp" HAVING count(*) > 1"""
+
 
 def land_log(spark: SparkSession, log: DataFrame, path: str) -> DataFrame:
     """Land log records as a date-partitioned table of distinct records.

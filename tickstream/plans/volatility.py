@@ -5,11 +5,39 @@ from pyspark.sql import functions as F
 
 from tickstream.operators.latest import latest_by
 from tickstream.operators.volatility import hourly_volatility as hourly_volatility_of
-from tickstream.plans.common import ticks, volatility_updates
+from tickstream.plans.common import QUOTE_TICKS_CTE_SQL, ticks, volatility_updates
 from tickstream.schemas import VOLATILITY_KEY
 from tickstream.session import run_dir
 
 
+# Reference SQL (DuckDB) of the jobs below, used by the tests.
+HOURLY_VOLATILITY_SQL = f"""
+WITH {QUOTE_TICKS_CTE_SQL}
+SELECT date_trunc('hour', event_time) AS window_start,
+       date_trunc('hour', event_time) + INTERVAL 1 HOUR AS window_end,
+       CASE WHEN count(raw_price) < 2 THEN NULL
+            WHEN bool_or(NOT isfinite(raw_price)) THEN CAST('NaN' AS DOUBLE)
+            ELSE stddev_samp(CASE WHEN isfinite(raw_price) THEN raw_price END) END AS price_volatility
+FROM ticks GROUP BY ALL"""
+
+HOURLY_VOLATILITY_BY_KEY_SQL = f"""
+WITH {QUOTE_TICKS_CTE_SQL}
+SELECT "key", date_trunc('hour', event_time) AS window_start,
+       date_trunc('hour', event_time) + INTERVAL 1 HOUR AS window_end,
+       CASE WHEN count(raw_price) < 2 THEN NULL
+            WHEN bool_or(NOT isfinite(raw_price)) THEN CAST('NaN' AS DOUBLE)
+            ELSE stddev_samp(CASE WHEN isfinite(raw_price) THEN raw_price END) END AS price_volatility,
+       count(raw_price) AS n_prices
+FROM ticks GROUP BY ALL"""
+
+VOLATILITY_UPSERT_SQL = """
+SELECT CAST(window_start AS TIMESTAMP) AS window_start, CAST(window_end AS TIMESTAMP) AS window_end,
+       price_volatility
+FROM volatility_updates
+QUALIFY row_number() OVER (PARTITION BY window_start, window_end ORDER BY written_at DESC, write_id DESC) = 1
+ORDER BY window_start DESC"""
+
+
 def hourly_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sample standard deviation of unrounded prices per UTC hour, all keys pooled.
 
