@@ -1,8 +1,11 @@
 """Hourly volatility as a stream with a 5-minute watermark.
 
 Ticks later than the watermark are dropped once their hour has closed.  Replayed
-records are removed by a watermark-bounded dedup on the record id, and each batch's
-updated hours replace the stored ones (keyed upsert by hour).
+records are removed by a dedup on the record id and its hour; keying the dedup by
+the hour window (not the tick time) makes its late-row filter the same as the
+aggregation's, so a late tick counts while its hour is open, and the dedup state is
+evicted with the hour.  Each batch's updated hours replace the stored ones (keyed
+upsert by hour).
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,8 +39,9 @@ def start_volatility(
     available_now: bool = True,
 ):
     ticks = to_ticks(of_topic(log_stream)).withWatermark("event_time", watermark)
-    ticks = ticks.dropDuplicates(["topic", "partition", "offset", "event_time"])
-    hourly = hourly_volatility(ticks)
+    ticks = ticks.withColumn("hour", F.window("event_time", "1 hour"))
+    ticks = ticks.dropDuplicates(["topic", "partition", "offset", "hour"])
+    hourly = hourly_volatility(ticks, window_col="hour")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         apply_volatility_batch(spark, batch, table, batch_id)
