@@ -9,22 +9,25 @@ keep running on bad ticks.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tickstream.functions.text import _col, trim_white_space, valid_utf8_text
+from tickstream.functions.text import WHITE_SPACE, _col
 
 # Accepted number text: digits with an optional fraction and exponent, or NaN and
 # Infinity (also written inf), with an optional sign.
-NUMBER_PATTERN = (
-    r"^[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?$"
-    r"|^[+-]?(?i:nan|inf|infinity)$"
-)
+NUMBER = r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|[+-]?(?i:nan|inf|infinity)"
+NUMBER_PATTERN = rf"^(?:{NUMBER})$"
+# The same, with the surrounding white space allowed and the number captured, so
+# trimming and validation take a single regular-expression pass.
+PADDED_NUMBER_PATTERN = rf"^{WHITE_SPACE}*({NUMBER}){WHITE_SPACE}*$"
 
 PRICE_DECIMALS = 2
 
 
 def parse_number(text) -> Column:
-    """Trimmed text parsed as a double when it is a decimal or exponent number, else NULL."""
-    t = trim_white_space(_col(text))
-    return F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
+    """Trimmed text parsed as a double when it is a decimal or exponent number, else NULL.
+
+    Text that does not match gives an empty capture, which try_cast turns into NULL.
+    """
+    return F.regexp_extract(_col(text), PADDED_NUMBER_PATTERN, 1).try_cast("double")
 
 
 def round_price(c, decimals: int = PRICE_DECIMALS) -> Column:
@@ -36,5 +39,9 @@ def round_price(c, decimals: int = PRICE_DECIMALS) -> Column:
 
 
 def raw_price(value_bytes) -> Column:
-    """Unrounded price from the record value bytes (NULL for invalid UTF-8)."""
-    return parse_number(valid_utf8_text(value_bytes))
+    """Unrounded price from the record value bytes.
+
+    Invalid UTF-8 needs no separate check: its bytes read as U+FFFD, which can never
+    be part of a number, so such a value parses to NULL.
+    """
+    return parse_number(_col(value_bytes).cast("string"))
