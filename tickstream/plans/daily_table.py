@@ -15,7 +15,7 @@ from tickstream.operators.stats_tables import (
 from tickstream.plans.change_stats import DAILY_CHANGE_STATS_SQL
 from tickstream.plans.common import COMPACTED_STATS_CTE_SQL, stats_versions, ticks
 from tickstream.session import run_dir
-from tickstream.sinks import overwrite_snapshot, upsert_partitions
+from tickstream.sinks import overwrite_snapshot, rebalanced, upsert_partitions
 
 # Default "today" of the history read: the last second of the feed's final day.
 AS_OF = "2026-02-28 23:59:59"
@@ -90,7 +90,9 @@ def compacted(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_daily_table(df: DataFrame, path: str) -> None:
     """Overwrite a daily table, partitioned by the UTC date of its window."""
-    df.withColumn("day", F.to_date("win_date_start")).write.mode("overwrite").partitionBy("day").parquet(path)
+    rebalanced(df.withColumn("day", F.to_date("win_date_start")), "day").write.mode("overwrite").partitionBy(
+        "day"
+    ).parquet(path)
 
 
 def daily_table_compaction(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ micro-batch that is replayed after a failure is harmless.
 
 from typing import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,27 +33,42 @@ def upsert_partitions(
     are collected to build a literal partition filter that prunes the read.
     """
     columns = updates.columns
-    touched = [r[0] for r in updates.select(partition_col).distinct().collect()]
-    if not touched:
-        return 0
-    merged = updates
-    if path_exists(spark, path):
-        stored = (
-            spark.read.option("basePath", path)
+    # The update is used twice (its partitions, then the merge); keep it, spilling
+    # to disk when it is large, instead of computing it again.
+    updates = updates.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        touched = [r[0] for r in updates.select(partition_col).distinct().collect()]
+        if not touched:
+            return 0
+        merged = updates
+        if path_exists(spark, path):
+            stored = (
+                spark.read.option("basePath", path)
+                .parquet(path)
+                .where(F.col(partition_col).isin(touched))
+                .select(*columns)
+            )
+            merged = stored.unionByName(updates)
+        values = [c for c in columns if c not in keys and c != partition_col]
+        merged = latest_by(merged, [*keys, partition_col], order, values).select(*columns)
+        (
+            rebalanced(merged, partition_col)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(partition_col)
             .parquet(path)
-            .where(F.col(partition_col).isin(touched))
-            .select(*columns)
         )
-        merged = stored.unionByName(updates)
-    values = [c for c in columns if c not in keys and c != partition_col]
-    merged = latest_by(merged, [*keys, partition_col], order, values).select(*columns)
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
-        .parquet(path)
-    )
-    return len(touched)
+        return len(touched)
+    finally:
+        updates.unpersist()
+
+
+def rebalanced(df: DataFrame, partition_col: str) -> DataFrame:
+    """Cluster rows by the table partition before writing, with adaptive execution
+    splitting large partitions and merging small ones to its advisory size, so each
+    table partition is written as a few right-sized files instead of one small file
+    per shuffle task."""
+    return df.hint("rebalance", partition_col)
 
 
 def overwrite_snapshot(df: DataFrame, path: str) -> None:
