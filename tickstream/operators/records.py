@@ -71,11 +71,15 @@ def to_ticks(log: DataFrame) -> DataFrame:
     )
 
 
-def quote_ticks(log: DataFrame, topic: str = QUOTE_TOPIC, distinct: bool = True) -> DataFrame:
+def quote_ticks(log: DataFrame, topic: str = QUOTE_TOPIC, distinct: bool = True, columns=None) -> DataFrame:
     """Ticks of the quote topic, one per distinct record when `distinct` is set.
 
     Order-based statistics (first, last, latest) give the same answer with or without
-    copies, so their callers pass distinct=False and save the shuffle.
+    copies, so their callers pass distinct=False and save the shuffle.  `columns`
+    projects the ticks (the record id is always kept) before the dedup, so the
+    shuffle carries only what the caller needs.
     """
     ticks = to_ticks(of_topic(log, topic))
+    if columns is not None:
+        ticks = ticks.select(*RECORD_ID, *[c for c in columns if c not in RECORD_ID])
     return distinct_records(ticks) if distinct else ticks

@@ -12,9 +12,9 @@ def tick_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return sources.read_log(spark, table_path(data_dir, "tick_log"))
 
 
-def ticks(spark: SparkSession, data_dir: str, distinct: bool = True) -> DataFrame:
-    """Typed ticks of the quote topic."""
-    return quote_ticks(tick_log(spark, data_dir), distinct=distinct)
+def ticks(spark: SparkSession, data_dir: str, distinct: bool = True, columns=None) -> DataFrame:
+    """Typed ticks of the quote topic (see operators.records.quote_ticks)."""
+    return quote_ticks(tick_log(spark, data_dir), distinct=distinct, columns=columns)
 
 
 def price_cursor(spark: SparkSession, data_dir: str) -> DataFrame:

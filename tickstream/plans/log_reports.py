@@ -141,8 +141,10 @@ def normalized_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
 def bad_tick_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records whose value is not a usable price, with the reason, written to a
     quarantine table; the good records flow on unchanged."""
-    records = distinct_records(of_topic(tick_log(spark, data_dir)))
-    _good, bad = split_bad(records)
+    # A record's verdict depends only on its bytes, so copies share it: split first
+    # and deduplicate only the (few) bad records.
+    _good, bad = split_bad(of_topic(tick_log(spark, data_dir)))
+    bad = distinct_records(bad)
     out = run_dir(spark, "quarantine")
     bad.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
@@ -162,9 +164,10 @@ def cursor_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 def resume_from_cursor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records the price job still has to process, envelope bytes passed through."""
     positions = offsets.cursor_positions(price_cursor(spark, data_dir))
-    records = distinct_records(of_topic(tick_log(spark, data_dir)))
-    pending = offsets.after_positions(records, positions)
-    return pending.select("topic", "partition", "offset", "key", "value", "timestamp")
+    # The cursor filter is a map-side broadcast join; only the records it keeps are
+    # deduplicated.
+    pending = offsets.after_positions(of_topic(tick_log(spark, data_dir)), positions)
+    return distinct_records(pending.select("topic", "partition", "offset", "key", "value", "timestamp"))
 
 
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -192,9 +195,9 @@ def late_tick_report(spark: SparkSession, data_dir: str) -> DataFrame:
     dropped when its hour has ended by then.  late_by_seconds is how far its record
     time trails the greatest earlier record time.
     """
-    t = quote_ticks(tick_log(spark, data_dir), distinct=True)
+    t = quote_ticks(tick_log(spark, data_dir), distinct=False)
     t = t.select("topic", "partition", "offset", "key", "event_time", "raw_price")
-    seen = offsets.prior_max(t, "event_time")
+    seen = offsets.prior_max(t, "event_time", distinct=True)
     watermark = F.col("prior_max") - F.expr(f"INTERVAL {WATERMARK_DELAY_SECONDS} SECONDS")
     hour_end = F.window("event_time", "1 hour").end
     late = seen.where(hour_end <= watermark)

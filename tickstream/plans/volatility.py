@@ -44,12 +44,13 @@ def hourly_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     Each distinct record counts once; producer retries under other offsets count
     separately.  No tick is dropped for lateness.
     """
-    return hourly_volatility_of(ticks(spark, data_dir, distinct=True))
+    return hourly_volatility_of(ticks(spark, data_dir, distinct=True, columns=["event_time", "raw_price"]))
 
 
 def hourly_volatility_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sample standard deviation of unrounded prices per key and UTC hour."""
-    return hourly_volatility_of(ticks(spark, data_dir, distinct=True), keys=("key",), with_count=True)
+    t = ticks(spark, data_dir, distinct=True, columns=["key", "event_time", "raw_price"])
+    return hourly_volatility_of(t, keys=("key",), with_count=True)
 
 
 def latest_volatility(updates: DataFrame) -> DataFrame:
