@@ -13,7 +13,8 @@ from tickstream.operators.records import (
     quote_ticks,
 )
 from tickstream.plans.common import QUOTE_TICKS_CTE_SQL, price_cursor, tick_log
-from tickstream.schemas import ENVELOPE_COLUMNS, RECORD_ID
+from tickstream.schemas import ENVELOPE_COLUMNS
+from tickstream.sinks import rebalanced
 from tickstream.session import path_exists, run_dir
 
 # Lateness the volatility job's watermark allows.
@@ -99,7 +100,7 @@ SELECT topic, "partition", min("offset") AS first_offset, max("offset") AS last_
 FROM records GROUP BY topic, "partition", "key", "value", "timestamp" HAVING count(*) > 1"""
 
 
-def land_log(spark: SparkSession, log: DataFrame, path: str, files_per_date: int = 1) -> DataFrame:
+def land_log(spark: SparkSession, log: DataFrame, path: str) -> DataFrame:
     """Land log records as a date-partitioned table of distinct records.
 
     Envelope columns are kept byte for byte and nothing is dropped for bad content.
@@ -107,17 +108,16 @@ def land_log(spark: SparkSession, log: DataFrame, path: str, files_per_date: int
     ones are merged and deduplicated, so landing the same dump again (or an
     overlapping one) leaves the same table.
 
-    Records are clustered by (date, bucket of the record id) in one shuffle that also
-    serves the dedup (copies share both), so each date is written as
-    `files_per_date` files; size it so that a file holds a few hundred MB.
+    The dedup shuffle is keyed by whole records, so no date or key can make it skew;
+    the write is then rebalanced by date, which lets adaptive execution split a hot
+    date into several files and pack quiet dates into one.
     """
     rows = log.select(*ENVELOPE_COLUMNS).withColumn("date", F.to_date("timestamp"))
     if path_exists(spark, path):
         touched = rows.select("date").distinct()
         stored = spark.read.option("basePath", path).parquet(path).join(touched, "date", "left_semi")
         rows = stored.select(*rows.columns).unionByName(rows)
-    bucket = F.pmod(F.xxhash64(*RECORD_ID), F.lit(int(files_per_date)))
-    landed = rows.withColumn("_bucket", bucket).repartition("date", "_bucket").distinct().drop("_bucket")
+    landed = rebalanced(distinct_records(rows), "date")
     landed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(path)
     return spark.read.parquet(path)
 

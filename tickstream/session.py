@@ -52,6 +52,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(conf).exists(p)
 
 
+def complete_table(spark: SparkSession, path: str) -> bool:
+    """Whether a table folder holds a finished write (Spark's _SUCCESS marker).
+
+    An overwrite removes the old files before writing the new ones, so a failure in
+    between leaves a folder without the marker; readers of such small state tables
+    rebuild them from their source instead of trusting a partial copy.
+    """
+    return path_exists(spark, path.rstrip("/") + "/_SUCCESS")
+
+
 def table_path(data_dir: str, table: str) -> str:
     """Location of a Parquet table inside a data folder."""
     return os.path.join(data_dir, f"{table}.parquet")

@@ -15,21 +15,27 @@ from tickstream.operators.change_stats import daily_change_stats
 from tickstream.operators.records import of_topic, to_ticks
 from tickstream.operators.stats_tables import history, newest_day_per_key
 from tickstream.plans.daily_table import MERGED_COLUMNS, merge_days
-from tickstream.session import path_exists
+from tickstream.session import complete_table
 from tickstream.sinks import overwrite_snapshot
 from tickstream.streaming.control import trigger_options
 
 
 def apply_daily_batch(spark: SparkSession, changed: DataFrame, daily_table: str, snapshot_table: str) -> None:
     """Upsert the changed days, stamped with the batch's calculation time, then
-    refresh the snapshot."""
+    refresh the snapshot.
+
+    The snapshot is the previous snapshot plus the changed days, newest day per key.
+    When no complete previous snapshot exists (first batch, or a write cut short by a
+    failure) it is rebuilt from the daily table, which already holds this batch.
+    """
     rows = changed.withColumn("calculation_time", F.current_timestamp()).select(*MERGED_COLUMNS).persist()
     try:
         if merge_days(spark, daily_table, rows) == 0:
             return
-        candidates = rows
-        if path_exists(spark, snapshot_table):
+        if complete_table(spark, snapshot_table):
             candidates = spark.read.parquet(snapshot_table).select(*MERGED_COLUMNS).unionByName(rows)
+        else:
+            candidates = spark.read.parquet(daily_table).select(*MERGED_COLUMNS)
         overwrite_snapshot(newest_day_per_key(candidates), snapshot_table)
     finally:
         rows.unpersist()

@@ -10,7 +10,7 @@ of files that were not read yet.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickstream.session import path_exists
+from tickstream.session import complete_table
 
 
 def frozen_positions(spark: SparkSession, folder: str, compute) -> DataFrame:
@@ -20,6 +20,6 @@ def frozen_positions(spark: SparkSession, folder: str, compute) -> DataFrame:
     per topic partition.
     """
     path = f"{folder}/start_positions"
-    if not path_exists(spark, path):
+    if not complete_table(spark, path):
         compute().select("topic", "partition", "last_offset").write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)

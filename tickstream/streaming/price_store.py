@@ -13,7 +13,7 @@ from tickstream.operators.prices import collapse_prices, ticks_as_price_rows
 from tickstream.operators.records import of_topic, to_ticks
 from tickstream.plans.prices import merge_prices
 from tickstream.schemas import PRICE_CURSOR
-from tickstream.session import path_exists
+from tickstream.session import complete_table
 from tickstream.sinks import overwrite_snapshot
 from tickstream.streaming.control import trigger_options
 from tickstream.streaming.positions import frozen_positions
@@ -21,8 +21,20 @@ from tickstream.streaming.positions import frozen_positions
 CURSOR_COLUMNS = ["topic", "partition", "offset", "timestamp"]
 
 
-def store_batch(spark: SparkSession, batch: DataFrame, price_table: str, cursor_table: str) -> None:
-    """Apply one batch of log records to the price table, then to the cursor."""
+def store_batch(
+    spark: SparkSession,
+    batch: DataFrame,
+    price_table: str,
+    cursor_table: str,
+    start_cursor: DataFrame = None,
+) -> None:
+    """Apply one batch of log records to the price table, then to the cursor.
+
+    The new cursor is the stored cursor merged with the batch's positions, so it
+    never moves back and partitions missing from the batch keep their row.  When no
+    complete stored cursor exists it starts from `start_cursor` (the cursor the job
+    started from).
+    """
     records = of_topic(batch).persist()
     try:
         rows = collapse_prices(ticks_as_price_rows(to_ticks(records)))
@@ -30,8 +42,10 @@ def store_batch(spark: SparkSession, batch: DataFrame, price_table: str, cursor_
         if touched == 0:
             return
         batch_cursor = offsets.log_cursor(records)
-        if path_exists(spark, cursor_table):
+        if complete_table(spark, cursor_table):
             stored = spark.read.parquet(cursor_table).select(*CURSOR_COLUMNS)
+        elif start_cursor is not None:
+            stored = start_cursor.select(*CURSOR_COLUMNS)
         else:
             stored = spark.createDataFrame([], PRICE_CURSOR)
         overwrite_snapshot(offsets.merge_cursor(stored, batch_cursor), cursor_table)
@@ -58,13 +72,14 @@ def start_price_store(
     stream = of_topic(log_stream)
     if stored_cursor is not None:
         positions = frozen_positions(spark, checkpoint, lambda: offsets.cursor_positions(stored_cursor))
+        # One row per topic partition: bounded by the topic's partition count.
         pos = F.broadcast(positions.withColumnRenamed("last_offset", "_last"))
         stream = stream.join(pos, ["topic", "partition"], "left").where(
             F.col("_last").isNull() | (F.col("offset") > F.col("_last"))
         ).drop("_last")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        store_batch(spark, batch, price_table, cursor_table)
+        store_batch(spark, batch, price_table, cursor_table, stored_cursor)
 
     return (
         stream.writeStream.foreachBatch(apply)
