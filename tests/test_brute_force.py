@@ -225,3 +225,14 @@ def test_history_upsert_and_snapshot(spark, sf):
         f"SELECT * FROM ({MERGED_SQL}) QUALIFY row_number() OVER (PARTITION BY \"key\" ORDER BY win_date_start DESC) = 1",
     )
     compare([tuple(r) for r in snap.select(*VALUE_COLUMNS).collect()], VALUE_COLUMNS, want, cols)
+
+
+def test_chart_points_survive_the_json_round_trip(spark, sf):
+    from tickstream.plans import prices
+
+    def points(df):
+        return sorted((tuple(r) for r in df.collect()), key=lambda p: (p[0], p[1]))
+
+    direct = points(prices.dashboard_chart_series(spark, sf))
+    via_json = points(prices.chart_points_from_json(prices.price_json_export(spark, sf)))
+    assert via_json == direct

@@ -43,6 +43,7 @@ def test_price_text_parses_and_rounds_half_up(spark):
 
 
 def test_invalid_utf8_becomes_replacement_characters(spark):
+    # Deliberately corrupted bytes, made up for the test.
     raw = [b"\xff\xfe0.52", b" 12.5 ", b"KORU-USD ", None]
     df = spark.createDataFrame([(None if b is None else bytearray(b),) for b in raw], "v binary")
     got = [r[0] for r in df.select(decode_utf8("v")).collect()]
@@ -51,6 +52,7 @@ def test_invalid_utf8_becomes_replacement_characters(spark):
 
 
 def test_invalid_utf8_is_not_a_price(spark):
+    # Deliberately corrupted bytes, made up for the test.
     df = spark.createDataFrame([(bytearray(b"\xff\xfe0.52"),)], "v binary")
     from tickstream.functions import raw_price
 
@@ -69,6 +71,14 @@ def test_http_date_is_english_gmt(spark):
     assert df.select(http_date("t")).first()[0] == "Sun, 01 Feb 2026 00:00:00 GMT"
 
 
+def test_http_date_round_trip(spark):
+    from tickstream.functions import parse_http_date
+
+    when = [dt.datetime(2026, 2, 1), dt.datetime(2024, 2, 29, 23, 59, 59), dt.datetime(1999, 12, 31, 7, 5, 3)]
+    df = spark.createDataFrame([(w,) for w in when], "t timestamp")
+    assert [r[0] for r in df.select(parse_http_date(http_date("t"))).collect()] == when
+
+
 # Quote page markup, made up for the tests.
 PAGES = [
     ('<span class="instrument-price">28765.97</span>', "28765.97"),

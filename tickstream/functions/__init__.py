@@ -5,6 +5,7 @@ from tickstream.functions.prices import parse_number, raw_price, round_price
 from tickstream.functions.times import (
     epoch_millis,
     http_date,
+    parse_http_date,
     second_of,
     shift_days,
     text_datetime,
@@ -19,6 +20,7 @@ __all__ = [
     "round_price",
     "epoch_millis",
     "http_date",
+    "parse_http_date",
     "second_of",
     "shift_days",
     "text_datetime",

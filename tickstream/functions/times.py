@@ -36,3 +36,11 @@ def http_date(c) -> Column:
 def text_datetime(c) -> Column:
     """'2026-02-01 00:00:00' in UTC (the session must be UTC)."""
     return F.date_format(_col(c), TEXT_DATETIME_FORMAT)
+
+
+def parse_http_date(text) -> Column:
+    """Timestamp from 'Sun, 01 Feb 2026 00:00:00 GMT' (the inverse of http_date).
+
+    Spark's parser does not accept day names, so the 'EEE, ' prefix is dropped first.
+    """
+    return F.to_timestamp(F.substring(_col(text), 6, 64), "dd MMM yyyy HH:mm:ss 'GMT'")
