@@ -68,3 +68,31 @@ def test_kafka_starting_offsets_from_cursor():
     assert kafka_starting_offsets([]) == "earliest"
     text = kafka_starting_offsets([("spot-quotes", 0, 12), ("spot-quotes", 3, 7)])
     assert text == '{"spot-quotes": {"0": 12, "3": 7}}'
+    full = kafka_starting_offsets([("spot-quotes", 0, 12)], partitions={"spot-quotes": [0, 1]})
+    assert full == '{"spot-quotes": {"0": 12, "1": -2}}'
+
+
+def test_tables_can_be_declared(spark, tmp_path):
+    from tickstream.sinks.ddl import create_table_sql, declare_tables
+
+    assert "PARTITIONED BY (`date`)" in create_table_sql("prices", "/x")
+    names = declare_tables(spark, str(tmp_path))
+    for name in names:
+        assert spark.table(name).count() == 0
+    assert spark.table("prices").columns == ["key", "timestamp", "price", "event_time", "date"]
+
+
+def test_price_table_slice_prunes_dates(spark, data_root, tmp_path):
+    from tickstream.plans.prices import PRICE_COLUMNS, per_second_prices, slice_price_table, write_price_series
+
+    sf = os.path.join(data_root, "sf0.01")
+    table = str(tmp_path / "prices")
+    write_price_series(per_second_prices(spark, sf), table)
+    sliced = slice_price_table(spark, table, "2026-02-03 00:00:00", "2026-02-05 00:00:00")
+    plan = plan_text(sliced)
+    assert "PartitionFilters: [isnotnull(date" in plan
+    rows = sliced.collect()
+    assert rows and all(
+        "2026-02-03" <= r["timestamp"].strftime("%Y-%m-%d") < "2026-02-05" for r in rows
+    )
+    assert sliced.columns == PRICE_COLUMNS

@@ -65,3 +65,25 @@ def complete_table(spark: SparkSession, path: str) -> bool:
 def table_path(data_dir: str, table: str) -> str:
     """Location of a Parquet table inside a data folder."""
     return os.path.join(data_dir, f"{table}.parquet")
+
+
+def large_cluster_conf(shuffle_partitions: int = 4000) -> dict:
+    """Settings the jobs are designed for on a large cluster.
+
+    Adaptive execution re-plans joins and coalesces or splits shuffle partitions from
+    runtime sizes; the RocksDB state store keeps streaming state off the JVM heap; the
+    shuffle width of a stream is fixed by its first run, so it is set up front.
+    """
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * 1024 * 1024),
+        "spark.sql.shuffle.partitions": str(int(shuffle_partitions)),
+        "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
+        "spark.sql.session.timeZone": "UTC",
+        "spark.sql.sources.partitionOverwriteMode": "dynamic",
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        "spark.sql.execution.arrow.pyspark.enabled": "true",
+    }

@@ -29,18 +29,22 @@ def landed_log_stream(spark: SparkSession, path: str, max_files_per_trigger: int
     return reader.parquet(path)
 
 
-def kafka_starting_offsets(cursor_rows, default: str = "earliest") -> str:
+def kafka_starting_offsets(cursor_rows, default: str = "earliest", partitions: dict = None) -> str:
     """startingOffsets JSON from (topic, partition, next_offset) rows.
 
     The rows come from operators.offsets.cursor_positions, one per topic partition,
-    so their number is bounded by the topic's partition count.  Partitions without
-    a row start at `default` (Kafka's -2 is earliest, -1 latest).
+    so their number is bounded by the topic's partition count.  `partitions` maps a
+    topic to all its partition numbers; those without a cursor row start at `default`
+    (Kafka's -2 is earliest, -1 latest), since the source needs every partition.
     """
     fallback = -2 if default == "earliest" else -1
     offsets = {}
+    for topic, partitions_of_topic in (partitions or {}).items():
+        for p in partitions_of_topic:
+            offsets.setdefault(topic, {})[str(p)] = fallback
     for topic, partition, next_offset in cursor_rows:
         offsets.setdefault(topic, {})[str(partition)] = int(next_offset)
-    return json.dumps(offsets) if offsets else ("earliest" if fallback == -2 else "latest")
+    return json.dumps(offsets) if offsets else default
 
 
 def kafka_log(

@@ -13,6 +13,7 @@ from tickstream.operators.prices import collapse_prices, ticks_as_price_rows
 from tickstream.operators.records import of_topic, to_ticks
 from tickstream.plans.prices import merge_prices
 from tickstream.schemas import PRICE_CURSOR
+from tickstream.sources.log import kafka_log, kafka_starting_offsets
 from tickstream.session import complete_table
 from tickstream.sinks import overwrite_snapshot
 from tickstream.streaming.control import trigger_options
@@ -61,6 +62,7 @@ def start_price_store(
     checkpoint: str,
     stored_cursor: DataFrame = None,
     available_now: bool = True,
+    filter_positions: bool = True,
 ):
     """Start the price store over a streaming DataFrame of log records.
 
@@ -70,7 +72,7 @@ def start_price_store(
     cursor the job itself has written since.
     """
     stream = of_topic(log_stream)
-    if stored_cursor is not None:
+    if stored_cursor is not None and filter_positions:
         positions = frozen_positions(spark, checkpoint, lambda: offsets.cursor_positions(stored_cursor))
         # One row per topic partition: bounded by the topic's partition count.
         pos = F.broadcast(positions.withColumnRenamed("last_offset", "_last"))
@@ -87,3 +89,40 @@ def start_price_store(
         .trigger(**trigger_options(available_now))
         .start()
     )
+
+
+def start_price_store_from_kafka(
+    spark: SparkSession,
+    bootstrap_servers: str,
+    topic: str,
+    price_table: str,
+    cursor_table: str,
+    checkpoint: str,
+    stored_cursor: DataFrame = None,
+    partitions: list = None,
+    max_offsets_per_trigger: int = None,
+    available_now: bool = False,
+):
+    """The price store reading the topic from Kafka.
+
+    Kafka seeks each partition to the stored cursor + 1 (`partitions` lists every
+    partition of the topic, so those without a cursor row start at the earliest
+    record); once a checkpoint exists, Spark resumes from it and ignores the start
+    offsets.  Missing offsets are skipped without failing.
+    """
+    starting = "earliest"
+    if stored_cursor is not None:
+        # One row per topic partition, bounded by the topic's partition count.
+        rows = offsets.cursor_positions(stored_cursor).select("topic", "partition", "next_offset").collect()
+        starting = kafka_starting_offsets(rows, partitions={topic: partitions} if partitions else None)
+    stream = kafka_log(
+        spark,
+        bootstrap_servers,
+        topic,
+        starting_offsets=starting,
+        fail_on_data_loss=False,
+        max_offsets_per_trigger=max_offsets_per_trigger,
+    )
+    return start_price_store(
+        spark, stream, price_table, cursor_table, checkpoint, stored_cursor, available_now, filter_positions=False
+    )
