@@ -160,10 +160,18 @@ def recomputed_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily.withColumn("calculation_time", F.current_timestamp())
 
 
-def merge_days(spark: SparkSession, table: str, days: DataFrame) -> int:
-    """Keyed upsert of daily rows into the daily table; an incoming row replaces the
-    stored row of its key and day (ties of calculation time go to the incoming row)."""
-    rows = days.select(*MERGED_COLUMNS).withColumn("_rank", F.lit(1)).withColumn("day", F.to_date("win_date_start"))
+def merge_days(spark: SparkSession, table: str, days: DataFrame, rank: int = 1) -> int:
+    """Keyed upsert of daily rows into the daily table.
+
+    Rows compete by (`rank`, calculation time): an update written with a higher rank
+    (a later micro-batch) replaces the stored row of its key and day.  Stored rows of
+    a compacted table carry rank 0.
+    """
+    rows = (
+        days.select(*MERGED_COLUMNS)
+        .withColumn("_rank", F.lit(int(rank)).cast("long"))
+        .withColumn("day", F.to_date("win_date_start"))
+    )
     return upsert_partitions(spark, rows, table, ["key", "win_date_start"], ["_rank", "calculation_time"], "day")
 
 
@@ -178,7 +186,7 @@ def _merged_daily_table(spark: SparkSession, data_dir: str):
     base = run_dir(spark, "daily")
     table = f"{base}/daily"
     stored = compacted(spark, data_dir).select(*MERGED_COLUMNS)
-    stored = stored.withColumn("_rank", F.lit(0)).withColumn("day", F.to_date("win_date_start"))
+    stored = stored.withColumn("_rank", F.lit(0).cast("long")).withColumn("day", F.to_date("win_date_start"))
     stored.write.mode("overwrite").partitionBy("day").parquet(table)
     merge_days(spark, table, recomputed_days(spark, data_dir))
     return base, table

@@ -20,7 +20,9 @@ from tickstream.sinks import overwrite_snapshot
 from tickstream.streaming.control import trigger_options
 
 
-def apply_daily_batch(spark: SparkSession, changed: DataFrame, daily_table: str, snapshot_table: str) -> None:
+def apply_daily_batch(
+    spark: SparkSession, changed: DataFrame, daily_table: str, snapshot_table: str, batch_id: int = 0
+) -> None:
     """Upsert the changed days, stamped with the batch's calculation time, then
     refresh the snapshot.
 
@@ -30,7 +32,7 @@ def apply_daily_batch(spark: SparkSession, changed: DataFrame, daily_table: str,
     """
     rows = changed.withColumn("calculation_time", F.current_timestamp()).select(*MERGED_COLUMNS).persist()
     try:
-        if merge_days(spark, daily_table, rows) == 0:
+        if merge_days(spark, daily_table, rows, rank=batch_id + 1) == 0:
             return
         if complete_table(spark, snapshot_table):
             candidates = spark.read.parquet(snapshot_table).select(*MERGED_COLUMNS).unionByName(rows)
@@ -62,7 +64,7 @@ def start_daily_stats(
     changed = daily_change_stats(ticks)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        apply_daily_batch(spark, batch, daily_table, snapshot_table)
+        apply_daily_batch(spark, batch, daily_table, snapshot_table, batch_id)
 
     return (
         changed.writeStream.outputMode("update")
