@@ -4,7 +4,6 @@ import datetime as dt
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from tickstream.functions import decode_utf8, epoch_millis, http_date, parse_number, round_price, shift_days
 from tickstream.functions.html import element_text, price_element_text, url_symbol
