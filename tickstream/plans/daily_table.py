@@ -13,6 +13,7 @@ from tickstream.operators.stats_tables import (
     newest_day_per_key,
 )
 from tickstream.plans.change_stats import DAILY_CHANGE_STATS_SQL
+from tickstream.schemas import STATS_VALUE_COLUMNS
 from tickstream.plans.common import COMPACTED_STATS_CTE_SQL, stats_versions, ticks
 from tickstream.session import run_dir
 from tickstream.sinks import overwrite_snapshot, rebalanced, upsert_partitions
@@ -165,14 +166,23 @@ def merge_days(spark: SparkSession, table: str, days: DataFrame, rank: int = 1)
 
     Rows compete by (`rank`, calculation time): an update written with a higher rank
     (a later micro-batch) replaces the stored row of its key and day.  Stored rows of
-    a compacted table carry rank 0.
+    a compacted table carry rank 0.  An update whose values equal the stored row's
+    leaves that row, calculation time included, so re-running a merge changes nothing.
     """
     rows = (
         days.select(*MERGED_COLUMNS)
         .withColumn("_rank", F.lit(int(rank)).cast("long"))
         .withColumn("day", F.to_date("win_date_start"))
     )
-    return upsert_partitions(spark, rows, table, ["key", "win_date_start"], ["_rank", "calculation_time"], "day")
+    return upsert_partitions(
+        spark,
+        rows,
+        table,
+        ["key", "win_date_start"],
+        ["_rank", "calculation_time"],
+        "day",
+        keep_when_equal=["win_date_end", *STATS_VALUE_COLUMNS],
+    )
 
 
 def refresh_snapshot(spark: SparkSession, table: str, snapshot: str) -> DataFrame:

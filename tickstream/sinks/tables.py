@@ -24,13 +24,17 @@ def upsert_partitions(
     keys: Sequence[str],
     order: Sequence,
     partition_col: str,
+    keep_when_equal: Sequence[str] = None,
 ) -> int:
     """Merge `updates` into the table at `path`; returns the number of partitions touched.
 
     `updates` carries every table column, `partition_col` included.  Rows of one key
-    compete by `order` (a list of columns compared as a struct, NULL lowest).  The
-    distinct partition values of one update are few (the days a batch covers), so they
-    are collected to build a literal partition filter that prunes the read.
+    compete by `order` (a list of columns compared as a struct, NULL lowest).  With
+    `keep_when_equal`, a winner whose columns of that list equal (NULL-safe) those of
+    the key's lowest row keeps that row instead, so re-applying an unchanged value
+    leaves the stored row, bookkeeping columns included, as it was.  The distinct
+    partition values of one update are few (the days a batch covers), so they are
+    collected to build a literal partition filter that prunes the read.
     """
     columns = updates.columns
     # The update is used twice (its partitions, then the merge); keep it, spilling
@@ -50,7 +54,10 @@ def upsert_partitions(
             )
             merged = stored.unionByName(updates)
         values = [c for c in columns if c not in keys and c != partition_col]
-        merged = latest_by(merged, [*keys, partition_col], order, values).select(*columns)
+        if keep_when_equal:
+            merged = _stable_latest(merged, [*keys, partition_col], order, values, keep_when_equal).select(*columns)
+        else:
+            merged = latest_by(merged, [*keys, partition_col], order, values).select(*columns)
         (
             rebalanced(merged, partition_col)
             .write.mode("overwrite")
@@ -63,6 +70,19 @@ def upsert_partitions(
         updates.unpersist()
 
 
+def _stable_latest(df: DataFrame, keys, order, values, compare) -> DataFrame:
+    order_struct = F.struct(*[F.col(o) for o in order])
+    row = F.struct(*[F.col(v) for v in values])
+    grouped = df.groupBy(*keys).agg(
+        F.max_by(row, order_struct).alias("_new"), F.min_by(row, order_struct).alias("_old")
+    )
+    same = F.lit(True)
+    for c in compare:
+        same = same & F.col(f"_new.{c}").eqNullSafe(F.col(f"_old.{c}"))
+    pick = F.when(same, F.col("_old")).otherwise(F.col("_new")).alias("_w")
+    return grouped.select(*keys, pick).select(*keys, *[F.col(f"_w.{v}").alias(v) for v in values])
+
+
 def rebalanced(df: DataFrame, partition_col: str) -> DataFrame:
     """Cluster rows by the table partition before writing, with adaptive execution
     splitting large partitions and merging small ones to its advisory size, so each
