@@ -19,7 +19,6 @@ from tickstream.session import path_exists, run_dir
 
 # Lateness the volatility job's watermark allows.
 WATERMARK_DELAY_SECONDS = 5 * 60
-VOLATILITY_WINDOW_SECONDS = 3600
 
 # Reference SQL (DuckDB) of the jobs below, used by the tests.
 LAND_TICK_LOG_SQL = """
