@@ -21,11 +21,22 @@ def landed_log(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(LANDED_LOG).option("basePath", path).parquet(path)
 
 
-def landed_log_stream(spark: SparkSession, path: str, max_files_per_trigger: int = None) -> DataFrame:
-    """The landed log read as a stream of new files, oldest first."""
+def landed_log_stream(
+    spark: SparkSession,
+    path: str,
+    max_files_per_trigger: int = None,
+    max_bytes_per_trigger: int = None,
+) -> DataFrame:
+    """The landed log read as a stream of new files, oldest first.
+
+    Micro-batches can be bounded by file count or, better for a replay of a large
+    backlog, by bytes.
+    """
     reader = spark.readStream.schema(LANDED_LOG).option("basePath", path)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", int(max_bytes_per_trigger))
     return reader.parquet(path)
 
 
