@@ -8,6 +8,7 @@ from tickstream.operators.volatility import hourly_volatility as hourly_volatili
 from tickstream.plans.common import QUOTE_TICKS_CTE_SQL, ticks, volatility_updates
 from tickstream.schemas import VOLATILITY_KEY
 from tickstream.session import run_dir
+from tickstream.sinks import upsert_partitions
 
 
 # Reference SQL (DuckDB) of the jobs below, used by the tests.
@@ -58,14 +59,21 @@ def latest_volatility(updates: DataFrame) -> DataFrame:
     return latest_by(updates, VOLATILITY_KEY, ["written_at", "write_id"], ["price_volatility", "written_at", "write_id"])
 
 
-def volatility_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Appended volatility updates applied as a keyed table, newest hour first.
+def upsert_volatility(spark: SparkSession, updates: DataFrame, table: str) -> int:
+    """Keyed upsert of volatility updates into the hourly table: per hour the update
+    with the greatest write time, then write id, wins, whatever the table held, so
+    replaying updates changes nothing."""
+    rows = updates.select(
+        "window_start", "window_end", "price_volatility", "written_at", "write_id",
+        F.to_date("window_start").alias("day"),
+    )
+    return upsert_partitions(spark, rows, table, VOLATILITY_KEY, ["written_at", "write_id"], "day")
 
-    The table is rewritten from the merged rows, so replaying updates changes nothing.
-    """
+
+def volatility_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Appended volatility updates applied as a keyed table, newest hour first."""
     table = run_dir(spark, "volatility")
-    merged = latest_volatility(volatility_updates(spark, data_dir))
-    merged.withColumn("day", F.to_date("window_start")).write.mode("overwrite").partitionBy("day").parquet(table)
+    upsert_volatility(spark, volatility_updates(spark, data_dir), table)
     return (
         spark.read.parquet(table)
         .select("window_start", "window_end", "price_volatility")
