@@ -96,3 +96,11 @@ def test_price_table_slice_prunes_dates(spark, data_root, tmp_path):
         "2026-02-03" <= r["timestamp"].strftime("%Y-%m-%d") < "2026-02-05" for r in rows
     )
     assert sliced.columns == PRICE_COLUMNS
+
+
+def test_copies_collapse_before_the_block_shuffle(spark, sf):
+    import re
+
+    plan = plan_text(log_reports.log_gap_report(spark, sf))
+    # scan -> partial aggregate -> shuffle: copies are removed on the map side
+    assert re.search(r"Exchange \(\d+\)\n[ :|+-]*HashAggregate \(\d+\)\n[ :|+-]*Scan parquet", plan)
