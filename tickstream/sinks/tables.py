@@ -25,6 +25,7 @@ def upsert_partitions(
     order: Sequence,
     partition_col: str,
     keep_when_equal: Sequence[str] = None,
+    persist: bool = True,
 ) -> int:
     """Merge `updates` into the table at `path`; returns the number of partitions touched.
 
@@ -35,11 +36,15 @@ def upsert_partitions(
     leaves the stored row, bookkeeping columns included, as it was.  The distinct
     partition values of one update are few (the days a batch covers), so they are
     collected to build a literal partition filter that prunes the read.
+
+    The update is read twice (its partition values, then the merge).  `persist` keeps
+    it between the two, which suits small or expensive updates (a micro-batch, an
+    aggregate); for a large raw reload pass `persist=False`: the partition values then
+    come from a scan pruned to the columns they derive from.
     """
     columns = updates.columns
-    # The update is used twice (its partitions, then the merge); keep it, spilling
-    # to disk when it is large, instead of computing it again.
-    updates = updates.persist(StorageLevel.MEMORY_AND_DISK)
+    if persist:
+        updates = updates.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         touched = [r[0] for r in updates.select(partition_col).distinct().collect()]
         if not touched:
@@ -67,7 +72,8 @@ def upsert_partitions(
         )
         return len(touched)
     finally:
-        updates.unpersist()
+        if persist:
+            updates.unpersist()
 
 
 def _stable_latest(df: DataFrame, keys, order, values, compare) -> DataFrame:

@@ -39,7 +39,8 @@ def store_batch(
     records = of_topic(batch).persist()
     try:
         rows = collapse_prices(ticks_as_price_rows(to_ticks(records)))
-        touched = merge_prices(spark, price_table, rows)
+        # The records are already persisted, so the collapsed rows need no copy of their own.
+        touched = merge_prices(spark, price_table, rows, persist=False)
         if touched == 0:
             return
         batch_cursor = offsets.log_cursor(records)
