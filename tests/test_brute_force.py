@@ -14,9 +14,9 @@ from tests.compare import compare, duckdb_rows
 from tickstream.plans import change_stats, daily_table, log_reports, quotes, streams, volatility
 
 
-@pytest.fixture(scope="module")
-def sf(data_root):
-    return os.path.join(data_root, "sf0.01")
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def sf(data_root, request):
+    return os.path.join(data_root, request.param)
 
 
 def _utc(v):
