@@ -63,3 +63,14 @@ def test_cursor_never_moves_back(spark):
     batch = spark.createDataFrame([("t", 0, 5, t), ("t", 1, 3, t)], schema)
     got = sorted((r["partition"], r["offset"]) for r in merge_cursor(stored, batch).collect())
     assert got == [(0, 11), (1, 3), (2, 4)]
+
+
+def test_join_small_falls_back_to_a_shuffle_join(spark):
+    from tickstream.operators.joins import join_small
+
+    large = spark.createDataFrame([(i % 3, i) for i in range(30)], "k int, v int")
+    small = spark.createDataFrame([(0, "a"), (1, "b")], "k int, name string")
+    broadcast = sorted(tuple(r) for r in join_small(large, small, "k", "left").collect())
+    shuffled = join_small(large, small, "k", "left", max_rows=0)
+    assert sorted(tuple(r) for r in shuffled.collect()) == broadcast
+    assert len(broadcast) == 30

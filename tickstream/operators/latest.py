@@ -22,14 +22,3 @@ def latest_by(
     winner = F.max_by(F.struct(*[F.col(v) for v in values]), order_struct).alias("_w")
     return df.groupBy(*keys).agg(winner).select(*keys, *[F.col(f"_w.{v}").alias(v) for v in values])
 
-
-def earliest_by(
-    df: DataFrame,
-    keys: Sequence[str],
-    order: Sequence,
-    values: Sequence[str],
-) -> DataFrame:
-    """One row per `keys`: the values of the row with the smallest `order`."""
-    order_struct = F.struct(*[o if isinstance(o, Column) else F.col(o) for o in order])
-    winner = F.min_by(F.struct(*[F.col(v) for v in values]), order_struct).alias("_w")
-    return df.groupBy(*keys).agg(winner).select(*keys, *[F.col(f"_w.{v}").alias(v) for v in values])

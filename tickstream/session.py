@@ -39,11 +39,6 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Strip a file: scheme so local folders can be checked with os.path."""
-    return path[5:] if path.startswith("file:") else path
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, through Hadoop's file system (works on any scheme)."""
     jvm = spark.sparkContext._jvm

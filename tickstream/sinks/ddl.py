@@ -43,6 +43,3 @@ def declare_tables(spark: SparkSession, base: str, database: str = None) -> list
         spark.sql(create_table_sql(name, f"{base.rstrip('/')}/{name}", database))
     return list(TABLES)
 
-
-def table_key(name: str) -> list:
-    return list(TABLES[name][2])
