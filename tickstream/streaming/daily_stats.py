@@ -15,7 +15,7 @@ from tickstream.operators.change_stats import daily_change_stats
 from tickstream.operators.records import of_topic, to_ticks
 from tickstream.operators.stats_tables import history, newest_day_per_key
 from tickstream.plans.daily_table import MERGED_COLUMNS, merge_days
-from tickstream.session import complete_table
+from tickstream.session import complete_table, use_utc
 from tickstream.sinks import overwrite_snapshot
 from tickstream.streaming.control import trigger_options
 
@@ -58,6 +58,7 @@ def start_daily_stats(
     and day; with one (e.g. "2 days") days older than the watermark are finalised and
     their state is dropped.
     """
+    use_utc(spark)
     ticks = to_ticks(of_topic(log_stream))
     if watermark:
         ticks = ticks.withWatermark("event_time", watermark)
@@ -81,6 +82,7 @@ def daily_table_view(spark: SparkSession, daily_table: str) -> DataFrame:
 
 def history_view(spark: SparkSession, daily_table: str, as_of) -> DataFrame:
     """Every stored day except the as_of day, newest first."""
+    use_utc(spark)
     return history(daily_table_view(spark, daily_table), as_of)
 
 

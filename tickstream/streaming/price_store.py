@@ -14,7 +14,7 @@ from tickstream.operators.records import of_topic, to_ticks
 from tickstream.plans.prices import merge_prices
 from tickstream.schemas import PRICE_CURSOR
 from tickstream.sources.log import kafka_log, kafka_starting_offsets
-from tickstream.session import complete_table
+from tickstream.session import complete_table, use_utc
 from tickstream.sinks import overwrite_snapshot
 from tickstream.streaming.control import trigger_options
 from tickstream.streaming.positions import frozen_positions
@@ -72,6 +72,7 @@ def start_price_store(
     folder at the first start, so a restart resumes from the checkpoint, ahead of any
     cursor the job itself has written since.
     """
+    use_utc(spark)
     stream = of_topic(log_stream)
     if stored_cursor is not None and filter_positions:
         positions = frozen_positions(spark, checkpoint, lambda: offsets.cursor_positions(stored_cursor))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tickstream.plans.quotes import envelope_records, pages_as_records
 from tickstream.schemas import ENVELOPE_COLUMNS, QUOTE_PAGES
+from tickstream.session import use_utc
 from tickstream.streaming.control import trigger_options
 
 
@@ -28,6 +29,7 @@ def start_scrape_to_log(
     available_now: bool = True,
 ):
     """Append one envelope record per quoting page to a Parquet file log."""
+    use_utc(spark)
     records = envelope_records(pages_as_records(pages, with_position=True))
     out = records.select(*ENVELOPE_COLUMNS).withColumn("date", F.to_date("timestamp"))
     return (

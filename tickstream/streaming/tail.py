@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickstream.operators.records import TICK_COLUMNS, of_topic, to_ticks
+from tickstream.session import use_utc
 from tickstream.streaming.control import trigger_options
 from tickstream.streaming.positions import frozen_positions
 
@@ -29,6 +30,7 @@ def start_tail(
 ):
     """Append the typed ticks of records beyond the log's end at first start to a
     Parquet table (exactly once, through the file sink's commit log)."""
+    use_utc(spark)
     ends = frozen_positions(spark, checkpoint, lambda: log_end_positions(current_log))
     # One row per topic partition: bounded by the topic's partition count.
     ends = F.broadcast(ends.withColumnRenamed("last_offset", "_end"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tickstream.operators.records import of_topic, to_ticks
 from tickstream.operators.volatility import hourly_volatility
 from tickstream.sinks import upsert_partitions
+from tickstream.session import use_utc
 from tickstream.streaming.control import trigger_options
 
 WATERMARK = "5 minutes"
@@ -38,6 +39,7 @@ def start_volatility(
     watermark: str = WATERMARK,
     available_now: bool = True,
 ):
+    use_utc(spark)
     ticks = to_ticks(of_topic(log_stream)).withWatermark("event_time", watermark)
     ticks = ticks.withColumn("hour", F.window("event_time", "1 hour"))
     ticks = ticks.dropDuplicates(["topic", "partition", "offset", "hour"])
