@@ -20,6 +20,10 @@ PRICE_TEXT = [
     ("N/A", None),
     ("", None),
     ("NaN", "nan"),
+    ("-nan", "nan"),
+    ("+NaN", "nan"),
+    ("inf", math.inf),
+    ("-INF", -math.inf),
     ("Infinity", math.inf),
     ("-Infinity", -math.inf),
     ("1.005", 1.01),
@@ -112,3 +116,24 @@ def test_url_symbol(spark):
     ]
     df = spark.createDataFrame([(u,) for u, _ in urls], "url string")
     assert [r[0] for r in df.select(url_symbol("url")).collect()] == [s for _, s in urls]
+
+
+def test_bad_tick_reasons(spark):
+    from tickstream.operators.quality import with_bad_reason
+
+    # Values made up for the test, one per reason, including corrupted bytes.
+    cases = [
+        (None, "missing"),
+        (b"\xff\xfe12", "not_utf8"),
+        (b"N/A", "not_a_number"),
+        (b"28,765.97", "not_a_number"),
+        (b"", "not_a_number"),
+        (b"NaN", "not_finite"),
+        (b"-nan", "not_finite"),
+        (b"Infinity", "not_finite"),
+        (b" 12.5 ", None),
+        (b"0", None),
+    ]
+    df = spark.createDataFrame([(None if v is None else bytearray(v),) for v, _ in cases], "value binary")
+    got = [r["reason"] for r in with_bad_reason(df).collect()]
+    assert got == [w for _, w in cases]

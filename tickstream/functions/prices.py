@@ -26,8 +26,11 @@ def parse_number(text) -> Column:
     """Trimmed text parsed as a double when it is a decimal or exponent number, else NULL.
 
     Text that does not match gives an empty capture, which try_cast turns into NULL.
+    A signed lower-case 'nan' is the one accepted form the cast does not read; it is
+    mapped to NaN only when the cast gives NULL, so the common path stays one cast.
     """
-    return F.regexp_extract(_col(text), PADDED_NUMBER_PATTERN, 1).try_cast("double")
+    t = F.regexp_extract(_col(text), PADDED_NUMBER_PATTERN, 1)
+    return F.coalesce(t.try_cast("double"), F.when(F.lower(t).endswith("nan"), F.lit(float("nan"))))
 
 
 def round_price(c, decimals: int = PRICE_DECIMALS) -> Column:

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickstream.functions.prices import NUMBER_PATTERN
-from tickstream.functions.text import decode_utf8, trim_white_space
+from tickstream.functions.prices import parse_number
+from tickstream.functions.text import decode_utf8
 
 REASON_MISSING = "missing"
 REASON_NOT_UTF8 = "not_utf8"
@@ -15,12 +15,11 @@ REASON_NOT_FINITE = "not_finite"
 def with_bad_reason(records: DataFrame) -> DataFrame:
     """Adds `reason`: NULL for a usable (finite) price, else why the value is bad."""
     text = F.col("value").cast("string")
-    trimmed = trim_white_space(text)
-    number = trimmed.try_cast("double")
+    number = parse_number(text)
     reason = (
         F.when(F.col("value").isNull(), F.lit(REASON_MISSING))
         .when(~F.is_valid_utf8(text), F.lit(REASON_NOT_UTF8))
-        .when(~trimmed.rlike(NUMBER_PATTERN), F.lit(REASON_NOT_A_NUMBER))
+        .when(number.isNull(), F.lit(REASON_NOT_A_NUMBER))
         .when(F.isnan(number) | (F.abs(number) == F.lit(float("inf"))), F.lit(REASON_NOT_FINITE))
     )
     return records.withColumn("reason", reason)
