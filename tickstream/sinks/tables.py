@@ -26,6 +26,7 @@ def upsert_partitions(
     partition_col: str,
     keep_when_equal: Sequence[str] = None,
     persist: bool = True,
+    touched_from: DataFrame = None,
 ) -> int:
     """Merge `updates` into the table at `path`; returns the number of partitions touched.
 
@@ -40,13 +41,16 @@ def upsert_partitions(
     The update is read twice (its partition values, then the merge).  `persist` keeps
     it between the two, which suits small or expensive updates (a micro-batch, an
     aggregate); for a large raw reload pass `persist=False`: the partition values then
-    come from a scan pruned to the columns they derive from.
+    come from a scan pruned to the columns they derive from.  `touched_from` names a
+    cheaper DataFrame holding the same partition values (for example the rows before
+    an aggregation that keeps them).
     """
     columns = updates.columns
     if persist:
         updates = updates.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        touched = [r[0] for r in updates.select(partition_col).distinct().collect()]
+        source = touched_from if touched_from is not None else updates
+        touched = [r[0] for r in source.select(partition_col).distinct().collect()]
         if not touched:
             return 0
         merged = updates
