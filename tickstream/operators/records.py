@@ -28,8 +28,9 @@ def distinct_records(df: DataFrame) -> DataFrame:
     """One row per (topic, partition, offset).
 
     Copies of a record are exact copies, so a distinct over the projected columns is
-    the same as keeping one row per record id; it plans as a hash aggregate whose
-    shuffle is keyed by the record id and is therefore free of hot keys.
+    the same as keeping one row per record id.  It plans as a hash aggregate: its
+    partial step drops copies on the map side, and its shuffle is keyed by whole rows,
+    which include the record id, so no instrument or date can make it skew.
     """
     missing = [c for c in RECORD_ID if c not in df.columns]
     if missing:
