@@ -47,7 +47,10 @@ def test_price_text_parses_and_rounds_half_up(spark):
 
 def test_invalid_utf8_becomes_replacement_characters(spark):
     # Deliberately corrupted bytes, made up for the test.
-    raw = [b"\xff\xfe0.52", b" 12.5 ", b"KORU-USD ", None]
+    raw = [
+        b"\xff\xfe0.52", b" 12.5 ", b"KORU-USD ", None,
+        b"a\xe2\x82b", b"\xf0\x9f\x98", b"\xed\xa0\x80", b"\xc0\xaf", b"\xf8\x88\x80\x80\x80", b"ok\xffx",
+    ]
     df = spark.createDataFrame([(None if b is None else bytearray(b),) for b in raw], "v binary")
     got = [r[0] for r in df.select(decode_utf8("v")).collect()]
     want = [None if b is None else b.decode("utf-8", errors="replace") for b in raw]
