@@ -104,3 +104,19 @@ def test_copies_collapse_before_the_block_shuffle(spark, sf):
     plan = plan_text(log_reports.log_gap_report(spark, sf))
     # scan -> partial aggregate -> shuffle: copies are removed on the map side
     assert re.search(r"Exchange \(\d+\)\n[ :|+-]*HashAggregate \(\d+\)\n[ :|+-]*Scan parquet", plan)
+
+
+def test_landing_twice_reads_only_touched_dates(spark, data_root, tmp_path):
+    from pyspark.sql import functions as F
+
+    from tickstream.plans.common import tick_log
+    from tickstream.plans.log_reports import land_log
+
+    sf = os.path.join(data_root, "sf0.001")
+    out = str(tmp_path / "landed")
+    log = tick_log(spark, sf)
+    first = land_log(spark, log, out).count()
+    one_day = log.where(F.to_date("timestamp") == F.lit("2026-02-10").cast("date"))
+    again = land_log(spark, one_day, out)
+    assert again.count() == first
+    assert spark.read.parquet(out).select("date").distinct().count() > 1

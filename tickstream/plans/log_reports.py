@@ -113,8 +113,10 @@ def land_log(spark: SparkSession, log: DataFrame, path: str) -> DataFrame:
     """
     rows = log.select(*ENVELOPE_COLUMNS).withColumn("date", F.to_date("timestamp"))
     if path_exists(spark, path):
-        touched = rows.select("date").distinct()
-        stored = spark.read.option("basePath", path).parquet(path).join(touched, "date", "left_semi")
+        # The dates an input touches are few and come from a timestamp-only scan; as a
+        # literal filter they prune the stored table to those date partitions.
+        touched = [r[0] for r in rows.select("date").distinct().collect()]
+        stored = spark.read.option("basePath", path).parquet(path).where(F.col("date").isin(touched))
         rows = stored.select(*rows.columns).unionByName(rows)
     landed = rebalanced(distinct_records(rows), "date")
     landed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(path)
