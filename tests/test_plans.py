@@ -120,3 +120,11 @@ def test_landing_twice_reads_only_touched_dates(spark, data_root, tmp_path):
     again = land_log(spark, one_day, out)
     assert again.count() == first
     assert spark.read.parquet(out).select("date").distinct().count() > 1
+
+
+def test_top_gainers_limit_each_day_before_the_shuffle(spark, sf):
+    plan = plan_text(change_stats.daily_top_gainers(spark, sf))
+    tree = plan.split("\n\n")[0]
+    exchange = tree.index("Exchange")
+    # a partial top-k per day runs below the exchange, so a day ships at most k rows per task
+    assert "WindowGroupLimit" in tree[exchange:]
