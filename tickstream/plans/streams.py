@@ -72,7 +72,10 @@ def _daily_stats(spark: SparkSession, data_dir: str, stop_after: int = None) ->
 
     def start(available_now: bool):
         stream = sources.landed_log_stream(spark, log, files)
-        return start_daily_stats(spark, stream, daily, snapshot, checkpoint, available_now=available_now)
+        return start_daily_stats(
+            spark, stream, daily, snapshot, checkpoint, available_now=available_now,
+            state_partitions=spark.sparkContext.defaultParallelism,
+        )
 
     if stop_after:
         stop_after_batches(start(False), stop_after)
@@ -100,7 +103,8 @@ def stream_hourly_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     log = _landed(spark, data_dir, base)
     table = f"{base}/volatility"
     stream = sources.landed_log_stream(spark, log)
-    run_until_done(start_volatility(spark, stream, table, f"{base}/checkpoint"))
+    width = spark.sparkContext.defaultParallelism
+    run_until_done(start_volatility(spark, stream, table, f"{base}/checkpoint", state_partitions=width))
     return volatility_view(spark, table)
 
 

@@ -1,9 +1,13 @@
 """Running streaming queries to completion, or stopping them part way."""
 
 import time
+from contextlib import contextmanager
 
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 POLL_SECONDS = 0.2
 
 
@@ -43,3 +47,22 @@ def trigger_options(available_now: bool = True, processing_time: str = None) ->
     if processing_time:
         return {"processingTime": processing_time}
     return {"availableNow": True} if available_now else {"processingTime": "0 seconds"}
+
+
+@contextmanager
+def shuffle_width(spark: SparkSession, partitions: int = None):
+    """Start a stream with `partitions` shuffle (and state store) partitions.
+
+    A stateful stream keeps the width it first started with in its checkpoint, so it
+    is chosen once, up front; the session's own setting is restored afterwards.  With
+    None the session's setting is used.
+    """
+    if not partitions:
+        yield
+        return
+    old = spark.conf.get(SHUFFLE_PARTITIONS)
+    spark.conf.set(SHUFFLE_PARTITIONS, str(int(partitions)))
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_PARTITIONS, old)

@@ -17,7 +17,7 @@ from tickstream.operators.stats_tables import history, newest_day_per_key
 from tickstream.plans.daily_table import MERGED_COLUMNS, merge_days
 from tickstream.session import complete_table, use_utc
 from tickstream.sinks import overwrite_snapshot
-from tickstream.streaming.control import trigger_options
+from tickstream.streaming.control import shuffle_width, trigger_options
 
 
 def apply_daily_batch(
@@ -51,12 +51,14 @@ def start_daily_stats(
     checkpoint: str,
     watermark: str = None,
     available_now: bool = True,
+    state_partitions: int = None,
 ):
     """Start the daily statistics stream over a streaming DataFrame of log records.
 
     Without `watermark` every late tick counts and the state keeps one row per key
     and day; with one (e.g. "2 days") days older than the watermark are finalised and
-    their state is dropped.
+    their state is dropped.  `state_partitions` sets the state width at the first
+    start (see control.shuffle_width).
     """
     use_utc(spark)
     ticks = to_ticks(of_topic(log_stream))
@@ -67,13 +69,14 @@ def start_daily_stats(
     def apply(batch: DataFrame, batch_id: int) -> None:
         apply_daily_batch(spark, batch, daily_table, snapshot_table, batch_id)
 
-    return (
-        changed.writeStream.outputMode("update")
-        .foreachBatch(apply)
-        .option("checkpointLocation", f"{checkpoint}/stream")
-        .trigger(**trigger_options(available_now))
-        .start()
-    )
+    with shuffle_width(spark, state_partitions):
+        return (
+            changed.writeStream.outputMode("update")
+            .foreachBatch(apply)
+            .option("checkpointLocation", f"{checkpoint}/stream")
+            .trigger(**trigger_options(available_now))
+            .start()
+        )
 
 
 def daily_table_view(spark: SparkSession, daily_table: str) -> DataFrame:

@@ -15,7 +15,7 @@ from tickstream.operators.records import of_topic, to_ticks
 from tickstream.operators.volatility import hourly_volatility
 from tickstream.sinks import upsert_partitions
 from tickstream.session import use_utc
-from tickstream.streaming.control import trigger_options
+from tickstream.streaming.control import shuffle_width, trigger_options
 
 WATERMARK = "5 minutes"
 
@@ -38,7 +38,13 @@ def start_volatility(
     checkpoint: str,
     watermark: str = WATERMARK,
     available_now: bool = True,
+    state_partitions: int = None,
 ):
+    """Start the volatility stream over a streaming DataFrame of log records.
+
+    `state_partitions` sets the state width at the first start (see
+    control.shuffle_width).
+    """
     use_utc(spark)
     ticks = to_ticks(of_topic(log_stream)).withWatermark("event_time", watermark)
     ticks = ticks.withColumn("hour", F.window("event_time", "1 hour"))
@@ -48,13 +54,14 @@ def start_volatility(
     def apply(batch: DataFrame, batch_id: int) -> None:
         apply_volatility_batch(spark, batch, table, batch_id)
 
-    return (
-        hourly.writeStream.outputMode("update")
-        .foreachBatch(apply)
-        .option("checkpointLocation", f"{checkpoint}/stream")
-        .trigger(**trigger_options(available_now))
-        .start()
-    )
+    with shuffle_width(spark, state_partitions):
+        return (
+            hourly.writeStream.outputMode("update")
+            .foreachBatch(apply)
+            .option("checkpointLocation", f"{checkpoint}/stream")
+            .trigger(**trigger_options(available_now))
+            .start()
+        )
 
 
 def volatility_view(spark: SparkSession, table: str) -> DataFrame:
