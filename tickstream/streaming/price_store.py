@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickstream.operators import offsets
-from tickstream.operators.prices import collapse_prices, ticks_as_price_rows
+from tickstream.operators.prices import ticks_as_price_rows
 from tickstream.operators.records import of_topic, to_ticks
 from tickstream.plans.prices import merge_prices
 from tickstream.schemas import PRICE_CURSOR
@@ -38,8 +38,9 @@ def store_batch(
     """
     records = of_topic(batch).persist()
     try:
-        rows = collapse_prices(ticks_as_price_rows(to_ticks(records)))
-        # The records are already persisted, so the collapsed rows need no copy of their own.
+        # The merge collapses the batch's ticks and the stored rows of each second in
+        # one aggregation; the records are persisted, so the rows need no copy of their own.
+        rows = ticks_as_price_rows(to_ticks(records))
         touched = merge_prices(spark, price_table, rows, persist=False)
         if touched == 0:
             return
