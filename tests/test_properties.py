@@ -82,3 +82,27 @@ def test_statistics_ignore_order_partitioning_and_replays(spark, ticks, rnd):
     base = stats(rows, 1)
     assert stats(shuffled, 3) == base
     assert stats(replayed, 5) == base
+
+
+# Markup fragments, made up for the test: decoy classes, nesting, entities, odd case.
+FRAGMENTS = [
+    '<div class="row">x</div>',
+    '<span class="instrument-price-old">1</span>',
+    '<span class="label instrument-price">{p}</span>',
+    '<SPAN CLASS="instrument-price">{p}</SPAN>',
+    '<div class="big instrument-price up"> <b>{p}</b> </div>',
+    '<span class="instrument-price"><span>{p}</span>&nbsp;</span>',
+    '<p>&amp; text</p>',
+    '<br>',
+]
+
+
+@settings(max_examples=60, deadline=None)
+@given(st.lists(st.sampled_from(FRAGMENTS), max_size=6), st.lists(st.sampled_from(["12.5", "1,234.00", "-", "7"]),
+                                                                   min_size=6, max_size=6))
+def test_extraction_matches_a_tag_scan(fragments, prices):
+    from tests.test_brute_force import brute_price_text
+    from tickstream.functions.html import element_text
+
+    page = "<html><body>" + "".join(f.format(p=p) for f, p in zip(fragments, prices)) + "</body></html>"
+    assert element_text(page) == brute_price_text(page)
