@@ -20,15 +20,18 @@ from tickstream.streaming.control import shuffle_width, trigger_options
 WATERMARK = "5 minutes"
 
 
-def apply_volatility_batch(spark: SparkSession, updates: DataFrame, table: str, batch_id: int) -> None:
+def apply_volatility_batch(
+    spark: SparkSession, updates: DataFrame, table: str, batch_id: int, keys=()
+) -> None:
     rows = updates.select(
+        *keys,
         "window_start",
         "window_end",
         "price_volatility",
         F.lit(batch_id).cast("long").alias("batch_id"),
         F.to_date("window_start").alias("day"),
     )
-    upsert_partitions(spark, rows, table, ["window_start", "window_end"], ["batch_id"], "day")
+    upsert_partitions(spark, rows, table, [*keys, "window_start", "window_end"], ["batch_id"], "day")
 
 
 def start_volatility(
@@ -39,9 +42,11 @@ def start_volatility(
     watermark: str = WATERMARK,
     available_now: bool = True,
     state_partitions: int = None,
+    keys=(),
 ):
     """Start the volatility stream over a streaming DataFrame of log records.
 
+    The hours pool every instrument unless `keys` (for example ("key",)) split them.
     `state_partitions` sets the state width at the first start (see
     control.shuffle_width).
     """
@@ -49,10 +54,10 @@ def start_volatility(
     ticks = to_ticks(of_topic(log_stream)).withWatermark("event_time", watermark)
     ticks = ticks.withColumn("hour", F.window("event_time", "1 hour"))
     ticks = ticks.dropDuplicates(["topic", "partition", "offset", "hour"])
-    hourly = hourly_volatility(ticks, window_col="hour")
+    hourly = hourly_volatility(ticks, window_col="hour", keys=tuple(keys))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        apply_volatility_batch(spark, batch, table, batch_id)
+        apply_volatility_batch(spark, batch, table, batch_id, tuple(keys))
 
     with shuffle_width(spark, state_partitions):
         return (
