@@ -128,3 +128,26 @@ def test_top_gainers_limit_each_day_before_the_shuffle(spark, sf):
     exchange = tree.index("Exchange")
     # a partial top-k per day runs below the exchange, so a day ships at most k rows per task
     assert "WindowGroupLimit" in tree[exchange:]
+
+
+def test_daily_stats_for_dates_reads_only_those_partitions(spark, data_root, tmp_path):
+    from pyspark.sql import functions as F
+
+    from tickstream.plans.common import tick_log
+    from tickstream.plans.log_reports import land_log
+
+    sf = os.path.join(data_root, "sf0.01")
+    landed = str(tmp_path / "landed")
+    land_log(spark, tick_log(spark, sf), landed)
+    some = change_stats.daily_change_stats_for_dates(spark, landed, "2026-02-10", "2026-02-12")
+    assert "PartitionFilters: [isnotnull(date" in plan_text(some)
+    full = change_stats.daily_change_stats(spark, sf).where(
+        (F.to_date("win_date_start") >= F.lit("2026-02-10").cast("date"))
+        & (F.to_date("win_date_start") <= F.lit("2026-02-12").cast("date"))
+    )
+
+    def rows(df):
+        return sorted((tuple(repr(v) for v in r) for r in df.collect()))
+
+    assert rows(some) == rows(full)
+    assert len(rows(some)) > 0
