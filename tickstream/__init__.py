@@ -9,6 +9,7 @@ Layout:
     functions/  column expressions (text decoding, price parsing, time helpers, HTML)
     sources/    readers for the quote log, quote pages and the stored tables
     operators/  DataFrame -> DataFrame transforms shared by batch and streaming jobs
+    sinks/      keyed upserts into date-partitioned Parquet tables, snapshots, DDL
     plans/      the batch jobs, each a function of (spark, data_dir)
     streaming/  the checkpointed Structured Streaming jobs
 """
