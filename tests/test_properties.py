@@ -101,7 +101,7 @@ FRAGMENTS = [
 @given(st.lists(st.sampled_from(FRAGMENTS), max_size=6), st.lists(st.sampled_from(["12.5", "1,234.00", "-", "7"]),
                                                                    min_size=6, max_size=6))
 def test_extraction_matches_a_tag_scan(fragments, prices):
-    from tests.test_brute_force import brute_price_text
+    from tests.html_model import brute_price_text
     from tickstream.functions.html import element_text
 
     page = "<html><body>" + "".join(f.format(p=p) for f, p in zip(fragments, prices)) + "</body></html>"
