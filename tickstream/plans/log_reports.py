@@ -194,7 +194,9 @@ def late_tick_report(spark: SparkSession, data_dir: str) -> DataFrame:
     Arrival order is offset order within a partition.  A tick's watermark is the
     greatest record time seen earlier in its partition minus the delay; the tick is
     dropped when its hour has ended by then.  late_by_seconds is how far its record
-    time trails the greatest earlier record time.
+    time trails the greatest earlier record time.  A tick stamped ahead of time moves
+    the watermark ahead, so the ticks after it are reported until time catches up,
+    just as a watermark-driven stream would drop them.
     """
     t = quote_ticks(tick_log(spark, data_dir), distinct=False)
     t = t.select("topic", "partition", "offset", "key", "event_time", "raw_price")
