@@ -151,3 +151,27 @@ def test_daily_stats_for_dates_reads_only_those_partitions(spark, data_root, tmp
 
     assert rows(some) == rows(full)
     assert len(rows(some)) > 0
+
+
+def test_hourly_volatility_for_dates_matches_the_full_job(spark, data_root, tmp_path):
+    from pyspark.sql import functions as F
+
+    from tickstream.plans.common import tick_log
+    from tickstream.plans.log_reports import land_log
+
+    sf = os.path.join(data_root, "sf0.01")
+    landed = str(tmp_path / "landed")
+    land_log(spark, tick_log(spark, sf), landed)
+    some = volatility.hourly_volatility_for_dates(spark, landed, "2026-02-10", "2026-02-11")
+    plan = plan_text(some)
+    assert "PartitionFilters: [isnotnull(date" in plan
+    assert plan.count("Exchange (") == 1
+    full = volatility.hourly_volatility(spark, sf).where(
+        (F.to_date("window_start") >= F.lit("2026-02-10").cast("date"))
+        & (F.to_date("window_start") <= F.lit("2026-02-11").cast("date"))
+    )
+    got = {r[0]: r[2] for r in some.collect()}
+    want = {r[0]: r[2] for r in full.collect()}
+    assert got.keys() == want.keys() and got
+    for k, v in want.items():
+        assert (v is None and got[k] is None) or abs(got[k] - v) <= 1e-9 * max(1.0, abs(v))

@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from tickstream.operators.latest import latest_by
 from tickstream.operators.volatility import hourly_volatility as hourly_volatility_of
+from tickstream import sources
+from tickstream.operators.records import quote_ticks
 from tickstream.plans.common import QUOTE_TICKS_CTE_SQL, ticks, volatility_updates
 from tickstream.schemas import VOLATILITY_KEY
-from tickstream.session import run_dir
+from tickstream.session import run_dir, use_utc
 from tickstream.sinks import upsert_partitions
 
 
@@ -48,6 +50,19 @@ def hourly_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     return hourly_volatility_of(ticks(spark, data_dir, distinct=True, columns=["event_time", "raw_price"]))
 
 
+def hourly_volatility_for_dates(spark: SparkSession, landed_path: str, first_day: str, last_day: str) -> DataFrame:
+    """Pooled hourly volatility of the days first_day..last_day (inclusive,
+    'yyyy-MM-dd'), recomputed from the landed log, which is already free of copies
+    and partitioned by the day each tick belongs to: only those dates are read and no
+    dedup shuffle is needed."""
+    use_utc(spark)
+    d = F.col("date")
+    log = sources.landed_log(spark, landed_path).where(
+        (d >= F.lit(first_day).cast("date")) & (d <= F.lit(last_day).cast("date"))
+    )
+    return hourly_volatility_of(quote_ticks(log, distinct=False))
+
+
 def hourly_volatility_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sample standard deviation of unrounded prices per key and UTC hour."""
     t = ticks(spark, data_dir, distinct=True, columns=["key", "event_time", "raw_price"])
