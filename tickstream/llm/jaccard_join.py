@@ -12,9 +12,12 @@ How the work stays small:
 * Equal sets count as one set, told apart by a 64-bit fingerprint and their size.
 * A set shows only a low range of hash values, as far as its prefix can reach, and shingles
   that no other set shows are dropped before anything is compared.
-* Within an index entry all sets are first compared with one of them alone, the one with the
-  fewest shingles of its own.  Only sets that are not connected by then are compared in pairs,
-  so a large group of copies costs a number of comparisons in proportion to its size.
+* Within an index entry all sets are compared with one of them alone, the leader, whose
+  shingles are the most common.  So a large group of copies costs a number of comparisons in
+  proportion to its size.
+* Two sets that are similar without both being similar to their leader must differ from the
+  leader in the same shingles.  So further candidates are found by what differs from the
+  leader, again rarest first, and copies edited in different places are never paired.
 
 Defined cases: null texts and texts without words have no shingles and are linked with
 nothing; rows with equal ids or texts are separate documents of one class.
@@ -27,7 +30,7 @@ from math import log2
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickstream.llm.components import connected_components
@@ -151,7 +154,7 @@ def index_entries(size: int, shown: list[int], shared: list[tuple[int, int]], pe
                 if reached >= needed:
                     break
                 if count < FREQUENT:
-                    entries.add(value)
+                    entries.add((value * 0xC2B2AE3D27D4EB4F + level) % 2 ** 64)
                     reached += 1
                     continue
                 group = members.setdefault(value // 64 % classes(level), [])
@@ -163,7 +166,7 @@ def index_entries(size: int, shown: list[int], shared: list[tuple[int, int]], pe
 
 
 def indexed(shared: DataFrame, percent: int) -> DataFrame:
-    """Index entries of all sets: entry, set_id, size and own (shown shingles no other set shows)."""
+    """Index entries of all sets: entry, set_id and common (how common its shown shingles are)."""
 
     def entries(frames):
         for frame in frames:
@@ -172,40 +175,125 @@ def indexed(shared: DataFrame, percent: int) -> DataFrame:
                 for size, shown, shingles in zip(frame["size"], frame["shown"], frame["shingles"])
             ]
             times = [len(x) for x in found]
-            own = frame["shown"].map(sum) - frame["shingles"].map(len)
+            common = frame["shingles"].map(lambda shingles: sum(x["count"] for x in shingles))
             yield pd.DataFrame({
                 "entry": np.array([y for x in found for y in sorted(x)], dtype=np.uint64).view(np.int64),
                 "set_id": np.repeat(frame["set_id"].to_numpy(), times),
-                "size": np.repeat(frame["size"].to_numpy(), times),
-                "own": np.repeat(own.to_numpy(), times),
+                "common": np.repeat(common.to_numpy(), times),
             })
 
     return shared.select("set_id", "size", "shown", "shingles").mapInPandas(
-        entries, "entry long, set_id long, size long, own long"
+        entries, "entry long, set_id long, common long"
+    )
+
+
+def with_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Adds the shingles of both sets of each pair (a, b)."""
+    return pairs.join(sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("left")), "a").join(
+        sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("right")), "b"
+    )
+
+
+def most_different(sizes, percent: int):
+    """Shingles in which two similar sets of these sizes together may differ (floored)."""
+    return sizes * (100 - percent) // (100 + percent)
+
+
+def compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Compares sets a with leaders b.
+
+    Returns a, b, size, linked, and the shingles that only one of the two has; those missing in
+    a are complemented, to tell them from shingles that a adds.
+    """
+
+    def compare(frames):
+        for frame in frames:
+            rows = []
+            for left, right in zip(frame["left"], frame["right"]):
+                x, y = np.frombuffer(left, np.int64), np.frombuffer(right, np.int64)
+                extra, lacking = np.setdiff1d(x, y, assume_unique=True), np.setdiff1d(y, x, assume_unique=True)
+                differing = np.concatenate([extra, ~lacking])
+                rows.append((len(x), len(differing) <= most_different(len(x) + len(y), percent), len(y), differing))
+            columns = ["size", "linked", "leader_size", "differing"]
+            yield pd.concat([frame[["a", "b"]], pd.DataFrame(rows, columns=columns, index=frame.index)], axis=1)
+
+    return with_sets(pairs, sets).select("a", "b", "left", "right").mapInPandas(
+        compare, "a long, b long, size long, linked boolean, leader_size long, differing array<long>"
     )
 
 
 def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those pairs (a, b) of sets whose similarity reaches the percentage."""
+
     @F.pandas_udf("boolean")
     def similar(left: pd.Series, right: pd.Series) -> pd.Series:
         def check(x, y):
-            common = len(np.intersect1d(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64), assume_unique=True))
+            common = len(np.intersect1d(np.frombuffer(x, np.int64), np.frombuffer(y, np.int64), assume_unique=True))
             return 100 * common >= percent * ((len(x) + len(y)) // 8 - common)
 
         return pd.Series([check(x, y) for x, y in zip(left, right)], dtype=bool)
 
+    return with_sets(pairs, sets).where(similar("left", "right")).select("a", "b")
+
+
+def differences(against: DataFrame) -> DataFrame:
+    """Shingles in which sets differ from their leader and that other sets have among theirs.
+
+    Per set and leader: total (differences in all), lone (those of no other set), and for each
+    shared one its place in the order of rarity among the leader's sets.
+    """
+    rows = against.select(
+        "a", "b", "size", "leader_size", "linked", F.size("differing").alias("total"), F.explode("differing").alias("shingle")
+    )
+    shared = (
+        rows.groupBy("b", "shingle")
+        .agg(F.count(F.lit(1)).alias("count"), F.min("linked").alias("all_linked"))
+        .where("count > 1")
+    )
+    own = Window.partitionBy("b", "a")
+    return (
+        rows.join(shared, ["b", "shingle"])
+        .withColumn("place", F.row_number().over(own.orderBy("count", "shingle")))
+        .withColumn("lone", F.col("total") - F.count(F.lit(1)).over(own))
+        .where("not all_linked")
+        .drop("count", "all_linked")
+    )
+
+
+def candidates(shown: DataFrame, partners: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
+    """Pairs of unconnected sets that may be similar although not both are similar to their leader.
+
+    Let x and y differ from the leader in Dx and Dy shingles.  They differ from each other in
+    Dx + Dy - 2 * common, so similar ones leave at most (Dx - Dy + allowed) / 2 of x's
+    differences unmatched.  As y, the partner, is not similar to the leader, Dy is large, and
+    that is about half of Dx at most.  One more of x's differences, whichever they are,
+    therefore holds one that y has too; the rarest are taken.  The first that both have, in
+    order of rarity, leaves all before it unmatched on either side, which rules out most pairs.
+    """
+    roots = roots.withColumnRenamed("node", "a")
+    placed = lambda df: df.join(roots, "a", "left").withColumn("root", F.coalesce("root", "a"))
+    most = (F.col("total") + F.greatest(F.lit(0), F.col("size") - F.col("leader_size"))) / 2
+    x = placed(shown.where(F.col("place") + F.col("lone") <= F.floor(most) + 1)).alias("x")
+    y = placed(partners).alias("y")
+    allowed = most_different_column(F.col("x.size") + F.col("y.size"), percent)
+    gap = F.col("x.total") - F.col("y.total")
     return (
-        pairs.join(sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("left")), "a")
-        .join(sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("right")), "b")
-        .where(similar("left", "right"))
-        .select("a", "b")
+        x.join(
+            y,
+            (F.col("x.b") == F.col("y.b"))
+            & (F.col("x.shingle") == F.col("y.shingle"))
+            & (F.col("x.root") != F.col("y.root"))
+            & (2 * (F.col("x.lone") + F.col("x.place") - 1) <= gap + allowed)
+            & (2 * (F.col("y.lone") + F.col("y.place") - 1) <= allowed - gap),
+        )
+        .select(F.least("x.a", "y.a").alias("a"), F.greatest("x.a", "y.a").alias("b"))
+        .distinct()
     )
 
 
-def comparable(percent: int) -> F.Column:
-    """Whether two sizes allow the similarity at all."""
-    return 100 * F.least("size", "other_size") >= percent * F.greatest("size", "other_size")
+def most_different_column(sizes: F.Column, percent: int) -> F.Column:
+    """`most_different` of a column."""
+    return F.floor(sizes * (100 - percent) / (100 + percent) + 1e-9)
 
 
 def set_links(docs: DataFrame, documents: DataFrame, words: int, percent: int) -> DataFrame:
@@ -227,18 +315,17 @@ def set_links(docs: DataFrame, documents: DataFrame, words: int, percent: int) -
     )
     entries = written(indexed(shared.join(sets, "set_id"), percent), "index-entries")
 
-    # One comparison per set and entry: with the set of the entry that has least of its own.
+    # One comparison per set and entry: with the entry's leader.
     leaders = (
         entries.groupBy("entry")
-        .agg(F.min(F.struct("own", "set_id", "size")).alias("leader"), F.min("set_id").alias("low"), F.max("set_id").alias("high"))
+        .agg(F.min(F.struct(-F.col("common"), "set_id")).alias("leader"), F.min("set_id").alias("low"), F.max("set_id").alias("high"))
         .where("low <> high")
-        .select("entry", F.col("leader.set_id").alias("other"), F.col("leader.size").alias("other_size"))
+        .select("entry", F.col("leader.set_id").alias("b"))
     )
-    joined = written(entries.join(leaders, "entry"), "shared-entries")
-    first = joined.where(F.col("set_id") != F.col("other")).where(comparable(percent))
-    first = first.select(F.col("set_id").alias("a"), F.col("other").alias("b")).distinct()
+    pairs = entries.join(leaders, "entry").where("set_id <> b").select(F.col("set_id").alias("a"), "b").distinct()
+    pairs = written(pairs, "sets-and-leaders")
 
-    wanted = joined.select("set_id").distinct().join(sets.select("set_id", "doc_id"), "set_id").select("doc_id")
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct().join(sets.select("set_id", "doc_id"), "set_id").select("doc_id")
     wanted = written(wanted, "compared-documents")
     if wanted.count() <= BROADCAST_IDS:
         wanted = F.broadcast(wanted)
@@ -253,33 +340,25 @@ def set_links(docs: DataFrame, documents: DataFrame, words: int, percent: int) -
         ).dropDuplicates(["set_id"]),
         "compared-sets",
     )
-    links = written(verified(first, whole, percent), "first-links")
+    against = written(compared(pairs, whole, percent), "compared-with-leaders")
+    links = against.where("linked").select("a", "b")
     roots = connected_components(links)
 
-    # Sets of one entry that are not connected yet are compared with each other.
-    placed = joined.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").select(
-        "entry", "set_id", "size", F.coalesce("root", "set_id").alias("root")
-    )
-    apart = (
-        placed.groupBy("entry")
-        .agg(F.min("root").alias("low"), F.max("root").alias("high"))
-        .where("low <> high")
-        .select("entry")
-    )
-    placed = written(placed.join(apart, "entry"), "unconnected-entries")
-    other = placed.select(
-        "entry", F.col("set_id").alias("other"), F.col("size").alias("other_size"), F.col("root").alias("other_root")
-    )
-    second = (
-        placed.join(other, "entry")
-        .where((F.col("set_id") < F.col("other")) & (F.col("root") != F.col("other_root")) & comparable(percent))
-        .select(F.col("set_id").alias("a"), F.col("other").alias("b"))
-        .distinct()
+    # Each differing shingle again has a leader of its own, the set closest to the first one.
+    # What is not connected by then is compared in pairs.
+    shown = written(differences(against), "differences")
+    partners = shown.where("not linked")
+    closest = (
+        partners.groupBy("b", "shingle")
+        .agg(F.min(F.struct("total", "a", "size", "place", "lone")).alias("set"))
+        .select("b", "shingle", "set.*")
     )
-    more = written(verified(second, whole, percent), "second-links")
-    if more.isEmpty():
-        return roots
-    return connected_components(links.unionByName(more))
+    for some in (closest, partners):
+        more = written(verified(candidates(shown, some, roots, percent), whole, percent), "more-links")
+        if not more.isEmpty():
+            links = links.unionByName(more)
+            roots = connected_components(links)
+    return roots
 
 
 def duplicate_classes(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
