@@ -174,7 +174,7 @@ def train(docs: DataFrame) -> dict:
 
         return texts.mapInArrow(counted, BLOBS)
 
-    def store_pairs(key, blobs: pd.DataFrame) -> pd.DataFrame:
+    def store_pairs(key, blobs):
         keys, counts = added(joined(blobs["keys"], np.uint64), joined(blobs["counts"], np.uint32))
         again = counts > 1
         save(folder, f"single-{key[0]}", keys[~again])
@@ -192,7 +192,7 @@ def train(docs: DataFrame) -> dict:
         rows.append((0, "pairs", b"", b"", totals))
         return pd.DataFrame(rows, columns=["part", "kind", "keys", "counts", "totals"])
 
-    def store_words(key, blobs: pd.DataFrame) -> pd.DataFrame:
+    def store_words(key, blobs):
         kind = dict(list(blobs.groupby("kind")))
         empty = blobs.iloc[:0]
         words, followers, contexts = (kind.get(x, empty) for x in ("words", "followers", "contexts"))

@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tickstream.llm.tables import read_table
 from tickstream.llm.words import slices
@@ -170,9 +171,16 @@ def labelled_samples(labelled: DataFrame) -> dict[str, str]:
     return {row.lang: row.text for row in rows.collect()}
 
 
-def identify(docs: DataFrame, samples: dict[str, str]) -> DataFrame:
-    """Adds lang_pred and score to documents (doc_id, text): returns doc_id, lang_pred, score."""
+def identify(docs: DataFrame, samples: dict[str, str], carried: list[str] = []) -> DataFrame:
+    """Language of documents (doc_id, text): doc_id, lang_pred and score.
+
+    Columns named in `carried` come along in a struct of that name.
+    """
     parser = docs.sparkSession.sparkContext.broadcast(Parser(samples))
+    columns = [F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")]
+    if carried:
+        columns.append(F.struct(*carried).alias("carried"))
+    wanted = docs.select(*columns)
 
     def judge(batches):
         for batch in batches:
@@ -180,14 +188,16 @@ def identify(docs: DataFrame, samples: dict[str, str]) -> DataFrame:
             for low, high in slices(texts, 4_000_000):
                 part = [x or "" for x in texts.slice(low, high - low).to_pylist()]
                 names, score = parser.value.judge(part)
+                rest = [column.slice(low, high - low) for column in batch.columns[2:]]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(low, high - low), pa.array(names, pa.string()), pa.array(score, pa.float64())],
-                    names=["doc_id", "lang_pred", "score"],
+                    [batch.column(0).slice(low, high - low), pa.array(names, pa.string()), pa.array(score, pa.float64()), *rest],
+                    names=["doc_id", "lang_pred", "score", *batch.schema.names[2:]],
                 )
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        judge, "doc_id long, lang_pred string, score double"
-    )
+    schema = StructType().add("doc_id", "long").add("lang_pred", "string").add("score", "double")
+    for field in wanted.schema.fields[2:]:
+        schema = schema.add(field)
+    return wanted.mapInArrow(judge, schema)
 
 
 def held_out(part: int, of: int) -> F.Column:
