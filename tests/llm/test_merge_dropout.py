@@ -25,7 +25,7 @@ def test_without_dropout_equals_the_model(vocabulary, data_root):
     model = sentencepiece.SentencePieceProcessor(model_file=MODEL)
     encoder = Encoder(vocabulary, 0, 0)
     for text in texts:
-        assert encoder.encode(text) == model.encode(text)
+        assert encoder.encode(text).tolist() == model.encode(text)
 
 
 @pytest.mark.parametrize("rate", [0.1, 0.5, 1.0])
@@ -34,14 +34,20 @@ def test_segmentations_vary_and_decode_alike(vocabulary, rate):
     for text in [*TEXTS, "a mark ▁ within"]:
         assert vocabulary.decode(encoder.encode(text)) == text
     text = TEXTS[8]
-    assert encoder.encode(text, 1) == Encoder(vocabulary, rate, seed=3).encode(text, 1)
+    assert encoder.encode(text, 1).tolist() == Encoder(vocabulary, rate, seed=3).encode(text, 1).tolist()
     if rate < 1:
         assert len({tuple(encoder.encode(text, key)) for key in range(8)}) > 1
-        assert encoder.encode(text) != Encoder(vocabulary, rate, seed=4).encode(text)
+        assert encoder.encode(text).tolist() != Encoder(vocabulary, rate, seed=4).encode(text).tolist()
     else:
         assert len(encoder.encode("ab cd")) == 6
 
 
+def test_both_agendas_agree(vocabulary):
+    for key, word in enumerate([" unbelievable", " internationalisation", "aaaaaaaaaa", "  x", " Übergröße", "a"] * 50):
+        for below in (0, 2 ** 29, 2 ** 31):
+            assert vocabulary.merged(word, key, below) == vocabulary.merged_by_heap(word, key, below)
+
+
 def test_round_trip_in_tables(spark):
     rows = list(enumerate([*TEXTS, None, TEXTS[3]])) + [(None, "no id")]
     docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, pieces string")

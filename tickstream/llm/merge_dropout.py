@@ -18,8 +18,11 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
+from functools import lru_cache
 from heapq import heapify, heappop, heappush
 from itertools import cycle, islice
+from operator import getitem
 
 import numpy as np
 import pyarrow as pa
@@ -32,11 +35,15 @@ from tickstream.llm.words import slices
 
 SPACE_MARK = "▁"
 #: Segmentations of a word that take turns.
-VARIANTS = 8
+VARIANTS = 4
 #: Words remembered per variant before the memory starts anew; bounds a worker's memory.
-REMEMBERED = 100_000
-#: Longer words are not remembered.
-LONGEST_REMEMBERED = 40
+REMEMBERED = 200_000
+#: Longer words are not remembered, and need a heap as their agenda.
+SHORT = 40
+#: Score of a pair that is no piece.
+NEVER = float("inf")
+#: Odd factors that make a merge's hash from its word's key, its place and its size.
+PLACE, SIZE, MIX = 0x9E3779B1, 0x85EBCA77, 0x9E3779B97F4A7C15
 
 #: Pieces join no letter to a following space, so these units can be segmented one by one.
 UNIT = re.compile(r" +[^ ]*")
@@ -61,69 +68,88 @@ class Vocabulary:
                 self.ids[text] = piece_id
                 self.rank[text] = -model.get_score(piece_id)
 
-    def segment(self, word: str, key: int, rate: float) -> list[int]:
-        """Piece ids of one unit; `key` decides which merges are skipped."""
-        rank = self.rank
+    def segment(self, word: str, key: int, below: int) -> list[int]:
+        """Piece ids of one unit.
+
+        A merge is skipped when its hash by `key` is less than `below` (of 2**32).
+        """
+        parts = self.merged(word, key, below) if len(word) <= SHORT else self.merged_by_heap(word, key, below)
+        found = []
+        for part in parts:
+            piece = self.ids.get(part)
+            if piece is None:
+                found += [self.bytes[x] for x in part.encode("utf-8", "replace")]
+            else:
+                found.append(piece)
+        return found
+
+    def merged(self, word: str, key: int, below: int) -> list[str]:
+        """Pieces of a short word; the agenda is a list with the score of each pair of neighbours."""
+        rank = self.rank.get
+        parts, starts = list(word), list(range(len(word)))
+        agenda = [rank(word[at:at + 2], NEVER) for at in starts[:-1]]
+        while agenda:
+            best = min(agenda)
+            if best == NEVER:
+                break
+            at = agenda.index(best)
+            pair = parts[at] + parts[at + 1]
+            if below:
+                x = (key ^ (starts[at] * PLACE + len(pair) * SIZE)) * MIX
+                if (x >> 32) & 0xFFFFFFFF < below:
+                    agenda[at] = NEVER
+                    continue
+            parts[at] = pair
+            del parts[at + 1], starts[at + 1], agenda[at]
+            if at < len(agenda):
+                agenda[at] = rank(pair + parts[at + 1], NEVER)
+            if at:
+                agenda[at - 1] = rank(parts[at - 1] + pair, NEVER)
+        return parts
+
+    def merged_by_heap(self, word: str, key: int, below: int) -> list[str]:
+        """The same for words of any length, with a heap as the agenda."""
+        rank = self.rank.get
         parts: list[str | None] = list(word)
         size = len(parts)
         after, before = list(range(1, size + 1)), list(range(-1, size - 1))
-        agenda = [
-            (score, at, at + 1, pair)
-            for at, pair in enumerate(map(str.__add__, parts, parts[1:]))
-            if (score := rank.get(pair)) is not None
-        ]
+        agenda = [(score, at, at + 1, 2) for at in range(size - 1) if (score := rank(word[at:at + 2])) is not None]
         heapify(agenda)
-        below = int(rate * 2 ** 32)
         while agenda:
-            _, left, right, merged = heappop(agenda)
-            if parts[left] is None or parts[right] is None or after[left] != right or len(parts[left]) + len(parts[right]) != len(merged):
+            _, left, right, length = heappop(agenda)
+            if parts[left] is None or parts[right] is None or len(parts[left]) + len(parts[right]) != length:
                 continue
-            if below and skipped(key, left, len(merged), below):
+            if below and ((key ^ (left * PLACE + length * SIZE)) * MIX >> 32) & 0xFFFFFFFF < below:
                 continue
-            parts[left], parts[right] = merged, None
-            following = after[left] = after[right]
+            merged = parts[left] = parts[left] + parts[right]
+            parts[right] = None
+            following, preceding = after[right], before[left]
+            after[left] = following
             if following < size:
                 before[following] = left
-                pair = merged + parts[following]
-                if (score := rank.get(pair)) is not None:
-                    heappush(agenda, (score, left, following, pair))
-            preceding = before[left]
-            if preceding >= 0:
-                pair = parts[preceding] + merged
-                if (score := rank.get(pair)) is not None:
-                    heappush(agenda, (score, preceding, left, pair))
-        found = []
-        for part in parts:
-            if part is not None:
-                piece = self.ids.get(part)
-                found += [piece] if piece is not None else [self.bytes[x] for x in part.encode("utf-8", "replace")]
-        return found
+                if (score := rank(merged + parts[following])) is not None:
+                    heappush(agenda, (score, left, following, length + len(parts[following])))
+            if preceding >= 0 and (score := rank(parts[preceding] + merged)) is not None:
+                heappush(agenda, (score, preceding, left, len(parts[preceding]) + length))
+        return [part for part in parts if part is not None]
 
     def decode(self, ids) -> str:
         """The text that pieces stand for."""
         return b"".join(map(self.content.__getitem__, ids))[1:].decode("utf-8", "replace")
 
 
-def skipped(key: int, place: int, size: int, below: int) -> bool:
-    """Whether the keyed hash of a merge falls below the rate (given in 2**32 parts)."""
-    x = (key + place * 0x9E3779B1 + size * 0x85EBCA77) & 0xFFFFFFFF
-    x = ((x ^ (x >> 16)) * 0x7FEB352D) & 0xFFFFFFFF
-    x = ((x ^ (x >> 15)) * 0x846CA68B) & 0xFFFFFFFF
-    return x ^ (x >> 16) < below
-
-
 class Variant(dict):
-    """Segmentations of one variant by word, made when first asked for."""
+    """Segmentations of one variant by word, made when first asked for: ids of four bytes each."""
 
     def __init__(self, vocabulary: Vocabulary, seed: int, variant: int, rate: float):
         super().__init__()
-        self.vocabulary, self.rate = vocabulary, rate
+        self.vocabulary, self.below = vocabulary, int(rate * 2 ** 32)
         self.key = zlib.crc32(f"{seed} {variant}".encode())
 
-    def __missing__(self, word: str) -> list[int]:
+    def __missing__(self, word: str) -> bytes:
         key = zlib.crc32(word.encode("utf-8", "replace"), self.key)
-        ids = self.vocabulary.segment(word, key, self.rate)
-        if len(word) <= LONGEST_REMEMBERED:
+        ids = array("i", self.vocabulary.segment(word, key, self.below)).tobytes()
+        if len(word) <= SHORT:
             if len(self) >= REMEMBERED:
                 self.clear()
             self[word] = ids
@@ -137,25 +163,26 @@ class Encoder:
         count = VARIANTS if rate else 1
         self.variants = [Variant(vocabulary, seed, x, rate) for x in range(count)]
 
-    def encode(self, text: str, key: int = 0) -> list[int]:
+    def encode(self, text: str, key: int = 0) -> np.ndarray:
+        """Piece ids of a text; the key decides which variant begins."""
         if not text:
-            return []
+            return np.zeros(0, dtype=np.int32)
         turn = key % len(self.variants)
-        turns = islice(cycle(self.variants), turn, None)
-        found: list[int] = []
-        for variant, unit in zip(turns, UNIT.findall(" " + text)):
-            found += variant[unit]
-        return found
+        units = UNIT.findall(" " + text)
+        turns = islice(cycle(self.variants), turn, turn + len(units))
+        return np.frombuffer(b"".join(map(getitem, turns, units)), dtype=np.int32)
 
 
-_loaded: dict = {}
+@lru_cache
+def vocabulary(model_file: str) -> Vocabulary:
+    """The worker's vocabulary, read once."""
+    return Vocabulary(model_file)
 
 
-def loaded(model_file: str) -> Vocabulary:
-    """The worker's vocabulary, read once."""
-    if model_file not in _loaded:
-        _loaded[model_file] = Vocabulary(model_file)
-    return _loaded[model_file]
+@lru_cache(maxsize=1)
+def encoder(model_file: str, rate: float, seed: int) -> Encoder:
+    """The worker's encoder, which remembers words from task to task."""
+    return Encoder(vocabulary(model_file), rate, seed)
 
 
 def encode(docs: DataFrame, model_file: str, rate: float = 0.1, seed: int = 0) -> DataFrame:
@@ -165,14 +192,14 @@ def encode(docs: DataFrame, model_file: str, rate: float = 0.1, seed: int = 0) -
     """
 
     def encoded(batches):
-        encoder = Encoder(loaded(model_file), rate, seed)
+        encode_text = encoder(model_file, rate, seed).encode
         for batch in batches:
             for low, high in slices(batch.column(1), 2_000_000):
                 ids = batch.column(0).slice(low, high - low)
                 texts = batch.column(1).slice(low, high - low)
                 flat, ends = [], [0]
                 for doc_id, text in zip(ids.to_pylist(), texts.to_pylist()):
-                    part = np.array(encoder.encode(text or "", zlib.crc32(str(doc_id).encode())), dtype=np.int32)
+                    part = encode_text(text or "", zlib.crc32(str(doc_id).encode()))
                     flat.append(part)
                     ends.append(ends[-1] + len(part))
                 pieces = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(flat), pa.int32()))
@@ -187,9 +214,12 @@ def decode(encoded: DataFrame, model_file: str) -> DataFrame:
     """Adds the decoded text to encoded documents (doc_id, pieces); null pieces give an empty text."""
 
     def decoded(batches):
-        vocabulary = loaded(model_file)
+        text_of = vocabulary(model_file).decode
         for batch in batches:
-            texts = [vocabulary.decode(x or ()) for x in batch.column(1).to_pylist()]
+            lists = batch.column(1)
+            sizes = lists.value_lengths().fill_null(0).to_pylist()
+            pieces = iter(lists.flatten().to_numpy(zero_copy_only=False).tolist())
+            texts = [text_of(islice(pieces, size)) for size in sizes]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=["doc_id", "pieces", "text"])
 
     return encoded.select("doc_id", "pieces").mapInArrow(decoded, "doc_id long, pieces array<int>, text string")
