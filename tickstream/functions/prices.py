@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 from tickstream.functions.text import WHITE_SPACE, _col
 
 # Accepted number text: digits with an optional fraction and exponent, or NaN and
-# Infinity (also written inf), with an optional sign.
-NUMBER = r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|[+-]?(?i:nan|inf|infinity)"
+# Infinity (also written inf), with an optional sign.  Possessive quantifiers never step back,
+# so a long run of digits with junk behind it costs one pass.
+NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?+|[+-]?(?i:nan|inf|infinity)"
 NUMBER_PATTERN = rf"^(?:{NUMBER})$"
 # The same, with the surrounding white space allowed and the number captured, so
 # trimming and validation take a single regular-expression pass.
-PADDED_NUMBER_PATTERN = rf"^{WHITE_SPACE}*({NUMBER}){WHITE_SPACE}*$"
+PADDED_NUMBER_PATTERN = rf"^{WHITE_SPACE}*+({NUMBER}){WHITE_SPACE}*+$"
 
 PRICE_DECIMALS = 2
 

@@ -161,27 +161,23 @@ def recomputed_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily.withColumn("calculation_time", F.current_timestamp())
 
 
-def merge_days(spark: SparkSession, table: str, days: DataFrame, rank: int = 1) -> int:
+def merge_days(spark: SparkSession, table: str, days: DataFrame) -> int:
     """Keyed upsert of daily rows into the daily table.
 
-    Rows compete by (`rank`, calculation time): an update written with a higher rank
-    (a later micro-batch) replaces the stored row of its key and day.  Stored rows of
-    a compacted table carry rank 0.  An update whose values equal the stored row's
+    A row of the update replaces the stored row of its key and day, be it from a stream, a
+    restarted stream or a recomputation.  An update whose values equal the stored row's
     leaves that row, calculation time included, so re-running a merge changes nothing.
     """
-    rows = (
-        days.select(*MERGED_COLUMNS)
-        .withColumn("_rank", F.lit(int(rank)).cast("long"))
-        .withColumn("day", F.to_date("win_date_start"))
-    )
+    rows = days.select(*MERGED_COLUMNS).withColumn("day", F.to_date("win_date_start"))
     return upsert_partitions(
         spark,
         rows,
         table,
         ["key", "win_date_start"],
-        ["_rank", "calculation_time"],
+        ["calculation_time"],
         "day",
         keep_when_equal=["win_date_end", *STATS_VALUE_COLUMNS],
+        incoming_wins=True,
     )
 
 
@@ -196,7 +192,7 @@ def _merged_daily_table(spark: SparkSession, data_dir: str):
     base = run_dir(spark, "daily")
     table = f"{base}/daily"
     stored = compacted(spark, data_dir).select(*MERGED_COLUMNS)
-    stored = stored.withColumn("_rank", F.lit(0).cast("long")).withColumn("day", F.to_date("win_date_start"))
+    stored = stored.withColumn("day", F.to_date("win_date_start"))
     stored.write.mode("overwrite").partitionBy("day").parquet(table)
     merge_days(spark, table, recomputed_days(spark, data_dir))
     return base, table
@@ -221,9 +217,10 @@ def live_snapshot_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _agree(a: F.Column, b: F.Column) -> F.Column:
     both_null = a.isNull() & b.isNull()
-    close = F.abs(a - b) <= F.lit(1e-9) * F.greatest(F.abs(a), F.abs(b))
-    both_nan = F.isnan(a) & F.isnan(b)
-    return F.coalesce(both_null | close | both_nan | (a == b), F.lit(False))
+    # Spark holds NaN equal to NaN and greater than all else, so only finite values are subtracted.
+    finite = (F.abs(a) < float("inf")) & (F.abs(b) < float("inf"))
+    close = finite & (F.abs(a - b) <= F.lit(1e-9) * F.greatest(F.abs(a), F.abs(b)))
+    return F.coalesce(both_null | close | (a == b), F.lit(False))
 
 
 def stats_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tickstream.operators import offsets
 from tickstream.operators.quality import split_bad
 from tickstream.operators.records import (
+    QUOTE_TOPIC,
     TICK_COLUMNS,
     decode_envelope as decode_records,
     distinct_records,
@@ -144,11 +145,16 @@ def bad_tick_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     quarantine table; the good records flow on unchanged."""
     # A record's verdict depends only on its bytes, so copies share it: split first
     # and deduplicate only the (few) bad records.
-    _good, bad = split_bad(of_topic(tick_log(spark, data_dir)))
-    bad = distinct_records(bad)
     out = run_dir(spark, "quarantine")
-    bad.write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    _, bad = quarantine(spark, of_topic(tick_log(spark, data_dir)), out)
+    return bad
+
+
+def quarantine(spark: SparkSession, records: DataFrame, path: str):
+    """Writes the distinct bad records to a table; returns the good records and that table."""
+    good, bad = split_bad(records)
+    distinct_records(bad).write.mode("overwrite").parquet(path)
+    return good, spark.read.parquet(path)
 
 
 def offset_cursor(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -215,3 +221,22 @@ def late_tick_report(spark: SparkSession, data_dir: str) -> DataFrame:
         hour_end.alias("window_end"),
         ((F.unix_micros("prior_max") - F.unix_micros("event_time")) / F.lit(1e6)).alias("late_by_seconds"),
     )
+
+
+def price_store_kafka_offsets(spark: SparkSession, data_dir: str, topic: str = QUOTE_TOPIC) -> DataFrame:
+    """Start offsets of the price job on a topic, as the JSON that the Kafka source takes.
+
+    Every partition of the topic is named: those with a cursor start after it, the others at
+    their earliest record, which Kafka writes as -2.
+    """
+    positions = offsets.cursor_positions(of_topic(price_cursor(spark, data_dir), topic))
+    known = of_topic(tick_log(spark, data_dir), topic).select("topic", "partition").distinct()
+    starts = (
+        positions.select("topic", "partition", "next_offset")
+        .unionByName(known.withColumn("next_offset", F.lit(-2).cast("long")))
+        .groupBy("topic", "partition")
+        .agg(F.max("next_offset").alias("start"))
+    )
+    entry = F.struct(F.col("partition").cast("string"), "start")
+    by_topic = starts.groupBy("topic").agg(F.map_from_entries(F.array_sort(F.collect_list(entry))).alias("starts"))
+    return by_topic.select("topic", F.to_json(F.create_map("topic", "starts")).alias("starting_offsets"))

@@ -18,9 +18,9 @@ from tickstream.streaming.price_store import start_price_store
 from tickstream.streaming.scrape import pages_stream, start_scrape_to_log
 from tickstream.streaming.volatility import start_volatility, volatility_view
 
-# Files of the landed log (about one per date) per micro-batch when replaying it as a
-# stream: large batches amortise the fixed cost of each batch's table writes.
-FILES_PER_BATCH = 16
+# Bytes of the landed log per micro-batch when replaying it as a stream: large batches
+# amortise the fixed cost of each batch's table writes, whatever the size of its files.
+BYTES_PER_BATCH = 256 * 1024 ** 3
 # The restart jobs use smaller batches so that the stop falls inside the log.
 RESTART_FILES_PER_BATCH = 8
 # Batches completed before the restart jobs stop their first run.
@@ -40,10 +40,10 @@ def _price_store(spark: SparkSession, data_dir: str, stop_after: int = None) ->
     load_stored_prices(spark, stored_prices(spark, data_dir), price_table)
     cursor = price_cursor(spark, data_dir)
 
-    files = RESTART_FILES_PER_BATCH if stop_after else FILES_PER_BATCH
+    batches = {"max_files_per_trigger": RESTART_FILES_PER_BATCH} if stop_after else {"max_bytes_per_trigger": BYTES_PER_BATCH}
 
     def start(available_now: bool):
-        stream = sources.landed_log_stream(spark, log, files)
+        stream = sources.landed_log_stream(spark, log, **batches)
         return start_price_store(spark, stream, price_table, cursor_table, checkpoint, cursor, available_now)
 
     if stop_after:
@@ -68,10 +68,10 @@ def _daily_stats(spark: SparkSession, data_dir: str, stop_after: int = None) ->
     log = _landed(spark, data_dir, base)
     daily, snapshot, checkpoint = f"{base}/daily", f"{base}/snapshot", f"{base}/checkpoint"
 
-    files = RESTART_FILES_PER_BATCH if stop_after else FILES_PER_BATCH
+    batches = {"max_files_per_trigger": RESTART_FILES_PER_BATCH} if stop_after else {"max_bytes_per_trigger": BYTES_PER_BATCH}
 
     def start(available_now: bool):
-        stream = sources.landed_log_stream(spark, log, files)
+        stream = sources.landed_log_stream(spark, log, **batches)
         return start_daily_stats(
             spark, stream, daily, snapshot, checkpoint, available_now=available_now,
             state_partitions=spark.sparkContext.defaultParallelism,

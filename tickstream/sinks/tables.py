@@ -26,7 +26,7 @@ def upsert_partitions(
     partition_col: str,
     keep_when_equal: Sequence[str] = None,
     persist: bool = True,
-    touched_from: DataFrame = None,
+    incoming_wins: bool = False,
 ) -> int:
     """Merge `updates` into the table at `path`; returns the number of partitions touched.
 
@@ -34,26 +34,25 @@ def upsert_partitions(
     compete by `order` (a list of columns compared as a struct, NULL lowest).  With
     `keep_when_equal`, a winner whose columns of that list equal (NULL-safe) those of
     the key's lowest row keeps that row instead, so re-applying an unchanged value
-    leaves the stored row, bookkeeping columns included, as it was.  The distinct
+    leaves the stored row, bookkeeping columns included, as it was.  With `incoming_wins`
+    a row of the update beats the stored one whatever their order.  The distinct
     partition values of one update are few (the days a batch covers), so they are
     collected to build a literal partition filter that prunes the read.
 
     The update is read twice (its partition values, then the merge).  `persist` keeps
     it between the two, which suits small or expensive updates (a micro-batch, an
     aggregate); for a large raw reload pass `persist=False`: the partition values then
-    come from a scan pruned to the columns they derive from.  `touched_from` names a
-    cheaper DataFrame holding the same partition values (for example the rows before
-    an aggregation that keeps them).
+    come from a scan pruned to the columns they derive from.
     """
     columns = updates.columns
     if persist:
         updates = updates.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        source = touched_from if touched_from is not None else updates
-        touched = [r[0] for r in source.select(partition_col).distinct().collect()]
+        touched = [r[0] for r in updates.select(partition_col).distinct().collect()]
         if not touched:
             return 0
-        merged = updates
+        incoming = lambda df, value: df.withColumn("_incoming", F.lit(value)) if incoming_wins else df
+        merged = incoming(updates, True)
         if path_exists(spark, path):
             stored = (
                 spark.read.option("basePath", path)
@@ -61,8 +60,9 @@ def upsert_partitions(
                 .where(F.col(partition_col).isin(touched))
                 .select(*columns)
             )
-            merged = stored.unionByName(updates)
+            merged = incoming(stored, False).unionByName(merged)
         values = [c for c in columns if c not in keys and c != partition_col]
+        order = ["_incoming", *order] if incoming_wins else order
         if keep_when_equal:
             merged = _stable_latest(merged, [*keys, partition_col], order, values, keep_when_equal).select(*columns)
         else:

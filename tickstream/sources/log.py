@@ -10,6 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickstream.schemas import ENVELOPE, ENVELOPE_COLUMNS, LANDED_LOG
 
+#: By default the file source passes over files a week older than the newest one it has
+#: seen.  A log is replayed from its earliest record, whatever the age of its files.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
 
 def read_log(spark: SparkSession, path: str) -> DataFrame:
     """A Parquet dump of the log, read with the envelope schema."""
@@ -32,7 +36,7 @@ def landed_log_stream(
     Micro-batches can be bounded by file count or, better for a replay of a large
     backlog, by bytes.
     """
-    reader = spark.readStream.schema(LANDED_LOG).option("basePath", path)
+    reader = spark.readStream.schema(LANDED_LOG).options(basePath=path, **ANY_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     if max_bytes_per_trigger:
@@ -74,13 +78,8 @@ def kafka_log(
     longer holds, as the feed requires.
     """
     reader = spark.readStream if stream else spark.read
-    reader = (
-        reader.format("kafka")
-        .option("kafka.bootstrap.servers", bootstrap_servers)
-        .option("subscribe", topic)
-        .option("startingOffsets", starting_offsets)
-        .option("failOnDataLoss", str(bool(fail_on_data_loss)).lower())
-    )
+    options = kafka_reader_options(bootstrap_servers, topic, starting_offsets, fail_on_data_loss)
+    reader = reader.format("kafka").options(**options)
     if max_offsets_per_trigger and stream:
         reader = reader.option("maxOffsetsPerTrigger", int(max_offsets_per_trigger))
     for k, v in (extra_options or {}).items():
@@ -94,7 +93,7 @@ def kafka_reader_options(
     starting_offsets: str = "earliest",
     fail_on_data_loss: bool = False,
 ) -> dict:
-    """The option map kafka_log applies, for inspection and tests."""
+    """The options that kafka_log reads with."""
     return {
         "kafka.bootstrap.servers": bootstrap_servers,
         "subscribe": topic,

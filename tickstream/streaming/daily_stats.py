@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickstream.operators.change_stats import daily_change_stats
-from tickstream.operators.records import of_topic, to_ticks
+from tickstream.operators.records import QUOTE_TOPIC, of_topic, to_ticks
 from tickstream.operators.stats_tables import history, newest_day_per_key
 from tickstream.plans.daily_table import MERGED_COLUMNS, merge_days
 from tickstream.session import complete_table, use_utc
@@ -21,7 +21,7 @@ from tickstream.streaming.control import shuffle_width, trigger_options
 
 
 def apply_daily_batch(
-    spark: SparkSession, changed: DataFrame, daily_table: str, snapshot_table: str, batch_id: int = 0
+    spark: SparkSession, changed: DataFrame, daily_table: str, snapshot_table: str
 ) -> None:
     """Upsert the changed days, stamped with the batch's calculation time, then
     refresh the snapshot.
@@ -32,13 +32,13 @@ def apply_daily_batch(
     """
     rows = changed.withColumn("calculation_time", F.current_timestamp()).select(*MERGED_COLUMNS).persist()
     try:
-        if merge_days(spark, daily_table, rows, rank=batch_id + 1) == 0:
+        if merge_days(spark, daily_table, rows) == 0:
             return
         if complete_table(spark, snapshot_table):
-            candidates = spark.read.parquet(snapshot_table).select(*MERGED_COLUMNS).unionByName(rows)
+            newest = newest_day_per_key(snapshot_view(spark, snapshot_table), rows)
         else:
-            candidates = spark.read.parquet(daily_table).select(*MERGED_COLUMNS)
-        overwrite_snapshot(newest_day_per_key(candidates), snapshot_table)
+            newest = newest_day_per_key(daily_table_view(spark, daily_table))
+        overwrite_snapshot(newest, snapshot_table)
     finally:
         rows.unpersist()
 
@@ -52,6 +52,7 @@ def start_daily_stats(
     watermark: str = None,
     available_now: bool = True,
     state_partitions: int = None,
+    topic: str = QUOTE_TOPIC,
 ):
     """Start the daily statistics stream over a streaming DataFrame of log records.
 
@@ -61,13 +62,13 @@ def start_daily_stats(
     start (see control.shuffle_width).
     """
     use_utc(spark)
-    ticks = to_ticks(of_topic(log_stream))
+    ticks = to_ticks(of_topic(log_stream, topic))
     if watermark:
         ticks = ticks.withWatermark("event_time", watermark)
     changed = daily_change_stats(ticks)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        apply_daily_batch(spark, batch, daily_table, snapshot_table, batch_id)
+        apply_daily_batch(spark, batch, daily_table, snapshot_table)
 
     with shuffle_width(spark, state_partitions):
         return (

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tickstream.operators import offsets
 from tickstream.operators.prices import ticks_as_price_rows
-from tickstream.operators.records import of_topic, to_ticks
+from tickstream.operators.records import QUOTE_TOPIC, of_topic, to_ticks
 from tickstream.plans.prices import merge_prices
 from tickstream.schemas import PRICE_CURSOR
 from tickstream.sources.log import kafka_log, kafka_starting_offsets
@@ -22,21 +22,50 @@ from tickstream.streaming.positions import frozen_positions
 CURSOR_COLUMNS = ["topic", "partition", "offset", "timestamp"]
 
 
+def _cursor_copies(spark: SparkSession, cursor_table: str) -> dict:
+    """The complete ones of the cursor's two copies, by path."""
+    paths = [f"{cursor_table}/copy={n}" for n in (0, 1)]
+    return {p: spark.read.schema(PRICE_CURSOR).parquet(p) for p in paths if complete_table(spark, p)}
+
+
+def read_cursor(spark: SparkSession, cursor_table: str) -> DataFrame:
+    """The stored cursor: the greatest offset per topic partition of its complete copies."""
+    found = spark.createDataFrame([], PRICE_CURSOR)
+    for copy in _cursor_copies(spark, cursor_table).values():
+        found = offsets.merge_cursor(found, copy)
+    return found
+
+
+def write_cursor(spark: SparkSession, cursor_table: str, batch_cursor: DataFrame, start_cursor: DataFrame = None) -> None:
+    """Merge a batch's cursor into the stored one.
+
+    The cursor is kept in two copies, and the one that is behind is replaced.  So a write cut
+    short leaves the other copy, and the cursor never moves back.
+    """
+    copies = _cursor_copies(spark, cursor_table)
+    stored = read_cursor(spark, cursor_table) if copies else start_cursor
+    if stored is not None:
+        batch_cursor = offsets.merge_cursor(stored, batch_cursor)
+    progress = {path: copy.agg(F.sum("offset")).first()[0] or 0 for path, copy in copies.items()}
+    behind = min((f"{cursor_table}/copy={n}" for n in (0, 1)), key=lambda path: progress.get(path, -1))
+    overwrite_snapshot(batch_cursor.select(*CURSOR_COLUMNS), behind)
+
+
 def store_batch(
     spark: SparkSession,
     batch: DataFrame,
     price_table: str,
     cursor_table: str,
     start_cursor: DataFrame = None,
+    topic: str = QUOTE_TOPIC,
 ) -> None:
     """Apply one batch of log records to the price table, then to the cursor.
 
     The new cursor is the stored cursor merged with the batch's positions, so it
-    never moves back and partitions missing from the batch keep their row.  When no
-    complete stored cursor exists it starts from `start_cursor` (the cursor the job
-    started from).
+    never moves back and partitions missing from the batch keep their row.  The first
+    one starts from `start_cursor` (the cursor the job started from).
     """
-    records = of_topic(batch).persist()
+    records = of_topic(batch, topic).persist()
     try:
         # The merge collapses the batch's ticks and the stored rows of each second in
         # one aggregation; the records are persisted, so the rows need no copy of their own.
@@ -44,14 +73,7 @@ def store_batch(
         touched = merge_prices(spark, price_table, rows, persist=False)
         if touched == 0:
             return
-        batch_cursor = offsets.log_cursor(records)
-        if complete_table(spark, cursor_table):
-            stored = spark.read.parquet(cursor_table).select(*CURSOR_COLUMNS)
-        elif start_cursor is not None:
-            stored = start_cursor.select(*CURSOR_COLUMNS)
-        else:
-            stored = spark.createDataFrame([], PRICE_CURSOR)
-        overwrite_snapshot(offsets.merge_cursor(stored, batch_cursor), cursor_table)
+        write_cursor(spark, cursor_table, offsets.log_cursor(records), start_cursor)
     finally:
         records.unpersist()
 
@@ -65,6 +87,7 @@ def start_price_store(
     stored_cursor: DataFrame = None,
     available_now: bool = True,
     filter_positions: bool = True,
+    topic: str = QUOTE_TOPIC,
 ):
     """Start the price store over a streaming DataFrame of log records.
 
@@ -74,7 +97,7 @@ def start_price_store(
     cursor the job itself has written since.
     """
     use_utc(spark)
-    stream = of_topic(log_stream)
+    stream = of_topic(log_stream, topic)
     if stored_cursor is not None and filter_positions:
         positions = frozen_positions(spark, checkpoint, lambda: offsets.cursor_positions(stored_cursor))
         # One row per topic partition: bounded by the topic's partition count.
@@ -84,7 +107,7 @@ def start_price_store(
         ).drop("_last")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        store_batch(spark, batch, price_table, cursor_table, stored_cursor)
+        store_batch(spark, batch, price_table, cursor_table, stored_cursor, topic)
 
     return (
         stream.writeStream.foreachBatch(apply)
@@ -116,7 +139,7 @@ def start_price_store_from_kafka(
     starting = "earliest"
     if stored_cursor is not None:
         # One row per topic partition, bounded by the topic's partition count.
-        rows = offsets.cursor_positions(stored_cursor).select("topic", "partition", "next_offset").collect()
+        rows = offsets.cursor_positions(of_topic(stored_cursor, topic)).select("topic", "partition", "next_offset").collect()
         starting = kafka_starting_offsets(rows, partitions={topic: partitions} if partitions else None)
     stream = kafka_log(
         spark,
@@ -127,5 +150,6 @@ def start_price_store_from_kafka(
         max_offsets_per_trigger=max_offsets_per_trigger,
     )
     return start_price_store(
-        spark, stream, price_table, cursor_table, checkpoint, stored_cursor, available_now, filter_positions=False
+        spark, stream, price_table, cursor_table, checkpoint, stored_cursor, available_now,
+        filter_positions=False, topic=topic,
     )

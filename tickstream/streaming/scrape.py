@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from tickstream.plans.quotes import envelope_records, pages_as_records
 from tickstream.schemas import ENVELOPE_COLUMNS, QUOTE_PAGES
 from tickstream.session import use_utc
+from tickstream.sources.log import ANY_FILE_AGE
 from tickstream.streaming.control import trigger_options
 
 
 def pages_stream(spark: SparkSession, path: str, max_files_per_trigger: int = None) -> DataFrame:
     """New page files under `path` (a folder or a glob), read with the fixed schema."""
-    reader = spark.readStream.schema(QUOTE_PAGES)
+    reader = spark.readStream.schema(QUOTE_PAGES).options(**ANY_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     return reader.parquet(path)

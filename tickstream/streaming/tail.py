@@ -9,7 +9,7 @@ position, so nothing appended meanwhile is skipped or processed twice.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickstream.operators.records import TICK_COLUMNS, of_topic, to_ticks
+from tickstream.operators.records import QUOTE_TOPIC, TICK_COLUMNS, of_topic, to_ticks
 from tickstream.session import use_utc
 from tickstream.streaming.control import trigger_options
 from tickstream.streaming.positions import frozen_positions
@@ -27,17 +27,21 @@ def start_tail(
     out_path: str,
     checkpoint: str,
     available_now: bool = False,
+    topic: str = QUOTE_TOPIC,
 ):
     """Append the typed ticks of records beyond the log's end at first start to a
-    Parquet table (exactly once, through the file sink's commit log)."""
+    Parquet table (exactly once, through the file sink's commit log).
+
+    Landing a date again brings its records back in new files; those passed on before are
+    dropped by their position, which the stream's state keeps."""
     use_utc(spark)
     ends = frozen_positions(spark, checkpoint, lambda: log_end_positions(current_log))
     # One row per topic partition: bounded by the topic's partition count.
     ends = F.broadcast(ends.withColumnRenamed("last_offset", "_end"))
-    fresh = of_topic(log_stream).join(ends, ["topic", "partition"], "left").where(
+    fresh = of_topic(log_stream, topic).join(ends, ["topic", "partition"], "left").where(
         F.col("_end").isNull() | (F.col("offset") > F.col("_end"))
     )
-    ticks = to_ticks(fresh).select(*TICK_COLUMNS)
+    ticks = to_ticks(fresh.dropDuplicates(["topic", "partition", "offset"])).select(*TICK_COLUMNS)
     return (
         ticks.writeStream.format("parquet")
         .option("path", out_path)

@@ -11,7 +11,7 @@ upsert by hour).
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickstream.operators.records import of_topic, to_ticks
+from tickstream.operators.records import QUOTE_TOPIC, of_topic, to_ticks
 from tickstream.operators.volatility import hourly_volatility
 from tickstream.sinks import upsert_partitions
 from tickstream.session import use_utc
@@ -21,17 +21,16 @@ WATERMARK = "5 minutes"
 
 
 def apply_volatility_batch(
-    spark: SparkSession, updates: DataFrame, table: str, batch_id: int, keys=()
+    spark: SparkSession, updates: DataFrame, table: str, keys=()
 ) -> None:
     rows = updates.select(
         *keys,
         "window_start",
         "window_end",
         "price_volatility",
-        F.lit(batch_id).cast("long").alias("batch_id"),
         F.to_date("window_start").alias("day"),
     )
-    upsert_partitions(spark, rows, table, [*keys, "window_start", "window_end"], ["batch_id"], "day")
+    upsert_partitions(spark, rows, table, [*keys, "window_start", "window_end"], [], "day", incoming_wins=True)
 
 
 def start_volatility(
@@ -43,6 +42,7 @@ def start_volatility(
     available_now: bool = True,
     state_partitions: int = None,
     keys=(),
+    topic: str = QUOTE_TOPIC,
 ):
     """Start the volatility stream over a streaming DataFrame of log records.
 
@@ -51,13 +51,13 @@ def start_volatility(
     control.shuffle_width).
     """
     use_utc(spark)
-    ticks = to_ticks(of_topic(log_stream)).withWatermark("event_time", watermark)
+    ticks = to_ticks(of_topic(log_stream, topic)).withWatermark("event_time", watermark)
     ticks = ticks.withColumn("hour", F.window("event_time", "1 hour"))
     ticks = ticks.dropDuplicates(["topic", "partition", "offset", "hour"])
     hourly = hourly_volatility(ticks, window_col="hour", keys=tuple(keys))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        apply_volatility_batch(spark, batch, table, batch_id, tuple(keys))
+        apply_volatility_batch(spark, batch, table, tuple(keys))
 
     with shuffle_width(spark, state_partitions):
         return (
