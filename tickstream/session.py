@@ -18,7 +18,7 @@ def shared_dir(spark: SparkSession) -> str:
 
     Read from `spark.checkpoint.dir`.  When it is unset, the session's warehouse folder
     (shared storage on a cluster) is used and registered as the checkpoint folder, so
-    `DataFrame.checkpoint()` works too.
+    `DataFrame.checkpoint()` works too.  On a cluster that folder must not be a local path.
     """
     sc = spark.sparkContext
     base = (
@@ -28,6 +28,9 @@ def shared_dir(spark: SparkSession) -> str:
     )
     if not base:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        local_path = warehouse.startswith(("file:", "/"))
+        if local_path and not sc.master.startswith("local"):
+            raise ValueError(f"executors may not share {warehouse}; set {CHECKPOINT_DIR_CONF} to a shared folder")
         base = warehouse.rstrip("/") + "/_tickstream"
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(base)
