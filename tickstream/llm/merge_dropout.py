@@ -35,9 +35,9 @@ from tickstream.llm.words import slices
 
 SPACE_MARK = "▁"
 #: Segmentations of a word that take turns.
-VARIANTS = 4
+VARIANTS = 8
 #: Words remembered per variant before the memory starts anew; bounds a worker's memory.
-REMEMBERED = 200_000
+REMEMBERED = 100_000
 #: Longer words are not remembered, and need a heap as their agenda.
 SHORT = 40
 #: Score of a pair that is no piece.
