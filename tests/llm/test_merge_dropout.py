@@ -3,7 +3,7 @@ import os
 import pytest
 import sentencepiece
 
-from tickstream.llm.merge_dropout import Encoder, Vocabulary, decode, encode
+from tickstream.llm.merge_dropout import Encoder, Variant, Vocabulary, decode, encode
 
 MODEL = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 # Made-up texts with odd characters.
@@ -42,10 +42,16 @@ def test_segmentations_vary_and_decode_alike(vocabulary, rate):
         assert len(encoder.encode("ab cd")) == 6
 
 
-def test_both_agendas_agree(vocabulary):
-    for key, word in enumerate([" unbelievable", " internationalisation", "aaaaaaaaaa", "  x", " Übergröße", "a"] * 50):
-        for below in (0, 2 ** 29, 2 ** 31):
-            assert vocabulary.merged(word, key, below) == vocabulary.merged_by_heap(word, key, below)
+def test_words_segmented_together_equal_single_ones(vocabulary):
+    words = {" unbelievable", " internationalisation", "aaaaaaaaaa", "  x", " Übergröße", "a", " \U0001f600b", " ▁", " " + "ab" * 40}
+    for seed in range(30):
+        for rate in (0, 0.1, 0.5, 1):
+            variant = Variant(vocabulary, seed, 0, rate)
+            variant.learn(words)
+            assert len(variant) == len(words) - 1
+            for word in words:
+                single = vocabulary.segment(word, variant.key(word), variant.below)
+                assert list(memoryview(variant[word]).cast("i")) == single
 
 
 def test_round_trip_in_tables(spark):

@@ -7,7 +7,8 @@ given rate.  So one text has several segmentations, each of which can be made ag
 decode to the same text.
 
 Words are segmented in a fixed number of variants, which take turns within a text.  Each
-worker remembers the variants of words it has seen, since most words come back.
+worker remembers the variants of words it has seen, since most words come back, and segments
+new words many at a time.
 
 Defined cases: a null or empty text has no pieces and decodes to the empty text; characters
 that the vocabulary lacks, and the mark that stands for a space, are written as bytes.
@@ -19,7 +20,7 @@ import os
 import re
 import zlib
 from array import array
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from heapq import heapify, heappop, heappush
 from itertools import cycle, islice
 from operator import getitem
@@ -38,10 +39,13 @@ SPACE_MARK = "▁"
 VARIANTS = 8
 #: Words remembered per variant before the memory starts anew; bounds a worker's memory.
 REMEMBERED = 100_000
+#: Words of a text that are looked up together, a multiple of VARIANTS; bounds what a long text
+#: adds to the memory at a time.
+TOGETHER = 1 << 17
 #: Longer words are not remembered, and need a heap as their agenda.
 SHORT = 40
-#: Score of a pair that is no piece.
-NEVER = float("inf")
+#: Bits of an agenda entry that hold the place, and the entry of a pair that is no piece.
+PLACE_BITS, LAST = 6, 2 ** 62
 #: Odd factors that make a merge's hash from its word's key, its place and its size.
 PLACE, SIZE, MIX = 0x9E3779B1, 0x85EBCA77, 0x9E3779B97F4A7C15
 
@@ -68,14 +72,18 @@ class Vocabulary:
                 self.ids[text] = piece_id
                 self.rank[text] = -model.get_score(piece_id)
 
+    @cached_property
+    def merges(self) -> Merges:
+        """Tables for many words at a time, which only encoding needs."""
+        return Merges(self.rank, self.ids, self.bytes)
+
     def segment(self, word: str, key: int, below: int) -> list[int]:
         """Piece ids of one unit.
 
         A merge is skipped when its hash by `key` is less than `below` (of 2**32).
         """
-        parts = self.merged(word, key, below) if len(word) <= SHORT else self.merged_by_heap(word, key, below)
         found = []
-        for part in parts:
+        for part in self.merged(word, key, below):
             piece = self.ids.get(part)
             if piece is None:
                 found += [self.bytes[x] for x in part.encode("utf-8", "replace")]
@@ -84,31 +92,7 @@ class Vocabulary:
         return found
 
     def merged(self, word: str, key: int, below: int) -> list[str]:
-        """Pieces of a short word; the agenda is a list with the score of each pair of neighbours."""
-        rank = self.rank.get
-        parts, starts = list(word), list(range(len(word)))
-        agenda = [rank(word[at:at + 2], NEVER) for at in starts[:-1]]
-        while agenda:
-            best = min(agenda)
-            if best == NEVER:
-                break
-            at = agenda.index(best)
-            pair = parts[at] + parts[at + 1]
-            if below:
-                x = (key ^ (starts[at] * PLACE + len(pair) * SIZE)) * MIX
-                if (x >> 32) & 0xFFFFFFFF < below:
-                    agenda[at] = NEVER
-                    continue
-            parts[at] = pair
-            del parts[at + 1], starts[at + 1], agenda[at]
-            if at < len(agenda):
-                agenda[at] = rank(pair + parts[at + 1], NEVER)
-            if at:
-                agenda[at - 1] = rank(parts[at - 1] + pair, NEVER)
-        return parts
-
-    def merged_by_heap(self, word: str, key: int, below: int) -> list[str]:
-        """The same for words of any length, with a heap as the agenda."""
+        """Pieces of a word of any length, with a heap as the agenda."""
         rank = self.rank.get
         parts: list[str | None] = list(word)
         size = len(parts)
@@ -138,22 +122,115 @@ class Vocabulary:
         return b"".join(map(self.content.__getitem__, ids))[1:].decode("utf-8", "replace")
 
 
+class Merges:
+    """Segments many short words side by side, each with its own agenda.
+
+    Pieces are numbered from the best score on, so an agenda entry is the number of the merged
+    piece and, in its last bits, the merge's place: the least entry is the next merge.
+    """
+
+    def __init__(self, rank: dict[str, float], ids: dict[str, int], byte_ids: list[int]):
+        # Characters of one byte that are no pieces take part as well, but never merge.
+        pieces = sorted(rank, key=rank.get) + [x for x in map(chr, range(128)) if x not in rank]
+        number = {piece: at for at, piece in enumerate(pieces)}
+        #: Stands for what lies beyond a word's ends, and for pieces merged into another.
+        self.none = len(pieces)
+        self.piece_ids = np.array([ids[x] if x in ids else byte_ids[ord(x)] for x in pieces], dtype=np.int32)
+        self.lengths = np.array([len(x) for x in pieces], dtype=np.uint64)
+        self.letters = np.full(0x110000, self.none, dtype=np.int32)
+        for piece, at in number.items():
+            if len(piece) == 1:
+                self.letters[ord(piece)] = at
+        pairs = sorted(
+            (number[x[:cut]] * (self.none + 1) + number[x[cut:]], at)
+            for x, at in number.items()
+            for cut in range(1, len(x))
+            if x[:cut] in number and x[cut:] in number
+        )
+        self.pairs, self.merged = np.array(pairs, dtype=np.int64).reshape(-1, 2).T.copy()
+
+    def entries(self, left: np.ndarray, right: np.ndarray, place: np.ndarray) -> np.ndarray:
+        """Agenda entries of neighbouring pieces; LAST for those that do not merge."""
+        pair = left * np.int64(self.none + 1) + right
+        at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
+        return np.where(self.pairs[at] == pair, (self.merged[at] << PLACE_BITS) + place, LAST)
+
+    def segment(self, letters: np.ndarray, keys: np.ndarray, below: int) -> tuple[np.ndarray, np.ndarray]:
+        """Piece ids of words of one length (a row of letter numbers each), and how many each has."""
+        count, size = letters.shape
+        lane = np.arange(count)
+        parts = np.full((size + 1, count), self.none, dtype=np.int64)
+        parts[:size] = letters.T
+        after = np.repeat(np.minimum(np.arange(1, size + 2), size), count)
+        before = np.repeat(np.arange(-1, size) % (size + 1), count)
+        agenda = np.full((size + 1, count), LAST)
+        agenda[:size] = self.entries(parts[:-1], parts[1:], np.arange(size)[:, None])
+        flat_parts, flat_agenda = parts.ravel(), agenda.ravel()
+        while True:
+            best = agenda.min(axis=0)
+            lane = np.flatnonzero(best != LAST)
+            if not len(lane):
+                break
+            best = best[lane]
+            merged, place = best >> PLACE_BITS, best & (1 << PLACE_BITS) - 1
+            here = place * count + lane
+            if below:
+                spot = place.astype(np.uint64) * np.uint64(PLACE) + self.lengths[merged] * np.uint64(SIZE)
+                kept = ((keys[lane] ^ spot) * np.uint64(MIX) >> np.uint64(32)) >= below
+                flat_agenda[here[~kept]] = LAST
+                lane, merged, place, here = lane[kept], merged[kept], place[kept], here[kept]
+            gone = after[here] * count + lane
+            following = after[gone]
+            flat_parts[here], flat_parts[gone], flat_agenda[gone] = merged, self.none, LAST
+            after[here] = following
+            following = following * count + lane
+            before[following] = place
+            flat_agenda[here] = self.entries(merged, flat_parts[following], place)
+            place = before[here]
+            preceding = place * count + lane
+            flat_agenda[preceding] = self.entries(flat_parts[preceding], merged, place)
+        pieces = parts[:size].T
+        there = pieces != self.none
+        return self.piece_ids[pieces[there]], there.sum(axis=1)
+
+
 class Variant(dict):
-    """Segmentations of one variant by word, made when first asked for: ids of four bytes each."""
+    """Segmentations of one variant by word: ids of four bytes each."""
 
     def __init__(self, vocabulary: Vocabulary, seed: int, variant: int, rate: float):
         super().__init__()
         self.vocabulary, self.below = vocabulary, int(rate * 2 ** 32)
-        self.key = zlib.crc32(f"{seed} {variant}".encode())
+        self.seed = zlib.crc32(f"{seed} {variant}".encode())
+
+    def key(self, word: str) -> int:
+        return zlib.crc32(word.encode("utf-8", "replace"), self.seed)
 
     def __missing__(self, word: str) -> bytes:
-        key = zlib.crc32(word.encode("utf-8", "replace"), self.key)
-        ids = array("i", self.vocabulary.segment(word, key, self.below)).tobytes()
-        if len(word) <= SHORT:
-            if len(self) >= REMEMBERED:
-                self.clear()
-            self[word] = ids
-        return ids
+        return array("i", self.vocabulary.segment(word, self.key(word), self.below)).tobytes()
+
+    def learn(self, words: set[str]) -> None:
+        """Remembers the segmentations of short words; makes those that are new together."""
+        new = words - self.keys()
+        if len(self) + len(new) > REMEMBERED:
+            self.clear()
+            new = words
+        by_size: dict[int, list[str]] = {}
+        for word in new:
+            by_size.setdefault(len(word), []).append(word)
+        merges = self.vocabulary.merges
+        for size, some in by_size.items():
+            if size > SHORT:
+                continue
+            codes = np.frombuffer("".join(some).encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
+            letters = merges.letters[codes].reshape(-1, size)
+            known = (letters != merges.none).all(axis=1)
+            for at in np.flatnonzero(~known).tolist():
+                self[some[at]] = self[some[at]]
+            some = [some[at] for at in np.flatnonzero(known).tolist()]
+            keys = np.fromiter(map(self.key, some), np.uint64, len(some))
+            ids, counts = merges.segment(letters[known], keys, self.below)
+            content, ends = ids.tobytes(), (4 * np.cumsum(counts)).tolist()
+            self.update(zip(some, map(content.__getitem__, map(slice, [0, *ends], ends))))
 
 
 class Encoder:
@@ -165,12 +242,20 @@ class Encoder:
 
     def encode(self, text: str, key: int = 0) -> np.ndarray:
         """Piece ids of a text; the key decides which variant begins."""
-        if not text:
-            return np.zeros(0, dtype=np.int32)
-        turn = key % len(self.variants)
-        units = UNIT.findall(" " + text)
-        turns = islice(cycle(self.variants), turn, turn + len(units))
-        return np.frombuffer(b"".join(map(getitem, turns, units)), dtype=np.int32)
+        return self.encode_all([text], [key])[0]
+
+    def encode_all(self, texts: list[str], keys: list[int]) -> list[np.ndarray]:
+        """Piece ids of several texts."""
+        count = len(self.variants)
+        units = [UNIT.findall(" " + text) if text else [] for text in texts]
+        found = [[] for _ in texts]
+        for start in range(0, max(map(len, units), default=0), TOGETHER):
+            block = [some[start:start + TOGETHER] for some in units]
+            for at, variant in enumerate(self.variants):
+                variant.learn(set().union(*(some[(at - key) % count::count] for some, key in zip(block, keys))))
+            for some, key, parts in zip(block, keys, found):
+                parts.append(b"".join(map(getitem, islice(cycle(self.variants), key % count, None), some)))
+        return [np.frombuffer(b"".join(parts), dtype=np.int32) for parts in found]
 
 
 @lru_cache
@@ -192,16 +277,13 @@ def encode(docs: DataFrame, model_file: str, rate: float = 0.1, seed: int = 0) -
     """
 
     def encoded(batches):
-        encode_text = encoder(model_file, rate, seed).encode
+        encode_all = encoder(model_file, rate, seed).encode_all
         for batch in batches:
             for low, high in slices(batch.column(1), 2_000_000):
                 ids = batch.column(0).slice(low, high - low)
                 texts = batch.column(1).slice(low, high - low)
-                flat, ends = [], [0]
-                for doc_id, text in zip(ids.to_pylist(), texts.to_pylist()):
-                    part = encode_text(text or "", zlib.crc32(str(doc_id).encode()))
-                    flat.append(part)
-                    ends.append(ends[-1] + len(part))
+                flat = encode_all(texts.to_pylist(), [zlib.crc32(str(x).encode()) for x in ids.to_pylist()])
+                ends = np.cumsum([0, *map(len, flat)])
                 pieces = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(flat), pa.int32()))
                 yield pa.RecordBatch.from_arrays([ids, pieces], names=["doc_id", "pieces"])
 
@@ -217,9 +299,9 @@ def decode(encoded: DataFrame, model_file: str) -> DataFrame:
         text_of = vocabulary(model_file).decode
         for batch in batches:
             lists = batch.column(1)
-            sizes = lists.value_lengths().fill_null(0).to_pylist()
-            pieces = iter(lists.flatten().to_numpy(zero_copy_only=False).tolist())
-            texts = [text_of(islice(pieces, size)) for size in sizes]
+            ends = np.cumsum([0, *lists.value_lengths().fill_null(0).to_pylist()]).tolist()
+            pieces = lists.flatten().to_numpy(zero_copy_only=False)
+            texts = [text_of(pieces[a:b].tolist()) for a, b in zip(ends, ends[1:])]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=["doc_id", "pieces", "text"])
 
     return encoded.select("doc_id", "pieces").mapInArrow(decoded, "doc_id long, pieces array<int>, text string")
