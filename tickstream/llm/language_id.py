@@ -185,7 +185,7 @@ def identify(docs: DataFrame, samples: dict[str, str], carried: list[str] = [])
     def judge(batches):
         for batch in batches:
             texts = batch.column(1)
-            for low, high in slices(texts, 4_000_000):
+            for low, high in slices(texts, 1_000_000):
                 part = [x or "" for x in texts.slice(low, high - low).to_pylist()]
                 names, score = parser.value.judge(part)
                 rest = [column.slice(low, high - low) for column in batch.columns[2:]]

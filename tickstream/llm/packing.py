@@ -74,7 +74,7 @@ def token_pieces(
         end = array("I", [END_ID]).tobytes()
         for batch in batches:
             texts = batch.column(1)
-            for low, high in slices(texts, 4_000_000):
+            for low, high in slices(texts, 1_000_000):
                 ids = batch.column(0).slice(low, high - low).to_pylist()
                 rows = []
                 for doc_id, text in zip(ids, texts.slice(low, high - low).to_pylist()):

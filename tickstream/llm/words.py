@@ -116,7 +116,7 @@ def shingle_hashes(
     return mix(total), text_runs
 
 
-def slices(texts: pa.Array, most_bytes: int = 8_000_000):
+def slices(texts: pa.Array, most_bytes: int = 2_000_000):
     """(start, stop) of consecutive texts that hold about `most_bytes` together."""
     _, starts = text_bytes(texts)
     at = 0
