@@ -3,6 +3,7 @@ import hashlib
 import pytest
 from pyspark.sql import functions as F
 
+from tickstream.llm import secret_scan
 from tickstream.llm.secret_scan import dictionary_file, redacted, secrets
 
 
@@ -49,3 +50,12 @@ def test_given_labels_decide(docs):
     labelled = found.withColumn("is_secret", F.when(F.col("digits") == 1, 1.0).otherwise(0.0))
     kept = {r.doc_id for r in secrets(docs, dictionary_file(), labelled).collect()}
     assert kept >= set(range(100, 140)) and not kept & set(range(40))
+
+
+def test_rare_secrets_among_many_harmless_findings(spark, monkeypatch):
+    monkeypatch.setattr(secret_scan, "TRAINING_FINDINGS", 50)
+    rows = [(i, " ".join(f"commit {made_up(f'{i} {j}')} was merged today" for j in range(100))) for i in range(50)]
+    rows += [(100, f'words here token = "{made_up(1)}" and more words')]
+    rows += [(101, f"-----BEGIN RSA PRIVATE KEY-----\n{made_up(3) * 9}\n-----END RSA PRIVATE KEY-----")]
+    docs = spark.createDataFrame([(*r, "a/b") for r in rows], "doc_id long, text string, path string")
+    assert {r.doc_id for r in secrets(docs, dictionary_file()).collect()} == {100, 101}

@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 
 from tickstream.llm.tables import read_table, written
 
-#: Labelled findings that a forest is trained on at most, drawn by hash.
-TRAINING_FINDINGS = 20_000
+#: Labelled findings of each kind that a forest is trained on, drawn by hash where there are more.
+TRAINING_FINDINGS = 10_000
 #: Characters before and after a finding whose words are looked at.
 NEIGHBOURHOOD = 60
 
@@ -153,19 +153,38 @@ def clear_cases(found: DataFrame) -> DataFrame:
     return found.withColumn("is_secret", label).where(F.col("is_secret").isNotNull())
 
 
+def training_rows(labelled: DataFrame) -> DataFrame:
+    """Distinct features with the label that most of their findings have, and a weight.
+
+    Private keys, other secrets and harmless findings are drawn apart, and both labels weigh
+    the same in total.  So rare secrets count, however many harmless findings there are.
+    """
+    label = (F.avg(F.col("is_secret").cast("double")) >= 0.5).cast("double")
+    rows = written(labelled.groupBy(*FEATURES).agg(label.alias("is_secret")), "labelled-findings")
+    kinds = rows.groupBy("is_secret", "private_key").count().collect()
+    share, weight = F.lit(None).cast("double"), F.lit(None).cast("double")
+    for secret, private_key, n in kinds:
+        this = (F.col("is_secret") == secret) & (F.col("private_key") == private_key)
+        alike = sum(kind.is_secret == secret for kind in kinds)
+        share = F.when(this, TRAINING_FINDINGS / n).otherwise(share)
+        weight = F.when(this, TRAINING_FINDINGS / min(n, TRAINING_FINDINGS) / alike).otherwise(weight)
+    drawn = F.pmod(F.xxhash64(*FEATURES), F.lit(2**40)) < share * 2**40
+    return written(rows.where(drawn).withColumn("weight", weight), "training-findings")
+
+
 def judged(found: DataFrame, labelled: DataFrame) -> DataFrame:
     """Adds to findings the forest's probability that each is a secret.
 
-    `labelled` has the features and is_secret (1 or 0).
+    `labelled` has the features and is_secret (1 or 0).  Every tree sees all training rows, as a
+    draw for each tree could miss the only secret of its kind.
     """
-    draw = labelled.orderBy(F.xxhash64(*FEATURES), *FEATURES).limit(TRAINING_FINDINGS)
-    sample = written(draw.select(*FEATURES, F.col("is_secret").cast("double")), "labelled-findings")
+    sample = training_rows(labelled)
     kinds = [row.is_secret for row in sample.select("is_secret").distinct().collect()]
     if len(kinds) < 2:
         return found.withColumn("probability", F.lit(kinds[0] if kinds else 1.0))
     vector = array_to_vector(F.array(*FEATURES))
     forest = RandomForestClassifier(
-        featuresCol="features", labelCol="is_secret", numTrees=20, maxDepth=6, seed=7
+        featuresCol="features", labelCol="is_secret", weightCol="weight", bootstrap=False, numTrees=20, maxDepth=6, seed=7
     ).fit(sample.withColumn("features", vector))
     scored = forest.transform(found.withColumn("features", vector))
     return scored.withColumn("probability", vector_to_array("probability")[1]).select(*found.columns, "probability")
