@@ -47,3 +47,16 @@ def test_most_probable_words():
     segmenter = Segmenter({"cheap": 5, "pills": 3, "pill": 4, "s": 1}, 100)
     assert segmenter.words("cheappills-24") == ("cheap", "pills", "0")
     assert segmenter.words("qqqq") == ("qqqq",)
+
+
+def test_rare_words_count_in_a_large_table(spark):
+    """Made-up addresses with over 100,000 words each in texts and addresses; few name casinos."""
+    long_path = "/garden" * 400
+    urls = [f"http://dailyflowers.example.com{long_path}" for _ in range(600)]
+    urls += ["http://casino.example.com/zebra", "http://quietzebra.example.com/zebra"]
+    rows = [(i, url, "<p>" + "daily flowers example " * 200) for i, url in enumerate(urls)]
+    rows.append((len(rows), None, "<p>quiet zebra"))
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = {r.page_id: r for r in judge(pages).collect()}
+    assert found[600].verdict == "block" and found[0].verdict == "allow"
+    assert found[601].host_words == ["quiet", "zebra", "example"]

@@ -13,11 +13,9 @@ a host of unknown letters is one word.
 from __future__ import annotations
 
 import re
-from functools import lru_cache
 from math import log
 
-import numpy as np
-import pyarrow as pa
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,9 +33,8 @@ UNWANTED = (
     "ads", "bet", "bets", "betting", "casino", "escort", "gambling", "jackpot", "lottery", "malware", "phishing",
     "pills", "poker", "porn", "sex", "slots", "spam", "torrent", "viagra", "warez", "xxx",
 )
-#: A word counts as known if it makes up at least this share of all words.  So there can be no
-#: more known words than the inverse, which bounds what is sent to the workers.
-KNOWN_SHARE = 1e-5
+#: Share of all words that a listed word has at least when names are split.
+LISTED_SHARE = 1e-5
 LONGEST_WORD = 20
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -60,16 +57,14 @@ def fitting_rule(host, path, rules: dict[str, str]) -> F.Column:
     return F.coalesce(*fits, F.lit(None).cast("string"))
 
 
-def frequent(words: DataFrame, share: float = KNOWN_SHARE) -> tuple[dict[str, list[int]], list[int]]:
-    """Words with at least a share of all occurrences, and the totals.
+def counted(words: DataFrame, name: str) -> tuple[DataFrame, list[int]]:
+    """Sums of the counts of each word, as a written table, and the totals.
 
-    `words` has a column word and columns of counts, of which the first is their sum.
+    `words` has a column word and columns of counts.
     """
     columns = [c for c in words.columns if c != "word"]
-    counts = written(words.groupBy("word").agg(*(F.sum(c).alias(c) for c in columns)), "word-counts")
-    totals = [x or 0 for x in counts.agg(*(F.sum(c) for c in columns)).first()]
-    known = counts.where(F.col(columns[0]) >= max(1.0, totals[0] * share)).collect()
-    return {row["word"]: [row[c] for c in columns] for row in known}, totals
+    counts = written(words.groupBy("word").agg(*(F.sum(c).alias(c) for c in columns)), name)
+    return counts, [x or 0 for x in counts.agg(*(F.sum(c) for c in columns)).first()]
 
 
 def text_words(pages: DataFrame) -> DataFrame:
@@ -85,13 +80,12 @@ class Segmenter:
     def __init__(self, counts: dict[str, int], total: int):
         self.total = max(total, 1)
         self.score = {word: log(n / self.total) for word, n in counts.items() if n}
-        self.words = lru_cache(100_000)(self._words)
 
     def unknown(self, length: int) -> float:
         """Score of an unknown word; each letter makes it ten times less likely."""
         return -log(self.total) - length * log(10)
 
-    def _words(self, name: str) -> tuple[str, ...]:
+    def words(self, name: str) -> tuple[str, ...]:
         found = []
         for run in re.findall(r"[^\W\d_]+|\d+", name.lower()):
             found += ["0"] if run[0].isdigit() else self.split(run)
@@ -114,29 +108,51 @@ class Segmenter:
         return words[::-1]
 
 
-def segmented(urls: DataFrame, segmenter: Segmenter) -> DataFrame:
-    """Adds to addresses (host, path and others) the words of host and path: host_words, path_words.
+def split_names(names: DataFrame, counts: DataFrame, total: int, listed: tuple[str, ...]) -> DataFrame:
+    """Splits distinct names (name) into words under the counts of all words (word, n): name, words.
 
-    The last part of a host name, which many sites share, is left out.
+    Every part of a name is looked up in the table of counts, so a worker only holds the counts
+    that the name at hand needs.
     """
-    shared = urls.sparkSession.sparkContext.broadcast((segmenter.score, segmenter.total))
-    fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in urls.schema)
-
-    def split(batches):
-        score, total = shared.value
-        worker = Segmenter({}, total)
-        worker.score = score
-        for batch in batches:
-            hosts, paths = (batch.column(batch.schema.get_field_index(x)).to_pylist() for x in ("host", "path"))
-            host_words = [list(worker.words(x.rpartition(".")[0] or x)) for x in hosts]
-            path_words = [[w for part in x.split("/") for w in worker.words(part)] for x in paths]
-            kind = pa.list_(pa.string())
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(host_words, kind), pa.array(path_words, kind)],
-                names=[*batch.schema.names, "host_words", "path_words"],
-            )
+    names = written(names.withColumn("name_id", F.monotonically_increasing_id()), "names")
+    least = int(total * LISTED_SHARE) + 1
+    places = F.transform(F.sequence(F.lit(1), F.length("name")), lambda i: F.substring("name", i, F.lit(LONGEST_WORD)))
+    parts = names.select("name_id", F.explode(places).alias("rest"))
+    sizes = F.sequence(F.lit(1), F.length("rest"))
+    parts = parts.select("name_id", F.explode(F.transform(sizes, lambda n: F.left("rest", n))).alias("word"))
+    known = parts.join(counts, "word").groupBy("name_id").agg(F.collect_list(F.struct("word", "n")).alias("known"))
+
+    @F.pandas_udf("array<string>")
+    def split(names: pd.Series, words: pd.Series, numbers: pd.Series) -> pd.Series:
+        def one(name, words, numbers):
+            found = {} if words is None else dict(zip(words, map(int, numbers)))
+            found |= {word: max(found.get(word, 0), least) for word in listed if word in name}
+            return list(Segmenter(found, total).words(name))
+
+        return pd.Series([one(*x) for x in zip(names, words, numbers)], dtype=object)
+
+    joined = names.join(known, "name_id", "left")
+    return written(joined.select("name", split("name", "known.word", "known.n").alias("words")), "split-names")
 
-    return urls.mapInArrow(split, f"{fields}, host_words array<string>, path_words array<string>")
+
+def segmented(urls: DataFrame, counts: DataFrame, total: int, listed: tuple[str, ...]) -> DataFrame:
+    """Adds to addresses (row_id, host, path and others) the words of host and path: host_words, path_words.
+
+    The last part of a host name, which many sites share, is left out.
+    """
+    runs = lambda text: F.regexp_extract_all(F.lower(text), F.lit(r"(\p{L}+|\p{Nd}+)"), F.lit(1))
+    own = F.regexp_replace("host", r"(?s)\A(.+)\.[^.]*\z", "$1")
+    in_host = lambda value, names: F.transform(names, lambda x: F.struct(F.lit(value).alias("in_host"), x.alias("name")))
+    parts = F.posexplode(F.concat(in_host(True, runs(own)), in_host(False, runs(F.col("path"))))).alias("place", "part")
+    parts = urls.select("row_id", parts).select("row_id", "place", "part.*")
+    words = split_names(parts.select("name").distinct(), counts, total, listed)
+    found = parts.join(words, "name").groupBy("row_id").agg(
+        F.array_sort(F.collect_list(F.struct("place", "in_host", "words"))).alias("parts")
+    )
+    chosen = lambda keep: F.coalesce(F.flatten(F.filter("parts", keep)["words"]), F.array().cast("array<string>"))
+    return urls.join(found, "row_id", "left").select(
+        *urls.columns, chosen(lambda x: x["in_host"]).alias("host_words"), chosen(lambda x: ~x["in_host"]).alias("path_words")
+    )
 
 
 def tokens(host_words, path_words) -> F.Column:
@@ -148,38 +164,36 @@ def tokens(host_words, path_words) -> F.Column:
 
 
 def unwanted_odds(urls: DataFrame, listed: tuple[str, ...]) -> DataFrame:
-    """Adds the log odds that an address (tokens, host_words) is unwanted: odds."""
+    """Adds the log odds that an address (row_id, tokens, host_words) is unwanted: odds.
+
+    All words count, however rare.  Each gets one occurrence more, divided between unwanted and
+    wanted addresses as all words are; so the odds do not shift with the size of the table.
+    """
     marked = F.arrays_overlap("host_words", F.array(*map(F.lit, listed))).cast("long")
     labelled = urls.select("tokens", marked.alias("unwanted"))
     sites = labelled.agg(F.count(F.lit(1)), F.sum("unwanted")).first()
     all_sites, unwanted_sites = sites[0], sites[1] or 0
     words = labelled.select(F.explode("tokens").alias("word"), F.lit(1).alias("n"), "unwanted")
-    known, totals = frequent(words)
-    size = len(known) + 1
-    bad_total, good_total = totals[1] + size, totals[0] - totals[1] + size
-    weight = {w: log((bad + 1) / bad_total) - log((n - bad + 1) / good_total) for w, (n, bad) in known.items()}
+    counts, totals = counted(words, "address-words")
+    share = (totals[1] + 1) / (totals[0] + 2)
+    bad, good = F.col("unwanted") / share + 1, (F.col("n") - F.col("unwanted")) / (1 - share) + 1
+    weights = counts.select("word", (F.log(bad) - F.log(good)).alias("weight"))
     prior = log((unwanted_sites + 1) / (all_sites - unwanted_sites + 1))
-    weights = urls.sparkSession.sparkContext.broadcast(weight)
-
-    @F.pandas_udf("double")
-    def odds(found):
-        weight = weights.value
-        return found.map(lambda words: prior + float(np.sum([weight.get(w, 0.0) for w in words])))
-
-    return urls.withColumn("odds", odds("tokens"))
+    sums = urls.select("row_id", F.explode("tokens").alias("word")).join(weights, "word").groupBy("row_id").agg(
+        F.sum("weight").alias("weight")
+    )
+    # Rounded, as the order of a sum's terms varies between runs.
+    odds = F.round(F.coalesce("weight", F.lit(0.0)) + prior, 9)
+    return urls.join(sums, "row_id", "left").select(*urls.columns, odds.alias("odds"))
 
 
 def judge(pages: DataFrame, rules: dict[str, str] = RULES, unwanted: tuple[str, ...] = UNWANTED) -> DataFrame:
     """Verdicts on pages (page_id, url, html): page_id, host, path, rule, verdict, odds and host_words."""
-    counts, totals = frequent(text_words(pages))
-    counts = {word: n for word, (n,) in counts.items()}
-    for word in unwanted:
-        counts[word] = max(counts.get(word, 0), int(totals[0] * KNOWN_SHARE) + 1)
-    segmenter = Segmenter(counts, totals[0])
-
+    counts, totals = counted(text_words(pages), "text-words")
     host, path = host_and_path(F.col("url").cast("string"))
-    urls = pages.select("page_id", host.alias("host"), path.alias("path"))
-    urls = written(segmented(urls, segmenter), "segmented-addresses").withColumn("tokens", tokens("host_words", "path_words"))
+    urls = pages.select(F.monotonically_increasing_id().alias("row_id"), "page_id", host.alias("host"), path.alias("path"))
+    urls = segmented(written(urls, "addresses"), counts, totals[0], unwanted)
+    urls = written(urls, "segmented-addresses").withColumn("tokens", tokens("host_words", "path_words"))
     rule = fitting_rule(F.col("host"), F.col("path"), rules)
     verdicts = F.create_map(*(F.lit(x) for item in rules.items() for x in item)) if rules else F.lit(None)
     by_words = F.when((F.col("odds") > 0) & (F.col("host") != ""), "block").otherwise("allow")
