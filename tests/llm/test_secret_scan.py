@@ -59,3 +59,21 @@ def test_rare_secrets_among_many_harmless_findings(spark, monkeypatch):
     rows += [(101, f"-----BEGIN RSA PRIVATE KEY-----\n{made_up(3) * 9}\n-----END RSA PRIVATE KEY-----")]
     docs = spark.createDataFrame([(*r, "a/b") for r in rows], "doc_id long, text string, path string")
     assert {r.doc_id for r in secrets(docs, dictionary_file()).collect()} == {100, 101}
+
+
+def test_unquoted_values_and_passwords_in_addresses(spark, docs):
+    """The credentials are made up and open nothing."""
+    texts = {
+        "DB_PASSWORD={}": "Tr0ub4dor&3xyz",
+        "the password: {} and more": "hunter2hunter2",
+        "at postgres://admin:{}@db.host/x": "S3cr3t!pw",
+        "secret_key={}": "qWzXkvJpLtRbnGhYcMdFsQxZvKjPwT",
+        "token: {}, then": "abcdefgh12345678&xyz9",
+    }
+    rows = [(i, text.format(value), "a/b") for i, (text, value) in enumerate(texts.items(), 300)]
+    rows += [(400 + i, text, "a/b") for i, text in enumerate(("password: required", "token = request.get(name)", "-" * 80))]
+    mine = spark.createDataFrame(rows, "doc_id long, text string, path string")
+    both = docs.select("doc_id", "text", "path").union(mine)
+    clean = {r.doc_id: r.text for r in redacted(both, secrets(both, dictionary_file())).collect()}
+    assert [clean[i] for i in range(300, 305)] == [text.format("[secret]") for text in texts]
+    assert [clean[i] for i, _, _ in rows[5:]] == [text for _, text, _ in rows[5:]]

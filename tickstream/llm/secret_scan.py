@@ -1,7 +1,7 @@
 """Secrets in text: patterns find candidates, and a random forest removes false positives.
 
-Candidates are private keys, long runs of letters and digits, and values assigned to names like
-`password`.  The forest judges each by its length, the transitions between its characters, how
+Candidates are private keys, long runs of letters and digits, quoted values, values assigned to
+names like `password`, quoted or not, and passwords within addresses.  The forest judges each by its length, the transitions between its characters, how
 much of it is made of dictionary words, the path of its document, and the words around it.  It
 is trained on labelled findings: given ones, or those of the texts themselves whose case is
 clear (see `clear_cases`).
@@ -34,8 +34,18 @@ NEIGHBOURHOOD = 60
 CANDIDATE = re.compile(
     r"-----BEGIN (?:[A-Z]+ )*PRIVATE KEY-----[A-Za-z0-9+/=\s]*(?:-----END (?:[A-Z]+ )*PRIVATE KEY-----)?"
     r"|(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{16,}={0,2}"
+    r"|(?<![A-Za-z0-9+/_-])(?=[+/_-]*[A-Za-z])[A-Za-z+/_-]{24,}={0,2}"
     r"|(?<=[:=])[ \t]*[\"'][^\s\"']{8,}[\"']"
 )
+#: Values that their place names as credentials: after a credential's name, or `://user:here@host`.
+NAMED = (
+    re.compile(
+        r"(?i:passw(?:or)?d|pwd|passphrase|secret|token|credential|(?:api|access|private|auth)[_-]?key)"
+        r"[A-Za-z0-9_-]{0,40}[\"']?[ \t]*[:=][ \t]*"
+        r"(?:\"([^\"\n]{6,})\"|'([^'\n]{6,})'|(?!-----)([^\s\"']{5,}[^\s\"',;.)}\]]))"
+    ),
+    re.compile(r"://[^\s/:@\"']*:([^\s/\"']+)@"),
+)
 #: Words that name a credential, and words that name harmless values.
 CREDENTIAL_WORDS = (
     "accesskey", "apikey", "auth", "authorization", "bearer", "credential", "credentials", "key", "passphrase",
@@ -49,7 +59,7 @@ TRIAL_PATH = re.compile(r"(?:^|[/_.-])(?:tests?|examples?|samples?|docs?|mocks?|
 
 FEATURES = (
     "length", "digits", "class_changes", "letter_pairs", "dictionary", "entropy", "assigned", "credential_word",
-    "harmless_word", "trial_path", "private_key",
+    "harmless_word", "trial_path", "private_key", "named",
 )
 FINDINGS = f"doc_id long, start int, size int, value string, {', '.join(f'`{x}` double' for x in FEATURES)}"
 
@@ -99,7 +109,23 @@ def character_class(x: str) -> int:
     return 0 if x.isdigit() else 1 if x.islower() else 2 if x.isupper() else 3
 
 
-def features(value: str, before: str, after: str, path: str | None, known: Dictionary) -> list[float]:
+def candidates(text: str) -> list[tuple[int, int, bool]]:
+    """Start and end of each candidate, and whether its place names it a credential.
+
+    Candidates can overlap, as when a long run is part of a password.
+    """
+    places = {}
+    for match in CANDIDATE.finditer(text):
+        value = match[0].strip().strip("\"'")
+        start = match.start() + match[0].index(value)
+        places[start, start + len(value)] = False
+    for pattern in NAMED:
+        for match in pattern.finditer(text):
+            places[match.span(match.lastindex)] = True
+    return sorted((*place, named) for place, named in places.items())
+
+
+def features(value: str, before: str, after: str, path: str | None, named: bool, known: Dictionary) -> list[float]:
     """What the forest sees of a finding, in the order of FEATURES."""
     size = len(value)
     classes = [character_class(x) for x in value]
@@ -116,6 +142,7 @@ def features(value: str, before: str, after: str, path: str | None, known: Dicti
         float(any(x in HARMLESS_WORDS for x in around)),
         float(bool(path and TRIAL_PATH.search(path.lower()))),
         float(value.startswith("-----BEGIN")),
+        float(named),
     ]
 
 
@@ -127,12 +154,11 @@ def findings(docs: DataFrame, vocabulary_file: str) -> DataFrame:
         for frame in frames:
             rows = []
             for doc_id, text, path in zip(frame["doc_id"], frame["text"], frame["path"]):
-                for match in CANDIDATE.finditer(text or ""):
-                    value = match[0].strip().strip("\"'")
-                    start = match.start() + match[0].index(value)
-                    before = text[max(0, start - NEIGHBOURHOOD):start]
-                    after = text[start + len(value):][:NEIGHBOURHOOD] if start + len(value) < len(text) else ""
-                    rows.append([doc_id, start, len(value), value, *features(value, before, after, path, known)])
+                for start, end, named in candidates(text or ""):
+                    value = text[start:end]
+                    before, after = text[max(0, start - NEIGHBOURHOOD):start], text[end:end + NEIGHBOURHOOD]
+                    seen = features(value, before, after, path, named, known)
+                    rows.append([doc_id, start, len(value), value, *seen])
             yield pd.DataFrame(rows, columns=["doc_id", "start", "size", "value", *FEATURES])
 
     columns = [F.col("doc_id").cast("long"), F.col("text").cast("string"), F.col("path").cast("string")]
@@ -141,13 +167,20 @@ def findings(docs: DataFrame, vocabulary_file: str) -> DataFrame:
 
 def clear_cases(found: DataFrame) -> DataFrame:
     """Findings whose kind is beyond doubt, with the label is_secret."""
+    named = F.col("named") == 1
     mixed = F.col("digits").between(0.05, 0.95) & (F.col("entropy") > 3)
+    random = (F.col("dictionary") < 0.3) & (F.col("size") >= 20)
+    # Calls and references such as ${NAME} stand for a credential but are none.
+    reference = F.col("value").rlike(r"^[$%<{]|^[\w.]+[(\[]")
     secret = (F.col("private_key") == 1) | (
-        mixed & (F.col("assigned") == 1) & (F.col("credential_word") == 1) & (F.col("harmless_word") == 0)
-        & (F.col("dictionary") < 0.3) & (F.col("size") >= 20)
+        mixed & (F.col("assigned") == 1) & (F.col("credential_word") == 1) & (F.col("harmless_word") == 0) & random
+    ) | (
+        named & ~reference & (F.col("harmless_word") == 0)
+        & (((F.col("digits") > 0) & (F.col("digits") < 1)) | (random & (F.col("entropy") > 3)))
     )
-    harmless = (F.col("digits") == 1) | (F.col("dictionary") > 0.6) | (
-        (F.col("harmless_word") == 1) & (F.col("credential_word") == 0)
+    harmless = F.when(named, reference | ((F.col("digits") == 0) & (F.col("dictionary") > 0.6))).otherwise(
+        (F.col("digits") == 1) | (F.col("dictionary") > 0.6)
+        | ((F.col("harmless_word") == 1) & (F.col("credential_word") == 0))
     )
     label = F.when(secret, 1.0).when(harmless, 0.0)
     return found.withColumn("is_secret", label).where(F.col("is_secret").isNotNull())
@@ -156,15 +189,15 @@ def clear_cases(found: DataFrame) -> DataFrame:
 def training_rows(labelled: DataFrame) -> DataFrame:
     """Distinct features with the label that most of their findings have, and a weight.
 
-    Private keys, other secrets and harmless findings are drawn apart, and both labels weigh
-    the same in total.  So rare secrets count, however many harmless findings there are.
+    Private keys, values named as credentials and others are drawn apart for each label, and both
+    labels weigh the same in total.  So rare secrets count, however many other findings there are.
     """
     label = (F.avg(F.col("is_secret").cast("double")) >= 0.5).cast("double")
     rows = written(labelled.groupBy(*FEATURES).agg(label.alias("is_secret")), "labelled-findings")
-    kinds = rows.groupBy("is_secret", "private_key").count().collect()
+    kinds = rows.groupBy("is_secret", "private_key", "named").count().collect()
     share, weight = F.lit(None).cast("double"), F.lit(None).cast("double")
-    for secret, private_key, n in kinds:
-        this = (F.col("is_secret") == secret) & (F.col("private_key") == private_key)
+    for secret, private_key, named, n in kinds:
+        this = (F.col("is_secret") == secret) & (F.col("private_key") == private_key) & (F.col("named") == named)
         alike = sum(kind.is_secret == secret for kind in kinds)
         share = F.when(this, TRAINING_FINDINGS / n).otherwise(share)
         weight = F.when(this, TRAINING_FINDINGS / min(n, TRAINING_FINDINGS) / alike).otherwise(weight)
@@ -215,7 +248,7 @@ def redacted(docs: DataFrame, found: DataFrame, mark: str = "[secret]") -> DataF
             for start, size in zip(starts, sizes):
                 if start >= at:
                     parts += [text[at:start], mark]
-                    at = start + size
+                at = max(at, start + size)
             return "".join([*parts, text[at:]])
 
         return pd.Series([mask(*x) for x in zip(text, starts, sizes)], dtype=object)
