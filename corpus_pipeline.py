@@ -57,7 +57,7 @@ def without_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def in_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Places of all documents' tokens in sequences of 1024 tokens."""
+    """All documents' token ids in sequences of 1024 tokens, with the place of each piece."""
     return packing.packed_documents(docs, packing.vocabulary())
 
 

@@ -4,7 +4,8 @@ Documents are tokenised once into pieces no longer than a sequence.  Pieces are
 random over tasks, and each task packs its share by bounded-space best fit: a fixed number
 of sequences is open, a bitset holds which amounts of free space occur among them, and a
 piece goes where it leaves the least space.  When nothing fits and all are open, the fullest
-one closes.  What is still open at a task's end is fitted together in the same way.
+one closes.  What is still open at a task's end is fitted together in the same way.  Only the
+lengths are needed for that; the token ids then follow their pieces into the sequences.
 
 Defined cases: a null text counts as empty and gives a piece with the end token alone; rows
 with equal ids are separate documents.
@@ -24,6 +25,7 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from tickstream.llm.tables import read_table, written
 from tickstream.llm.words import slices
@@ -59,15 +61,12 @@ def encoder(ranks_file: str):
     return _encoders[ranks_file]
 
 
-def token_pieces(
-    docs: DataFrame, ranks_file: str, length: int = SEQUENCE_LENGTH, with_ids: bool = False
-) -> DataFrame:
+def token_pieces(docs: DataFrame, ranks_file: str, length: int = SEQUENCE_LENGTH) -> DataFrame:
     """Tokenises documents (doc_id, text) and cuts those longer than `length`.
 
-    Returns doc_id, piece, start, length and ids_crc32, and with `with_ids` the ids.  All
-    pieces of a cut document are `length` long but the first, which takes the remainder.
+    Returns doc_id, piece, start, length and the ids.  All pieces of a cut document are `length`
+    long but the first, which takes the remainder.
     """
-    schema = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
     def tokenise(batches):
         encode = encoder(ranks_file)
@@ -83,15 +82,13 @@ def token_pieces(
                     cuts = [0, *range(total % length or length, total + 1, length)]
                     for piece, (a, b) in enumerate(zip(cuts, cuts[1:])):
                         part = content[4 * a:4 * b]
-                        row = (doc_id, piece, a, b - a, zlib.crc32(part))
-                        rows.append(row + (np.frombuffer(part, "<u4").astype(np.int32),) if with_ids else row)
+                        rows.append((doc_id, piece, a, b - a, np.frombuffer(part, "<i4")))
                 columns = [pa.array(c, t) for c, t in zip(zip(*rows), kinds)]
                 yield pa.RecordBatch.from_arrays(columns, names=names)
 
-    kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]
-    names = ["doc_id", "piece", "start", "length", "ids_crc32"]
-    if with_ids:
-        schema, kinds, names = schema + ", ids array<int>", [*kinds, pa.list_(pa.int32())], [*names, "ids"]
+    kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.list_(pa.int32())]
+    names = ["doc_id", "piece", "start", "length", "ids"]
+    schema = "doc_id long, piece int, start long, length long, ids array<int>"
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(tokenise, schema)
 
 
@@ -191,9 +188,24 @@ def pack(
     return dealt.mapInPandas(place, f"{columns}, sequence_id long, offset long")
 
 
+@F.pandas_udf(LongType())
+def checksum(ids: pd.Series) -> pd.Series:
+    """CRC-32 of token ids as little-endian numbers of four bytes."""
+    return ids.map(lambda x: zlib.crc32(np.asarray(x, dtype="<i4").tobytes())).astype("int64")
+
+
 def packed_documents(docs: DataFrame, ranks_file: str) -> DataFrame:
-    """Tokenises and packs documents; one row per piece with its place."""
-    return pack(written(token_pieces(docs, ranks_file), "token-pieces"))
+    """Tokenises and packs documents; one row per piece with its place, its ids and their checksum.
+
+    The pieces of a sequence lie together in the order of their offsets, so its ids are those of
+    its rows one after the other.
+    """
+    pieces = token_pieces(docs, ranks_file).withColumn("piece_id", F.monotonically_increasing_id())
+    pieces = written(pieces, "token-pieces")
+    places = written(pack(pieces.drop("ids")), "places")
+    placed = places.join(pieces.select("piece_id", "ids"), "piece_id").drop("piece_id")
+    together = placed.repartition("sequence_id").sortWithinPartitions("sequence_id", "offset")
+    return together.withColumn("ids_crc32", checksum("ids"))
 
 
 def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
