@@ -13,6 +13,9 @@ to a data folder, as a function `(spark, data_dir) -> DataFrame`:
     language_id      language of a text by cross-parsing against labelled text
     exact_dedup      exact duplicates against a persistent index of digests
     url_filter       URL rules, and a classifier over segmented host names for the rest
+    whitening        whitening of embeddings with distributed block matrices
+    warc_store       web captures in WARC archives, found through a two-level index
+    token_alignment  groups of two tokenizers' tokens that cover the same bytes
 
 Shared helpers: `words` (vectorised word hashing), `components` (connected components) and
 `tables` (intermediate tables in the cluster's shared folder).
