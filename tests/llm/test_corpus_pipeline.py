@@ -15,6 +15,8 @@ def test_stages_decide_and_keep_clean_documents(spark, scratch):
     rows += [(35, f"{sentence(35)} {secret} {sentence(36)}", "en", "a"), (35, f"{sentence(35)} {secret} {sentence(36)}", "en", "a")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
     docs = docs.withColumn("n_chars", F.length("text").cast("long"))
+    # Names that the stages use themselves.
+    docs = docs.withColumns({name: F.lit(1) for name in ("kept_id", "dropped_id", "found_in", "found_spans", "text_sha256")})
     path = os.path.join(scratch, "documents.parquet")
     docs.write.parquet(path)
 

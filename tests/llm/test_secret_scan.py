@@ -77,3 +77,17 @@ def test_unquoted_values_and_passwords_in_addresses(spark, docs):
     clean = {r.doc_id: r.text for r in redacted(both, secrets(both, dictionary_file())).collect()}
     assert [clean[i] for i in range(300, 305)] == [text.format("[secret]") for text in texts]
     assert [clean[i] for i, _, _ in rows[5:]] == [text for _, text, _ in rows[5:]]
+
+
+def test_prose_about_private_keys_stays():
+    header, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    key = lambda text: [text[a:b] for a, b, _ in secret_scan.candidates(text) if text[a:b].startswith("-----BEGIN")]
+    prose = f"Every PEM file opens with {header} and the lines that follow say who to ask for help. End."
+    assert key(prose) == [] and key(f"{header}\n{end}") == []
+    line = (made_up(3) * 2)[:64]
+    whole = f"{header}\n{line}\n{line}\nabc4Zz==\n{end}"
+    assert key(f"before {whole} after") == [whole]
+    assert key(f"{header}\n{line}\n{line}\nabc4Zz==\nand then prose") == [f"{header}\n{line}\n{line}\nabc4Zz=="]
+    assert key(f"{header}\n{line}\nand then prose") == [f"{header}\n{line}"]
+    escaped = f"{header}\\n{line}\\nabcd\\n{end}"
+    assert key(f'"{escaped}\\n"') == [escaped]

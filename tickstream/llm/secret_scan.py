@@ -31,8 +31,17 @@ TRAINING_FINDINGS = 10_000
 #: Characters before and after a finding whose words are looked at.
 NEIGHBOURHOOD = 60
 
+#: A private key: its header, lines of key length, perhaps a shorter last one, and the end line if
+#: there is one.  Line ends can be written as \\n.  A header that no such line follows is prose.
+PRIVATE_KEY = (
+    r"-----BEGIN (?:[A-Z]+ )*PRIVATE KEY-----(?:\s*(?:Proc-Type|DEK-Info):[^\n]*)*"
+    r"(?:(?:\s|\\[rn])*[A-Za-z0-9+/]{40,}={0,2}(?![A-Za-z0-9+/=]))+"
+    r"(?:(?:\s|\\[rn])*[A-Za-z0-9+/]{1,39}={0,2}(?=(?:\s|\\[rn])*-----END)"
+    r"|\s*\n(?=[A-Za-z+/]*[0-9=])[A-Za-z0-9+/]{1,39}={0,2}(?=\s*?(?:\n|\Z)))?"
+    r"(?:(?:\s|\\[rn])*-----END (?:[A-Z]+ )*PRIVATE KEY-----)?"
+)
 CANDIDATE = re.compile(
-    r"-----BEGIN (?:[A-Z]+ )*PRIVATE KEY-----[A-Za-z0-9+/=\s]*(?:-----END (?:[A-Z]+ )*PRIVATE KEY-----)?"
+    PRIVATE_KEY +
     r"|(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{16,}={0,2}"
     r"|(?<![A-Za-z0-9+/_-])(?=[+/_-]*[A-Za-z])[A-Za-z+/_-]{24,}={0,2}"
     r"|(?<=[:=])[ \t]*[\"'][^\s\"']{8,}[\"']"
@@ -253,8 +262,8 @@ def redacted(docs: DataFrame, found: DataFrame, mark: str = "[secret]") -> DataF
 
         return pd.Series([mask(*x) for x in zip(text, starts, sizes)], dtype=object)
 
-    joined = docs.join(spans, F.col("doc_id") == F.col("found_in"), "left")
-    text = masked(F.col("text"), F.col("found_spans.start"), F.col("found_spans.size"))
+    joined = docs.join(spans, docs["doc_id"] == spans["found_in"], "left")
+    text = masked(docs["text"], spans["found_spans"]["start"], spans["found_spans"]["size"])
     return joined.select(*(text.alias("text") if c == "text" else docs[c] for c in docs.columns))
 
 
