@@ -37,7 +37,7 @@ def without_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     """Keeps one document of each group of equal texts."""
     index = exact_dedup.open_index(spark, run_dir(spark, "digest-index"))
     kept = exact_dedup.deduplicate(docs, index).where("kept").select(F.col("doc_id").alias("kept_id"))
-    stays = docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
+    stays = docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi")
     return stays.dropDuplicates(["doc_id", "text"])
 
 
@@ -45,7 +45,8 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     """Keeps one document of each class of near-duplicates: five-word shingles, 80 per cent alike."""
     classes = jaccard_join.duplicate_classes(docs, words=5, percent=80)
     dropped = classes.where(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias("dropped_id"))
-    return docs.join(written(dropped, "near-copies"), F.col("doc_id") == F.col("dropped_id"), "left_anti")
+    dropped = written(dropped, "near-copies")
+    return docs.join(dropped, docs["doc_id"] == dropped["dropped_id"], "left_anti")
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
