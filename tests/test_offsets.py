@@ -74,3 +74,23 @@ def test_join_small_falls_back_to_a_shuffle_join(spark):
     shuffled = join_small(large, small, "k", "left", max_rows=0)
     assert sorted(tuple(r) for r in shuffled.collect()) == broadcast
     assert len(broadcast) == 30
+
+
+def test_offset_ranges_grow_with_gaps_only(spark):
+    from tickstream.operators.offsets import merged_ranges, offset_ranges, unseen
+
+    rng = random.Random(3)
+    log = lambda offsets: spark.createDataFrame([("t", p, o, "x") for p, o in offsets], "topic string, partition int, offset long, value string")
+    seen, ranges = set(), offset_ranges(log([]))
+    for _ in range(4):
+        batch = [(p, o) for p in (0, 1) for o in range(100) if rng.random() < 0.4] * 2
+        records = unseen(log(batch), ranges, block_bits=4)
+        got = [(r.partition, r.offset) for r in records.collect()]
+        assert sorted(got) == sorted(set(batch) - seen)
+        seen |= set(batch)
+        new = offset_ranges(records, block_bits=4)
+        ranges = spark.createDataFrame(merged_ranges(ranges.unionByName(new)).collect(), new.schema)
+        covered = [(r.partition, o) for r in ranges.collect() for o in range(r.first, r.last + 1)]
+        assert sorted(covered) == sorted(seen)
+    whole = offset_ranges(log([(0, o) for o in range(64)]), block_bits=4)
+    assert [(r.first, r.last) for r in whole.orderBy("first").collect()] == [(0, 15), (16, 31), (32, 47), (48, 63)]

@@ -19,8 +19,8 @@ from tickstream.schemas import ENVELOPE
 from tickstream.sources.log import landed_log_stream
 from tickstream.streaming.control import run_until_done
 from tickstream.streaming.daily_stats import start_daily_stats
-from tickstream.streaming.price_store import read_cursor, start_price_store, write_cursor
-from tickstream.streaming.tail import start_tail
+from tickstream.streaming.price_store import price_view, start_price_store
+from tickstream.streaming.tail import start_tail, tail_view
 
 
 def _land(spark, folder, ticks, age_days=0, topic="spot-quotes"):
@@ -40,7 +40,7 @@ def test_files_of_any_age_arrive_and_landed_again_count_once(spark, scratch):
 
     def tail():
         run_until_done(start_tail(spark, landed_log_stream(spark, log), nothing, out, checkpoint, available_now=True))
-        return sorted(r.offset for r in spark.read.parquet(out).collect())
+        return sorted(r.offset for r in tail_view(spark, out).collect())
 
     first = tail()
     assert len(first) == 2
@@ -53,27 +53,11 @@ def test_files_of_any_age_arrive_and_landed_again_count_once(spark, scratch):
 def test_other_topics_are_stored(spark, scratch):
     log = os.path.join(scratch, "log")
     _land(spark, log, CORE_TICKS[:4], topic="other")
-    prices, cursor, daily, snapshot = (os.path.join(scratch, x) for x in ("prices", "cursor", "daily", "snapshot"))
+    store, daily, snapshot = (os.path.join(scratch, x) for x in ("store", "daily", "snapshot"))
     stream = lambda: landed_log_stream(spark, log)
-    run_until_done(start_price_store(spark, stream(), prices, cursor, scratch + "/c1", topic="other"))
+    run_until_done(start_price_store(spark, stream(), store, scratch + "/c1", topic="other"))
     run_until_done(start_daily_stats(spark, stream(), daily, snapshot, scratch + "/c2", topic="other"))
-    assert spark.read.parquet(prices).count() and spark.read.parquet(daily).count()
-
-
-def test_cursor_survives_a_write_cut_short(spark, scratch):
-    cursor = os.path.join(scratch, "cursor")
-    at = lambda n: spark.createDataFrame(
-        [("spot-quotes", 0, n, dt.datetime(2024, 1, 1))], "topic string, partition int, offset long, timestamp timestamp"
-    )
-    position = lambda: read_cursor(spark, cursor).first()["offset"]
-    write_cursor(spark, cursor, at(10), at(5))
-    write_cursor(spark, cursor, at(50))
-    assert position() == 50
-    behind = os.path.join(cursor, "copy=0")
-    os.rename(os.path.join(behind, "_SUCCESS"), os.path.join(scratch, "moved"))  # the next write, cut short
-    assert position() == 50
-    write_cursor(spark, cursor, at(20))
-    assert position() == 50
+    assert price_view(spark, store).count() and spark.read.parquet(daily).count()
 
 
 def test_recomputed_days_replace_streamed_ones(spark, scratch):

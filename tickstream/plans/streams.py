@@ -10,11 +10,10 @@ from tickstream import sources
 from tickstream.plans.common import price_cursor, stored_prices, tick_log
 from tickstream.plans.daily_table import MERGED_COLUMNS
 from tickstream.plans.log_reports import land_log
-from tickstream.plans.prices import PRICE_COLUMNS, load_stored_prices
 from tickstream.session import run_dir, table_path
 from tickstream.streaming.control import run_until_done, stop_after_batches
 from tickstream.streaming.daily_stats import start_daily_stats
-from tickstream.streaming.price_store import start_price_store
+from tickstream.streaming.price_store import price_view, seed_prices, start_price_store
 from tickstream.streaming.scrape import pages_stream, start_scrape_to_log
 from tickstream.streaming.volatility import start_volatility, volatility_view
 
@@ -36,20 +35,20 @@ def _landed(spark: SparkSession, data_dir: str, base: str) -> str:
 def _price_store(spark: SparkSession, data_dir: str, stop_after: int = None) -> DataFrame:
     base = run_dir(spark, "price_store")
     log = _landed(spark, data_dir, base)
-    price_table, cursor_table, checkpoint = f"{base}/prices", f"{base}/cursor", f"{base}/checkpoint"
-    load_stored_prices(spark, stored_prices(spark, data_dir), price_table)
+    store, checkpoint = f"{base}/store", f"{base}/checkpoint"
+    seed_prices(spark, store, stored_prices(spark, data_dir))
     cursor = price_cursor(spark, data_dir)
 
     batches = {"max_files_per_trigger": RESTART_FILES_PER_BATCH} if stop_after else {"max_bytes_per_trigger": BYTES_PER_BATCH}
 
     def start(available_now: bool):
         stream = sources.landed_log_stream(spark, log, **batches)
-        return start_price_store(spark, stream, price_table, cursor_table, checkpoint, cursor, available_now)
+        return start_price_store(spark, stream, store, checkpoint, cursor, available_now)
 
     if stop_after:
         stop_after_batches(start(False), stop_after)
     run_until_done(start(True))
-    return spark.read.parquet(price_table).select(*PRICE_COLUMNS)
+    return price_view(spark, store)
 
 
 def stream_price_store(spark: SparkSession, data_dir: str) -> DataFrame:

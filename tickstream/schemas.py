@@ -68,3 +68,34 @@ VOLATILITY = T.StructType([
     T.StructField("price_volatility", T.DoubleType()),
 ])
 VOLATILITY_KEY = ["window_start", "window_end"]
+
+# The price series as the stores keep it: with its date, and what decides between equal seconds.
+STORED_PRICE_ROWS = T.StructType([
+    *PRICES.fields,
+    T.StructField("src", T.IntegerType()),
+    T.StructField("partition", T.IntegerType()),
+    T.StructField("offset", T.LongType()),
+    T.StructField("date", T.DateType()),
+])
+
+# Offsets handled so far, as ranges within blocks of a log partition.
+OFFSET_RANGES = T.StructType([
+    T.StructField("topic", T.StringType()),
+    T.StructField("partition", T.IntegerType()),
+    T.StructField("block", T.LongType()),
+    T.StructField("first", T.LongType()),
+    T.StructField("last", T.LongType()),
+])
+
+# Typed ticks, with the date they are stored by.
+TICKS = T.StructType([
+    T.StructField("topic", T.StringType()),
+    T.StructField("partition", T.IntegerType()),
+    T.StructField("offset", T.LongType()),
+    T.StructField("key", T.StringType()),
+    T.StructField("event_time", T.TimestampType()),
+    T.StructField("timestamp", T.TimestampType()),
+    T.StructField("raw_price", T.DoubleType()),
+    T.StructField("price", T.DoubleType()),
+    T.StructField("date", T.DateType()),
+])

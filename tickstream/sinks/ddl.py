@@ -1,18 +1,18 @@
 """Declarations of the keyed tables in the session catalog.
 
 The tables are external Parquet tables at locations of the caller's choosing, so the
-jobs' path-based writers and SQL users see the same data.
+jobs' path-based writers and SQL users see the same data.  What the price store keeps, its cursor
+included, is merged when it is read; `streaming.price_store.declare_views` offers it to SQL users.
 """
 
 from pyspark.sql import SparkSession
 from pyspark.sql import types as T
 
-from tickstream.schemas import DAILY_STATS, PRICE_CURSOR, PRICES, VOLATILITY
+from tickstream.schemas import DAILY_STATS, PRICES, VOLATILITY
 
 # name -> (schema, partition column added for storage, key columns)
 TABLES = {
     "prices": (PRICES, ("date", "DATE"), ["key", "timestamp"]),
-    "price_cursor": (PRICE_CURSOR, None, ["topic", "partition"]),
     "daily_stats": (DAILY_STATS, ("day", "DATE"), ["key", "win_date_start"]),
     "stats_snapshot": (DAILY_STATS, None, ["key"]),
     "volatility": (VOLATILITY, ("day", "DATE"), ["window_start", "window_end"]),

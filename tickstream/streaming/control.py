@@ -1,11 +1,14 @@
 """Running streaming queries to completion, or stopping them part way."""
 
 import time
+import uuid
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tickstream.sinks.files import create_text, read_text
+
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 POLL_SECONDS = 0.2
@@ -66,3 +69,10 @@ def shuffle_width(spark: SparkSession, partitions: int = None):
         yield
     finally:
         spark.conf.set(SHUFFLE_PARTITIONS, old)
+
+
+def stream_name(spark: SparkSession, checkpoint: str) -> str:
+    """A name that belongs to a checkpoint, whose batch numbers start anew with each checkpoint."""
+    file = f"{checkpoint}/name"
+    create_text(spark, file, uuid.uuid4().hex)
+    return read_text(spark, file)

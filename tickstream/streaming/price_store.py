@@ -1,79 +1,93 @@
-"""The price store: a resumable stream from the quote log into the price table.
+"""The price store: a resumable stream from the quote log into the price series.
 
-Per micro-batch: decode the records, keep one price per key and second, merge them
-into the date-partitioned price table (keyed upsert), then advance the cursor.  The
-cursor is written after the prices and never moves back.
+Per micro-batch: decode the records, keep one price per key and second, and append them to the
+store together with the new cursor.  One commit makes both visible, so the cursor is never ahead
+of the prices nor behind them.  Stored files are never rewritten: rows of one second meet when the
+series is read, and `compact_prices` merges dates that have gathered many parts.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickstream.operators import offsets
-from tickstream.operators.prices import ticks_as_price_rows
+from tickstream.operators.latest import latest_by
+from tickstream.operators.prices import collapse_prices, stored_as_price_rows, ticks_as_price_rows
 from tickstream.operators.records import QUOTE_TOPIC, of_topic, to_ticks
-from tickstream.plans.prices import merge_prices
-from tickstream.schemas import PRICE_CURSOR
+from tickstream.schemas import PRICE_CURSOR, STORED_PRICE_ROWS
+from tickstream.sinks.parts import CROWDED, PartStore, PartTable
 from tickstream.sources.log import kafka_log, kafka_starting_offsets
-from tickstream.session import complete_table, use_utc
-from tickstream.sinks import overwrite_snapshot
-from tickstream.streaming.control import trigger_options
+from tickstream.session import use_utc
+from tickstream.streaming.control import stream_name, trigger_options
 from tickstream.streaming.positions import frozen_positions
 
-CURSOR_COLUMNS = ["topic", "partition", "offset", "timestamp"]
+PRICE_COLUMNS = ["key", "timestamp", "price", "event_time"]
 
 
-def _cursor_copies(spark: SparkSession, cursor_table: str) -> dict:
-    """The complete ones of the cursor's two copies, by path."""
-    paths = [f"{cursor_table}/copy={n}" for n in (0, 1)]
-    return {p: spark.read.schema(PRICE_CURSOR).parquet(p) for p in paths if complete_table(spark, p)}
+def merged_cursor(cursor: DataFrame) -> DataFrame:
+    """The greatest offset of every log partition, so a cursor never moves back."""
+    return latest_by(cursor, offsets.PARTITION_COLS, ["offset", "timestamp"], ["offset", "timestamp"])
 
 
-def read_cursor(spark: SparkSession, cursor_table: str) -> DataFrame:
-    """The stored cursor: the greatest offset per topic partition of its complete copies."""
-    found = spark.createDataFrame([], PRICE_CURSOR)
-    for copy in _cursor_copies(spark, cursor_table).values():
-        found = offsets.merge_cursor(found, copy)
-    return found
+def price_store(spark: SparkSession, path: str) -> PartStore:
+    """The tables `prices` and `cursor` under one folder."""
+    return PartStore(spark, path, {
+        "prices": PartTable(STORED_PRICE_ROWS, collapse_prices, "date"),
+        "cursor": PartTable(PRICE_CURSOR, merged_cursor),
+    })
 
 
-def write_cursor(spark: SparkSession, cursor_table: str, batch_cursor: DataFrame, start_cursor: DataFrame = None) -> None:
-    """Merge a batch's cursor into the stored one.
+def price_view(spark: SparkSession, path: str) -> DataFrame:
+    """The stored series: one row per key and second."""
+    return price_store(spark, path).read("prices").select(*PRICE_COLUMNS)
+
+
+def cursor_view(spark: SparkSession, path: str) -> DataFrame:
+    """The stored cursor: one row per log partition."""
+    return price_store(spark, path).read("cursor")
+
+
+def declare_views(spark: SparkSession, path: str) -> None:
+    """Temporary views `prices` and `price_cursor` of what the store holds now."""
+    price_view(spark, path).createOrReplaceTempView("prices")
+    cursor_view(spark, path).createOrReplaceTempView("price_cursor")
 
-    The cursor is kept in two copies, and the one that is behind is replaced.  So a write cut
-    short leaves the other copy, and the cursor never moves back.
-    """
-    copies = _cursor_copies(spark, cursor_table)
-    stored = read_cursor(spark, cursor_table) if copies else start_cursor
-    if stored is not None:
-        batch_cursor = offsets.merge_cursor(stored, batch_cursor)
-    progress = {path: copy.agg(F.sum("offset")).first()[0] or 0 for path, copy in copies.items()}
-    behind = min((f"{cursor_table}/copy={n}" for n in (0, 1)), key=lambda path: progress.get(path, -1))
-    overwrite_snapshot(batch_cursor.select(*CURSOR_COLUMNS), behind)
+
+def seed_prices(spark: SparkSession, path: str, stored: DataFrame, cursor: DataFrame = None) -> None:
+    """Adds an earlier load of prices to the store, and the cursor it was left with."""
+    rows = {"prices": stored_as_price_rows(stored)}
+    if cursor is not None:
+        rows["cursor"] = merged_cursor(cursor)
+    price_store(spark, path).commit(rows)
+
+
+def compact_prices(spark: SparkSession, path: str, crowded: int = CROWDED) -> int:
+    """Merges the parts of every date that has at least `crowded`; runs beside the stream."""
+    return price_store(spark, path).compact("prices", crowded)
 
 
 def store_batch(
     spark: SparkSession,
     batch: DataFrame,
-    price_table: str,
-    cursor_table: str,
+    path: str,
+    source: str = None,
+    batch_id: int = None,
     start_cursor: DataFrame = None,
     topic: str = QUOTE_TOPIC,
-) -> None:
-    """Apply one batch of log records to the price table, then to the cursor.
+) -> bool:
+    """Adds one batch of log records to the prices and the cursor, visible in both at once.
 
-    The new cursor is the stored cursor merged with the batch's positions, so it
-    never moves back and partitions missing from the batch keep their row.  The first
-    one starts from `start_cursor` (the cursor the job started from).
+    `start_cursor` is the cursor the job started from.  A batch of `source` that was stored before
+    changes nothing and gives False.
     """
+    store = price_store(spark, path)
+    if source is not None and store.handled(source, batch_id):
+        return False
     records = of_topic(batch, topic).persist()
     try:
-        # The merge collapses the batch's ticks and the stored rows of each second in
-        # one aggregation; the records are persisted, so the rows need no copy of their own.
-        rows = ticks_as_price_rows(to_ticks(records))
-        touched = merge_prices(spark, price_table, rows, persist=False)
-        if touched == 0:
-            return
-        write_cursor(spark, cursor_table, offsets.log_cursor(records), start_cursor)
+        cursor = offsets.log_cursor(records)
+        if start_cursor is not None:
+            cursor = merged_cursor(cursor.unionByName(start_cursor.select(*cursor.columns)))
+        return store.commit({"prices": ticks_as_price_rows(to_ticks(records)), "cursor": cursor}, source, batch_id)
     finally:
         records.unpersist()
 
@@ -81,15 +95,14 @@ def store_batch(
 def start_price_store(
     spark: SparkSession,
     log_stream: DataFrame,
-    price_table: str,
-    cursor_table: str,
+    path: str,
     checkpoint: str,
     stored_cursor: DataFrame = None,
     available_now: bool = True,
     filter_positions: bool = True,
     topic: str = QUOTE_TOPIC,
 ):
-    """Start the price store over a streaming DataFrame of log records.
+    """Start the price store at `path` over a streaming DataFrame of log records.
 
     Each partition starts after the greatest offset of `stored_cursor` (all of it
     when the partition has none).  The start positions are frozen in the checkpoint
@@ -106,8 +119,10 @@ def start_price_store(
             F.col("_last").isNull() | (F.col("offset") > F.col("_last"))
         ).drop("_last")
 
+    name = stream_name(spark, checkpoint)
+
     def apply(batch: DataFrame, batch_id: int) -> None:
-        store_batch(spark, batch, price_table, cursor_table, stored_cursor, topic)
+        store_batch(spark, batch, path, name, batch_id, stored_cursor, topic)
 
     return (
         stream.writeStream.foreachBatch(apply)
@@ -121,8 +136,7 @@ def start_price_store_from_kafka(
     spark: SparkSession,
     bootstrap_servers: str,
     topic: str,
-    price_table: str,
-    cursor_table: str,
+    path: str,
     checkpoint: str,
     stored_cursor: DataFrame = None,
     partitions: list = None,
@@ -150,6 +164,6 @@ def start_price_store_from_kafka(
         max_offsets_per_trigger=max_offsets_per_trigger,
     )
     return start_price_store(
-        spark, stream, price_table, cursor_table, checkpoint, stored_cursor, available_now,
+        spark, stream, path, checkpoint, stored_cursor, available_now,
         filter_positions=False, topic=topic,
     )
