@@ -7,7 +7,7 @@ import os
 import duckdb
 
 TABLES = [
-    "tick_log", "price_cursor", "quote_pages", "stored_prices", "stats_versions", "volatility_updates",
+    "tick_log", "tick_deliveries", "price_cursor", "quote_pages", "stored_prices", "stats_versions", "volatility_updates",
 ]
 
 

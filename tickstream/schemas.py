@@ -21,6 +21,9 @@ RECORD_ID = ["topic", "partition", "offset"]
 # The landed log: the envelope plus the UTC date it is partitioned by.
 LANDED_LOG = T.StructType(ENVELOPE.fields + [T.StructField("date", T.DateType())])
 
+# Later records of the log, with the time at which the file that held them landed.
+DELIVERIES = T.StructType(ENVELOPE.fields + [T.StructField("landed_at", T.TimestampType())])
+
 # Cursor of the price job: every (offset, second) of its last batch.
 PRICE_CURSOR = T.StructType([
     T.StructField("topic", T.StringType()),
@@ -99,3 +102,31 @@ TICKS = T.StructType([
     T.StructField("price", T.DoubleType()),
     T.StructField("date", T.DateType()),
 ])
+
+
+def _columns(**types: T.DataType) -> T.StructType:
+    return T.StructType([T.StructField(name, kind) for name, kind in types.items()])
+
+
+_TEXT, _WHEN, _NUMBER, _COUNT, _DATE = T.StringType(), T.TimestampType(), T.DoubleType(), T.LongType(), T.DateType()
+_TICK_PLACE = _columns(event_time=_WHEN, partition=T.IntegerType(), offset=_COUNT)
+
+# Opening and latest price of a day, with the places of their ticks, so that parts of a day combine.
+DAY_PARTS = _columns(key=_TEXT, date=_DATE, start_at=_TICK_PLACE, start_value=_NUMBER, latest_at=_TICK_PLACE, latest_value=_NUMBER)
+LIVE_DAYS = _columns(**{f.name: f.dataType for f in DAY_PARTS}, n_seconds=_COUNT)
+
+# Figures of a window's prices that combine to its volatility; pooled, or per key.
+MOMENTS = _columns(
+    window_start=_WHEN, window_end=_WHEN, n_prices=_COUNT, n_finite=_COUNT, mean=_NUMBER, squares=_NUMBER,
+    low=_NUMBER, high=_NUMBER, date=_DATE,
+)
+KEY_MOMENTS = T.StructType([T.StructField("key", _TEXT), *MOMENTS.fields])
+
+# The live snapshot as it stood after each delivery.
+LIVE_SNAPSHOTS = _columns(
+    landed_at=_WHEN, key=_TEXT, win_date_start=_WHEN, win_date_end=_WHEN, start_value=_NUMBER, latest_value=_NUMBER,
+    difference_rate=_NUMBER, variation_rate=_NUMBER, n_seconds=_COUNT,
+)
+
+# The newest tick time of everything that landed together.
+LANDINGS = _columns(landed_at=_WHEN, newest=_WHEN)
