@@ -6,7 +6,7 @@ import math
 import pytest
 
 from tickstream.functions import decode_utf8, epoch_millis, http_date, parse_number, round_price, shift_days
-from tickstream.functions.html import element_text, price_element_text, url_symbol
+from tickstream.functions.html import element_text, leaf_price_text, price_element_text, url_symbol
 
 PRICE_TEXT = [
     ("28765.97", 28765.97),
@@ -140,3 +140,25 @@ def test_bad_tick_reasons(spark):
     df = spark.createDataFrame([(None if v is None else bytearray(v),) for v, _ in cases], "value binary")
     got = [r["reason"] for r in with_bad_reason(df).collect()]
     assert got == [w for _, w in cases]
+
+
+def test_leaf_elements_are_read_without_the_parser(spark, data_root):
+    price = '<b class="instrument-price">12.5</b>'
+    # Made-up pages on which a pattern alone would find the wrong text, or none.
+    odd = [
+        f"<!-- {price} --><i class='instrument-price'>7</i>", f"<script>{price}</script><i class=instrument-price>7</i>",
+        f'<a title="{price}">x</a><i class="instrument-price">7</i>', f'<i class="instrument&#45;price">7</i>{price}',
+        f'<i id="x" class="instrument-price">7</i>{price}', f'<br class="instrument-price">{price}', f"<title>{price}</title>",
+        f'<p class="instrument-price"><u>7</u></p>{price}', f'<b class="instrument-price-old">1</b>{price}', f"<div {price}</div>",
+        '<b class="instrument-price"> 1 &lt; 2 </b>', '<B CLASS="a instrument-price b">\t3 </B >', "instrument-price" + price, "", None,
+        f"<a title='>'>{price}", f'<b class="x" class="instrument-price">1</b>{price}', '<b class="instrument-price">\u00a07\u00a0</b>',
+    ]
+    pages = spark.createDataFrame([(p,) for p in odd], "html string")
+    for folder in ("sf0.1", "odd"):
+        pages = pages.unionByName(spark.read.parquet(f"{data_root}/{folder}/quote_pages.parquet").select("html"))
+    rows = pages.select("html", price_element_text("html").alias("text"), leaf_price_text("html").alias("leaf")).collect()
+    assert [r.text for r in rows] == [element_text(r.html) for r in rows]
+    assert sum(r.leaf is not None for r in rows) > 0.7 * len(rows)
+    # Of the others alone the parser sees the page.
+    plan = pages.select(price_element_text("html"))._jdf.queryExecution().executedPlan().toString()
+    assert "_price_element_text(CASE WHEN isnull(" in plan

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickstream.operators import offsets
+from tickstream.operators.prices import ticks_as_price_rows
 from tickstream.operators.quality import split_bad
 from tickstream.operators.records import (
     QUOTE_TOPIC,
@@ -12,11 +13,13 @@ from tickstream.operators.records import (
     distinct_records,
     of_topic,
     quote_ticks,
+    to_ticks,
 )
 from tickstream.plans.common import QUOTE_TICKS_CTE_SQL, price_cursor, tick_log
 from tickstream.schemas import ENVELOPE_COLUMNS
 from tickstream.sinks import rebalanced
 from tickstream.session import path_exists, run_dir
+from tickstream.streaming.price_store import merged_cursor, price_store
 
 # Lateness the volatility job's watermark allows.
 WATERMARK_DELAY_SECONDS = 5 * 60
@@ -158,9 +161,15 @@ def quarantine(spark: SparkSession, records: DataFrame, path: str):
 
 
 def offset_cursor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cursor a full pass over the log leaves: greatest offset per partition,
-    with that record's second."""
-    return offsets.log_cursor(of_topic(tick_log(spark, data_dir)))
+    """The cursor that a full pass of the price job leaves, for every partition of the log.
+
+    The pass starts from the stored cursor and writes the prices; the cursor becomes visible with
+    them.  A partition without new records keeps its place.
+    """
+    log, store = of_topic(tick_log(spark, data_dir)), price_store(spark, run_dir(spark, "price_store"))
+    cursor = offsets.log_cursor(log).unionByName(of_topic(price_cursor(spark, data_dir)))
+    store.commit({"prices": ticks_as_price_rows(to_ticks(log)), "cursor": merged_cursor(cursor)})
+    return store.read("cursor").join(log.select("topic", "partition").distinct(), ["topic", "partition"], "left_semi")
 
 
 def cursor_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
