@@ -175,3 +175,15 @@ def test_hourly_volatility_for_dates_matches_the_full_job(spark, data_root, tmp_
     assert got.keys() == want.keys() and got
     for k, v in want.items():
         assert (v is None and got[k] is None) or abs(got[k] - v) <= 1e-9 * max(1.0, abs(v))
+
+
+def test_quarantine_keeps_every_record(spark, data_root, tmp_path):
+    from tickstream.plans.log_reports import quarantine
+
+    log = spark.read.parquet(os.path.join(data_root, "odd", "tick_log.parquet"))
+    good, bad = quarantine(spark, log, str(tmp_path / "bad"))
+    place = ["topic", "partition", "offset"]
+    good, bad = good.select(place).distinct(), bad.select(place)
+    assert good.count() and bad.count() and not good.intersect(bad).count()
+    assert good.unionByName(bad).exceptAll(log.select(place).distinct()).count() == 0
+    assert good.count() + bad.count() == log.select(place).distinct().count()

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickstream.operators.latest import latest_by
 from tickstream.operators.volatility import hourly_volatility as hourly_volatility_of
 from tickstream import sources
 from tickstream.operators.records import quote_ticks
@@ -69,11 +68,6 @@ def hourly_volatility_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return hourly_volatility_of(t, keys=("key",), with_count=True)
 
 
-def latest_volatility(updates: DataFrame) -> DataFrame:
-    """The last update of every hour (greatest write time, then write id), as written."""
-    return latest_by(updates, VOLATILITY_KEY, ["written_at", "write_id"], ["price_volatility", "written_at", "write_id"])
-
-
 def upsert_volatility(spark: SparkSession, updates: DataFrame, table: str) -> int:
     """Keyed upsert of volatility updates into the hourly table: per hour the update
     with the greatest write time, then write id, wins, whatever the table held, so
