@@ -1,4 +1,4 @@
-"""Audit of scraped prices, and the move of the feed to another number of partitions."""
+"""Audit of scraped prices, correlations, and the move of the feed to another number of partitions."""
 
 import os
 from bisect import bisect_right
@@ -11,6 +11,7 @@ from tests.fixtures import envelope_df, ts
 from tickstream.functions.partitioner import key_partition, murmur2
 from tickstream.operators.as_of import latest_before
 from tickstream.plans.common import price_cursor, quote_pages, tick_log, ticks
+from tickstream.plans.correlation import correlations
 from tickstream.plans.quotes import extract_page_quotes, scrape_audit
 from tickstream.plans.topic_repartition import move_topic, topic_repartition
 from tickstream.sources import read_log, read_price_cursor
@@ -105,3 +106,10 @@ def test_latest_before_without_history(spark):
     rows = spark.createDataFrame([("a", ts("2024-01-01 00:00:00")), ("a", None), (None, None)] * 2, "k string, at timestamp")
     history = spark.createDataFrame([], "k string, at timestamp, v int")
     assert [r.latest_v for r in latest_before(rows, history, "k", "at", ["at"], ["v"]).collect()] == [None] * 6
+
+
+def test_correlation_of_steady_keys(spark):
+    changes = {"a": [1.0, 2.0, 4.0], "b": [-2.0, -4.0, -8.0], "steady": [0.1, 0.1, 0.1], "short": [1.0]}
+    rows = [(key, ts(f"2024-01-01 0{hour}:00:00"), change) for key, some in changes.items() for hour, change in enumerate(some)]
+    found = {(r.key_a, r.key_b): (r.n_hours, r.correlation) for r in correlations(spark.createDataFrame(rows, "key string, hour timestamp, change double")).collect()}
+    assert found == {("a", "b"): (3, pytest.approx(-1)), ("a", "steady"): (3, None), ("b", "steady"): (3, None)}

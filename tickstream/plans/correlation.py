@@ -51,7 +51,9 @@ def correlations(changes: DataFrame) -> DataFrame:
     a = changes.select("hour", F.col("key").alias("key_a"), F.col("change").alias("a"))
     b = changes.select("hour", F.col("key").alias("key_b"), F.col("change").alias("b"))
     varies = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))
-    limited = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.corr("a", "b")))
+    # corr() fails on a key that always changes alike.
+    found = F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b"))
+    limited = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), found))
     return (
         a.join(b, "hour")
         .where(F.col("key_a") < F.col("key_b"))
