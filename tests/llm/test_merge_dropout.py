@@ -1,9 +1,10 @@
 import os
 
+import numpy as np
 import pytest
 import sentencepiece
 
-from tickstream.llm.merge_dropout import Encoder, Variant, Vocabulary, decode, encode
+from tickstream.llm.merge_dropout import LACKING, Encoder, Vocabulary, decode, encode
 
 MODEL = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 # Made-up texts with odd characters.
@@ -36,22 +37,50 @@ def test_segmentations_vary_and_decode_alike(vocabulary, rate):
     text = TEXTS[8]
     assert encoder.encode(text, 1).tolist() == Encoder(vocabulary, rate, seed=3).encode(text, 1).tolist()
     if rate < 1:
-        assert len({tuple(encoder.encode(text, key)) for key in range(8)}) > 1
+        assert len({tuple(encoder.encode(text, key)) for key in range(100)}) > 50
         assert encoder.encode(text).tolist() != Encoder(vocabulary, rate, seed=4).encode(text).tolist()
     else:
         assert len(encoder.encode("ab cd")) == 6
 
 
-def test_words_segmented_together_equal_single_ones(vocabulary):
-    words = {" unbelievable", " internationalisation", "aaaaaaaaaa", "  x", " Übergröße", "a", " \U0001f600b", " ▁", " " + "ab" * 40}
-    for seed in range(30):
-        for rate in (0, 0.1, 0.5, 1):
-            variant = Variant(vocabulary, seed, 0, rate)
-            variant.learn(words)
-            assert len(variant) == len(words) - 1
-            for word in words:
-                single = vocabulary.segment(word, variant.key(word), variant.below)
-                assert list(memoryview(variant[word]).cast("i")) == single
+def plain_merges(vocabulary, word, key, below):
+    """The best pair of neighbours merges until none is left; a skipped pair waits until a neighbour changes."""
+    parts, skipped = [(at, x) for at, x in enumerate(word)], set()
+    while True:
+        pairs = [
+            (vocabulary.rank[a + b], at, n)
+            for n, ((at, a), (_, b)) in enumerate(zip(parts, parts[1:]))
+            if a + b in vocabulary.rank and (at, len(a), len(b)) not in skipped
+        ]
+        if not pairs:
+            return [x for _, x in parts]
+        _, at, n = min(pairs)
+        a, b = parts[n][1], parts[n + 1][1]
+        value = (key ^ (at * 0x9E3779B1 + len(a + b) * 0x85EBCA77)) * 0x9E3779B97F4A7C15 % 2 ** 64
+        if value >> 32 < below:
+            skipped.add((at, len(a), len(b)))
+        else:
+            parts[n:n + 2] = [(at, a + b)]
+
+
+def test_every_occurrence_follows_the_plain_merges(vocabulary):
+    words = [" unbelievable", " internationalisation", "  x", " Übergröße", " a", " \U0001f600b", " ▁", " " + "ab" * 40, " aaaaaaaaaa"]
+    text = "".join(words * 40)[1:]
+    for rate in (0, 0.1, 0.5, 1):
+        encoder = Encoder(vocabulary, rate, seed=5)
+        keys = encoder.word_keys(np.full(len(words) * 40, 7), np.arange(len(words) * 40)).tolist()
+        want = []
+        for word, key in zip(words * 40, keys):
+            parts = plain_merges(vocabulary, word, key, encoder.below)
+            assert vocabulary.segment(word, key, encoder.below) == [vocabulary.ids.get(x, LACKING) for x in parts]
+            for part in parts:
+                want += [vocabulary.ids[part]] if part in vocabulary.ids else [vocabulary.bytes[x] for x in part.encode()]
+        assert encoder.encode(text, 7).tolist() == want
+
+
+def test_copies_of_a_text_are_drawn_anew(spark):
+    docs = spark.range(5000).selectExpr("id AS doc_id", "'the unbelievable internationalisation of everything' AS text")
+    assert encode(docs, MODEL).select("pieces").distinct().count() > 500
 
 
 def test_round_trip_in_tables(spark):

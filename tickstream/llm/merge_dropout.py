@@ -2,13 +2,11 @@
 
 The model is of the merge type: a word starts as characters, and an agenda holds the pairs
 of neighbours that may merge, the best-scored piece first.  With dropout, each candidate
-merge is skipped when a hash of the seed, the word and the merge's place falls below the
-given rate.  So one text has several segmentations, each of which can be made again, and all
-decode to the same text.
+merge is skipped when a hash of the seed, the document, the word's place in it and the merge's
+place in the word falls below the given rate.  So every occurrence of a word is drawn anew, each
+segmentation can be made again, and all decode to the same text.
 
-Words are segmented in a fixed number of variants, which take turns within a text.  Each
-worker remembers the variants of words it has seen, since most words come back, and segments
-new words many at a time.
+Words of equal length are segmented side by side, many at a time, each with its own agenda.
 
 Defined cases: a null or empty text has no pieces and decodes to the empty text; characters
 that the vocabulary lacks, and the mark that stands for a space, are written as bytes.
@@ -17,13 +15,9 @@ that the vocabulary lacks, and the mark that stands for a space, are written as
 from __future__ import annotations
 
 import os
-import re
 import zlib
-from array import array
 from functools import cached_property, lru_cache
 from heapq import heapify, heappop, heappush
-from itertools import cycle, islice
-from operator import getitem
 
 import numpy as np
 import pyarrow as pa
@@ -32,25 +26,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickstream.llm.tables import read_table
-from tickstream.llm.words import slices
+from tickstream.llm.words import mix, slices
 
 SPACE_MARK = "▁"
-#: Segmentations of a word that take turns.
-VARIANTS = 8
-#: Words remembered per variant before the memory starts anew; bounds a worker's memory.
-REMEMBERED = 100_000
-#: Words of a text that are looked up together, a multiple of VARIANTS; bounds what a long text
-#: adds to the memory at a time.
-TOGETHER = 1 << 17
-#: Longer words are not remembered, and need a heap as their agenda.
+#: Characters of the words segmented side by side; their agendas stay in the processor's cache.
+TOGETHER = 1 << 15
+#: Longer words are segmented one by one, with a heap as their agenda.
 SHORT = 40
 #: Bits of an agenda entry that hold the place, and the entry of a pair that is no piece.
 PLACE_BITS, LAST = 6, 2 ** 62
 #: Odd factors that make a merge's hash from its word's key, its place and its size.
 PLACE, SIZE, MIX = 0x9E3779B1, 0x85EBCA77, 0x9E3779B97F4A7C15
-
-#: Pieces join no letter to a following space, so these units can be segmented one by one.
-UNIT = re.compile(r" +[^ ]*")
+#: Stands for a character that the vocabulary lacks until its bytes are written.
+LACKING = -1
 
 
 class Vocabulary:
@@ -75,21 +63,14 @@ class Vocabulary:
     @cached_property
     def merges(self) -> Merges:
         """Tables for many words at a time, which only encoding needs."""
-        return Merges(self.rank, self.ids, self.bytes)
+        return Merges(self.rank, self.ids)
 
     def segment(self, word: str, key: int, below: int) -> list[int]:
-        """Piece ids of one unit.
+        """Piece ids of one word, with LACKING for each character that is no piece.
 
         A merge is skipped when its hash by `key` is less than `below` (of 2**32).
         """
-        found = []
-        for part in self.merged(word, key, below):
-            piece = self.ids.get(part)
-            if piece is None:
-                found += [self.bytes[x] for x in part.encode("utf-8", "replace")]
-            else:
-                found.append(piece)
-        return found
+        return [self.ids.get(part, LACKING) for part in self.merged(word, key, below)]
 
     def merged(self, word: str, key: int, below: int) -> list[str]:
         """Pieces of a word of any length, with a heap as the agenda."""
@@ -129,38 +110,60 @@ class Merges:
     piece and, in its last bits, the merge's place: the least entry is the next merge.
     """
 
-    def __init__(self, rank: dict[str, float], ids: dict[str, int], byte_ids: list[int]):
-        # Characters of one byte that are no pieces take part as well, but never merge.
-        pieces = sorted(rank, key=rank.get) + [x for x in map(chr, range(128)) if x not in rank]
+    def __init__(self, rank: dict[str, float], ids: dict[str, int]):
+        pieces = sorted(rank, key=rank.get)
         number = {piece: at for at, piece in enumerate(pieces)}
-        #: Stands for what lies beyond a word's ends, and for pieces merged into another.
-        self.none = len(pieces)
-        self.piece_ids = np.array([ids[x] if x in ids else byte_ids[ord(x)] for x in pieces], dtype=np.int32)
-        self.lengths = np.array([len(x) for x in pieces], dtype=np.uint64)
-        self.letters = np.full(0x110000, self.none, dtype=np.int32)
+        #: Characters that are no pieces; and what lies beyond a word's ends or was merged.
+        self.lacking, self.none = len(pieces), len(pieces) + 1
+        self.piece_ids = np.array([*map(ids.get, pieces), LACKING], dtype=np.int32)
+        self.lengths = np.array([*map(len, pieces), 1], dtype=np.uint64)
+        self.letters = np.full(0x110000, self.lacking, dtype=np.int32)
         for piece, at in number.items():
             if len(piece) == 1:
                 self.letters[ord(piece)] = at
-        pairs = sorted(
+        pairs = [
             (number[x[:cut]] * (self.none + 1) + number[x[cut:]], at)
             for x, at in number.items()
             for cut in range(1, len(x))
             if x[:cut] in number and x[cut:] in number
-        )
-        self.pairs, self.merged = np.array(pairs, dtype=np.int64).reshape(-1, 2).T.copy()
+        ]
+        # A hash table with at most an eighth of its slots taken; a pair whose slot is taken has the next free one.
+        bits = max(4, len(pairs).bit_length() + 3)
+        self.shift = np.uint64(64 - bits)
+        self.pairs, self.merged = np.full(2 ** bits + len(pairs), -1), np.zeros(2 ** bits + len(pairs), dtype=np.int64)
+        keys, merged = np.array(pairs, dtype=np.int64).reshape(-1, 2).T
+        slots = self.slots(keys)
+        while len(keys):
+            slots += self.pairs[slots] >= 0
+            free = self.pairs[slots] < 0
+            self.pairs[slots[free]], self.merged[slots[free]] = keys[free], merged[free]
+            left = self.pairs[slots] != keys
+            keys, merged, slots = keys[left], merged[left], slots[left]
+
+    def slots(self, pairs: np.ndarray) -> np.ndarray:
+        """The first slot in which each pair may be."""
+        return (pairs.astype(np.uint64) * np.uint64(MIX) >> self.shift).astype(np.int64)
 
     def entries(self, left: np.ndarray, right: np.ndarray, place: np.ndarray) -> np.ndarray:
         """Agenda entries of neighbouring pieces; LAST for those that do not merge."""
         pair = left * np.int64(self.none + 1) + right
-        at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
-        return np.where(self.pairs[at] == pair, (self.merged[at] << PLACE_BITS) + place, LAST)
+        at = self.slots(pair)
+        there = self.pairs[at]
+        found = there == pair
+        other = np.nonzero(~found & (there >= 0))
+        while len(other[0]):
+            at[other] += 1
+            there = self.pairs[at[other]]
+            found[other] = there == pair[other]
+            other = tuple(x[(there >= 0) & (there != pair[other])] for x in other)
+        return np.where(found, (self.merged[at] << PLACE_BITS) + place, LAST)
 
     def segment(self, letters: np.ndarray, keys: np.ndarray, below: int) -> tuple[np.ndarray, np.ndarray]:
-        """Piece ids of words of one length (a row of letter numbers each), and how many each has."""
-        count, size = letters.shape
+        """Piece ids of words of one length (a column of letter numbers each), and how many each has."""
+        size, count = letters.shape
         lane = np.arange(count)
         parts = np.full((size + 1, count), self.none, dtype=np.int64)
-        parts[:size] = letters.T
+        parts[:size] = letters
         after = np.repeat(np.minimum(np.arange(1, size + 2), size), count)
         before = np.repeat(np.arange(-1, size) % (size + 1), count)
         agenda = np.full((size + 1, count), LAST)
@@ -194,68 +197,77 @@ class Merges:
         return self.piece_ids[pieces[there]], there.sum(axis=1)
 
 
-class Variant(dict):
-    """Segmentations of one variant by word: ids of four bytes each."""
-
-    def __init__(self, vocabulary: Vocabulary, seed: int, variant: int, rate: float):
-        super().__init__()
-        self.vocabulary, self.below = vocabulary, int(rate * 2 ** 32)
-        self.seed = zlib.crc32(f"{seed} {variant}".encode())
-
-    def key(self, word: str) -> int:
-        return zlib.crc32(word.encode("utf-8", "replace"), self.seed)
-
-    def __missing__(self, word: str) -> bytes:
-        return array("i", self.vocabulary.segment(word, self.key(word), self.below)).tobytes()
-
-    def learn(self, words: set[str]) -> None:
-        """Remembers the segmentations of short words; makes those that are new together."""
-        new = words - self.keys()
-        if len(self) + len(new) > REMEMBERED:
-            self.clear()
-            new = words
-        by_size: dict[int, list[str]] = {}
-        for word in new:
-            by_size.setdefault(len(word), []).append(word)
-        merges = self.vocabulary.merges
-        for size, some in by_size.items():
-            if size > SHORT:
-                continue
-            codes = np.frombuffer("".join(some).encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
-            letters = merges.letters[codes].reshape(-1, size)
-            known = (letters != merges.none).all(axis=1)
-            for at in np.flatnonzero(~known).tolist():
-                self[some[at]] = self[some[at]]
-            some = [some[at] for at in np.flatnonzero(known).tolist()]
-            keys = np.fromiter(map(self.key, some), np.uint64, len(some))
-            ids, counts = merges.segment(letters[known], keys, self.below)
-            content, ends = ids.tobytes(), (4 * np.cumsum(counts)).tolist()
-            self.update(zip(some, map(content.__getitem__, map(slice, [0, *ends], ends))))
-
-
 class Encoder:
     """Encodes texts; equal seeds and keys give equal segmentations."""
 
     def __init__(self, vocabulary: Vocabulary, rate: float, seed: int):
-        count = VARIANTS if rate else 1
-        self.variants = [Variant(vocabulary, seed, x, rate) for x in range(count)]
+        self.vocabulary, self.below = vocabulary, int(rate * 2 ** 32)
+        self.seed = mix(np.array([seed & 2 ** 64 - 1], dtype=np.uint64))
+        self.bytes = np.array(vocabulary.bytes, dtype=np.int32)
+
+    def word_keys(self, keys: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """A key for each occurrence of a word, from its text's key and its place there."""
+        return mix(mix(keys.astype(np.uint64) ^ self.seed) + places.astype(np.uint64))
 
     def encode(self, text: str, key: int = 0) -> np.ndarray:
-        """Piece ids of a text; the key decides which variant begins."""
+        """Piece ids of a text."""
         return self.encode_all([text], [key])[0]
 
-    def encode_all(self, texts: list[str], keys: list[int]) -> list[np.ndarray]:
-        """Piece ids of several texts."""
-        count = len(self.variants)
-        units = [UNIT.findall(" " + text) if text else [] for text in texts]
-        found = [[] for _ in texts]
-        for start in range(0, max(map(len, units), default=0), TOGETHER):
-            block = [some[start:start + TOGETHER] for some in units]
-            for at, variant in enumerate(self.variants):
-                variant.learn(set().union(*(some[(at - key) % count::count] for some, key in zip(block, keys))))
-            for some, key, parts in zip(block, keys, found):
-                parts.append(b"".join(map(getitem, islice(cycle(self.variants), key % count, None), some)))
-        return [np.frombuffer(b"".join(parts), dtype=np.int32) for parts in found]
+    def encode_all(self, texts: list[str | None], keys: list[int]) -> tuple[np.ndarray, np.ndarray]:
+        """Piece ids of several texts in one array, and where each text's ids begin and the last ends."""
+        texts = [" " + text if text else "" for text in texts]
+        codes = np.frombuffer("".join(texts).encode("utf-32-le"), dtype=np.uint32)
+        starts = np.cumsum([0, *map(len, texts)])
+        if not len(codes):
+            return np.zeros(0, dtype=np.int32), starts
+        # Pieces join no letter to a following space, so a word with the spaces before it stands alone.
+        begins = codes == 32
+        begins[1:] &= ~begins[:-1]
+        begins[starts[:-1][np.diff(starts) > 0]] = True
+        first = np.flatnonzero(begins)
+        text_words = np.searchsorted(first, starts)
+        places = np.arange(len(first)) - np.repeat(text_words[:-1], np.diff(text_words))
+        word_keys = self.word_keys(np.repeat(np.array(keys, dtype=np.uint64), np.diff(text_words)), places)
+
+        letters = self.vocabulary.merges.letters[codes]
+        words, ids, counts = self.segmented(codes, letters, first, word_keys)
+        word_counts = np.empty(len(first), dtype=np.int64)
+        word_counts[words] = counts
+        word_ends = np.concatenate([[0], np.cumsum(word_counts)])
+        found = np.empty(len(ids), dtype=np.int32)
+        found[np.repeat(word_ends[words] - np.cumsum(counts) + counts, counts) + np.arange(len(ids))] = ids
+        return self.with_bytes(found, word_ends[text_words], codes[letters == self.vocabulary.merges.lacking])
+
+    def segmented(self, codes, letters, first, keys) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Words by length: their numbers, the piece ids of all, and how many each has."""
+        sizes = np.diff(first, append=len(codes))
+        order = np.argsort(sizes, kind="stable")
+        found = []
+        at = 0
+        while at < len(order):
+            size = int(sizes[order[at]])
+            if size > SHORT:
+                word = order[at:at + 1]
+                text = codes[first[word[0]]:first[word[0]] + size].tobytes().decode("utf-32-le")
+                ids = self.vocabulary.segment(text, int(keys[word[0]]), self.below)
+                found.append((word, np.array(ids, dtype=np.int32), [len(ids)]))
+            else:
+                end = np.searchsorted(sizes, size, side="right", sorter=order)
+                word = order[at:min(end, at + TOGETHER // size)]
+                rows = letters[first[word] + np.arange(size)[:, None]]
+                found.append((word, *self.vocabulary.merges.segment(rows, keys[word], self.below)))
+            at += len(word)
+        return tuple(np.concatenate(x) for x in zip(*found))
+
+    def with_bytes(self, ids: np.ndarray, starts: np.ndarray, lacking: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Writes the characters that the vocabulary lacks, given in order, as bytes."""
+        if not len(lacking):
+            return ids, starts
+        widths = np.ones(len(ids), dtype=np.int64)
+        widths[ids == LACKING] = 1 + (lacking >= 0x80) + (lacking >= 0x800) + (lacking >= 0x10000)
+        ids = np.repeat(ids, widths)
+        ids[ids == LACKING] = self.bytes[np.frombuffer(lacking.tobytes().decode("utf-32-le").encode(), dtype=np.uint8)]
+        return ids, np.concatenate([[0], np.cumsum(widths)])[starts]
 
 
 @lru_cache
@@ -264,12 +276,6 @@ def vocabulary(model_file: str) -> Vocabulary:
     return Vocabulary(model_file)
 
 
-@lru_cache(maxsize=1)
-def encoder(model_file: str, rate: float, seed: int) -> Encoder:
-    """The worker's encoder, which remembers words from task to task."""
-    return Encoder(vocabulary(model_file), rate, seed)
-
-
 def encode(docs: DataFrame, model_file: str, rate: float = 0.1, seed: int = 0) -> DataFrame:
     """Piece ids of documents (doc_id, text): doc_id, pieces.
 
@@ -277,14 +283,13 @@ def encode(docs: DataFrame, model_file: str, rate: float = 0.1, seed: int = 0) -
     """
 
     def encoded(batches):
-        encode_all = encoder(model_file, rate, seed).encode_all
+        encode_all = Encoder(vocabulary(model_file), rate, seed).encode_all
         for batch in batches:
             for low, high in slices(batch.column(1), 2_000_000):
                 ids = batch.column(0).slice(low, high - low)
                 texts = batch.column(1).slice(low, high - low)
-                flat = encode_all(texts.to_pylist(), [zlib.crc32(str(x).encode()) for x in ids.to_pylist()])
-                ends = np.cumsum([0, *map(len, flat)])
-                pieces = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(flat), pa.int32()))
+                flat, ends = encode_all(texts.to_pylist(), [zlib.crc32(str(x).encode()) for x in ids.to_pylist()])
+                pieces = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat, pa.int32()))
                 yield pa.RecordBatch.from_arrays([ids, pieces], names=["doc_id", "pieces"])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
