@@ -1,3 +1,7 @@
+import random
+from itertools import combinations
+from math import log
+
 import pytest
 
 from tickstream.llm.url_filter import Segmenter, judge
@@ -47,6 +51,33 @@ def test_most_probable_words():
     segmenter = Segmenter({"cheap": 5, "pills": 3, "pill": 4, "s": 1}, 100)
     assert segmenter.words("cheappills-24") == ("cheap", "pills", "0")
     assert segmenter.words("qqqq") == ("qqqq",)
+    assert segmenter.words("q" * 50_000) == ("q" * 50_000,)
+    assert Segmenter({}, 0).words("unknown") == ("unknown",)
+
+
+def test_paths_equal_brute_force():
+    """Made-up frequencies of short words; every way to split a run is scored."""
+    draw = random.Random(1)
+    for _ in range(200):
+        counts = {"".join(draw.choices("ab", k=draw.randint(1, 5))): draw.randint(1, 30) for _ in range(4)}
+        run = "".join(draw.choices("abc", k=9))
+
+        def score(words):
+            return sum(log(counts[w] / 200) if w in counts else -log(200) - len(w) * log(10) for w in words)
+
+        ways = []
+        for size in range(len(run)):
+            for cuts in combinations(range(1, len(run)), size):
+                ways.append([run[a:b] for a, b in zip((0, *cuts), (*cuts, len(run)))])
+        assert score(Segmenter(counts, 200).split(run)) == pytest.approx(max(map(score, ways)))
+
+
+def test_words_of_any_length(spark):
+    """Made-up pages whose text has words of over 20 letters that hosts run together."""
+    first, second = "donaudampfschifffahrtsgesellschaft", "rechtsschutzversicherungsgesellschaften"
+    text = f"<p>{first} {second} flowers " * 20
+    pages = spark.createDataFrame([(1, f"http://{first}{second}flowers.example.com/", text)], "page_id long, url string, html string")
+    assert judge(pages).first().host_words == [first, second, "flowers", "example"]
 
 
 def test_rare_words_count_in_a_large_table(spark):

@@ -35,7 +35,8 @@ UNWANTED = (
 )
 #: Share of all words that a listed word has at least when names are split.
 LISTED_SHARE = 1e-5
-LONGEST_WORD = 20
+#: Words of up to so many letters are looked up whole, longer ones by their first letters.
+HEAD = 20
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -71,7 +72,7 @@ def text_words(pages: DataFrame) -> DataFrame:
     """Words of the pages' visible text with their number in each page (word, n)."""
     text = F.lower(F.regexp_replace(F.coalesce("html", F.lit("")), r"<[^>]*>", " "))
     word = F.explode(F.split(text, r"[^\p{L}]+")).alias("word")
-    return pages.select(word).where(F.length("word").between(1, LONGEST_WORD)).withColumn("n", F.lit(1))
+    return pages.select(word).where(F.length("word") > 0).withColumn("n", F.lit(1))
 
 
 class Segmenter:
@@ -80,10 +81,7 @@ class Segmenter:
     def __init__(self, counts: dict[str, int], total: int):
         self.total = max(total, 1)
         self.score = {word: log(n / self.total) for word, n in counts.items() if n}
-
-    def unknown(self, length: int) -> float:
-        """Score of an unknown word; each letter makes it ten times less likely."""
-        return -log(self.total) - length * log(10)
+        self.lengths = sorted({len(word) for word in self.score})
 
     def words(self, name: str) -> tuple[str, ...]:
         found = []
@@ -92,15 +90,23 @@ class Segmenter:
         return tuple(found)
 
     def split(self, run: str) -> list[str]:
+        """The best path through a run of letters.
+
+        An unknown word may have any length; each letter makes it ten times less likely.  So the
+        best place for one to start is the same for all ends, and is kept along the way.
+        """
         best, back = [0.0], [0]
+        start, start_score = 0, 0.0
         for end in range(1, len(run) + 1):
-            options = (
-                (best[start] + self.score.get(run[start:end], self.unknown(end - start)), start)
-                for start in range(max(0, end - LONGEST_WORD), end)
-            )
-            score, start = max(options)
+            options = [(start_score - log(self.total) - end * log(10), start)]
+            for length in self.lengths:
+                if length <= end and (score := self.score.get(run[end - length:end])) is not None:
+                    options.append((best[end - length] + score, end - length))
+            score, place = max(options)
             best.append(score)
-            back.append(start)
+            back.append(place)
+            if score + end * log(10) > start_score + 1e-9:
+                start, start_score = end, score + end * log(10)
         words, end = [], len(run)
         while end:
             words.append(run[back[end]:end])
@@ -116,11 +122,16 @@ def split_names(names: DataFrame, counts: DataFrame, total: int, listed: tuple[s
     """
     names = written(names.withColumn("name_id", F.monotonically_increasing_id()), "names")
     least = int(total * LISTED_SHARE) + 1
-    places = F.transform(F.sequence(F.lit(1), F.length("name")), lambda i: F.substring("name", i, F.lit(LONGEST_WORD)))
-    parts = names.select("name_id", F.explode(places).alias("rest"))
-    sizes = F.sequence(F.lit(1), F.length("rest"))
-    parts = parts.select("name_id", F.explode(F.transform(sizes, lambda n: F.left("rest", n))).alias("word"))
-    known = parts.join(counts, "word").groupBy("name_id").agg(F.collect_list(F.struct("word", "n")).alias("known"))
+    places = F.transform(F.sequence(F.lit(1), F.length("name")), lambda i: F.substring("name", i, F.lit(HEAD)))
+    heads = names.select("name_id", "name", F.posexplode(places).alias("at", "head"))
+    sizes = F.sequence(F.lit(1), F.length("head"))
+    parts = heads.select("name_id", F.explode(F.transform(sizes, lambda n: F.left("head", n))).alias("word"))
+    long_words = counts.where(F.length("word") > HEAD).select("word", "n", F.left("word", F.lit(HEAD)).alias("head"))
+    there = F.substring("name", F.col("at") + 1, F.length("word")) == F.col("word")
+    found = parts.join(counts, "word").select("name_id", "word", "n").unionByName(
+        heads.where(F.length("head") == HEAD).join(long_words, "head").where(there).select("name_id", "word", "n")
+    )
+    known = found.groupBy("name_id").agg(F.collect_list(F.struct("word", "n")).alias("known"))
 
     @F.pandas_udf("array<string>")
     def split(names: pd.Series, words: pd.Series, numbers: pd.Series) -> pd.Series:
