@@ -29,6 +29,8 @@ from tickstream.llm.tables import read_table, written
 
 #: Vectors in a block, on average; a query block holds an eighth.
 BLOCK = 16_384
+#: Pairs of a query and a vector whose scores a task holds at a time.
+PAIRS = 1 << 21
 #: Whole numbers up to which doubles add and multiply exactly; a score that no pair has.
 EXACT = 2.0 ** 53
 LOWEST = -2 ** 62
@@ -106,29 +108,36 @@ def block_scores(queries: DataFrame, vectors: DataFrame, k: int, with_cutoff: bo
     """Entries that each vector block gives to each query block: the local lists, or with a
     cutoff all that reach it, k per query at most."""
 
+    pairs = PAIRS
+
+    def entries(query_ids, queries, cutoff, vector_ids, vectors):
+        first, second = halves(queries, vectors)
+        if with_cutoff:
+            enough = -(-cutoff // 2)
+            chosen = (first >= enough) | (second >= enough)
+        else:
+            chosen = local_lists(first, second, k + 1)
+        chosen &= query_ids[:, None] != vector_ids[None, :]
+        query, vector = np.nonzero(chosen)
+        score = first[query, vector] + second[query, vector]
+        reached = score >= cutoff[query, 0]
+        query, vector, score = query[reached], vector[reached], score[reached]
+        best = highest(query, vector_ids[vector], score, k)
+        return pd.DataFrame({
+            "query_id": query_ids[query[best]], "vec_id": vector_ids[vector[best]], "score": score[best]
+        })
+
     def scored(frames):
         for frame in frames:
             for row in frame.itertuples(index=False):
                 matrix = lambda data, width, ids: np.frombuffer(data, np.int64).reshape(len(ids), width)
                 query_ids, vector_ids = np.frombuffer(row.q_ids, np.int64), np.frombuffer(row.ids, np.int64)
-                first, second = halves(
-                    matrix(row.q_matrix, row.q_width, query_ids), matrix(row.matrix, row.width, vector_ids)
-                )
+                queries, vectors = matrix(row.q_matrix, row.q_width, query_ids), matrix(row.matrix, row.width, vector_ids)
                 cutoff = np.frombuffer(row.q_cutoffs, np.int64)[:, None]
-                if with_cutoff:
-                    enough = -(-cutoff // 2)
-                    chosen = (first >= enough) | (second >= enough)
-                else:
-                    chosen = local_lists(first, second, k + 1)
-                chosen &= query_ids[:, None] != vector_ids[None, :]
-                query, vector = np.nonzero(chosen)
-                score = first[query, vector] + second[query, vector]
-                reached = score >= cutoff[query, 0]
-                query, vector, score = query[reached], vector[reached], score[reached]
-                best = highest(query, vector_ids[vector], score, k)
-                yield pd.DataFrame({
-                    "query_id": query_ids[query[best]], "vec_id": vector_ids[vector[best]], "score": score[best]
-                })
+                step = max(1, pairs // len(vector_ids))
+                for at in range(0, len(query_ids), step):
+                    some = slice(at, at + step)
+                    yield entries(query_ids[some], queries[some], cutoff[some], vector_ids, vectors)
 
     count = vectors.agg(F.max("block")).first()[0]
     if count is None:
