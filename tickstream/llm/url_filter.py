@@ -118,18 +118,20 @@ def split_names(names: DataFrame, counts: DataFrame, total: int, listed: tuple[s
     """Splits distinct names (name) into words under the counts of all words (word, n): name, words.
 
     Every part of a name is looked up in the table of counts, so a worker only holds the counts
-    that the name at hand needs.
+    that the name at hand needs.  Names have far more parts than their table's size tells, so these
+    joins are sorted ones: none may send the parts to all workers.
     """
     names = written(names.withColumn("name_id", F.monotonically_increasing_id()), "names")
     least = int(total * LISTED_SHARE) + 1
     places = F.transform(F.sequence(F.lit(1), F.length("name")), lambda i: F.substring("name", i, F.lit(HEAD)))
-    heads = names.select("name_id", "name", F.posexplode(places).alias("at", "head"))
+    spelled = names.where(~F.col("name").rlike(r"^\p{Nd}"))  # numbers are no words
+    heads = spelled.select("name_id", "name", F.posexplode(places).alias("at", "head"))
     sizes = F.sequence(F.lit(1), F.length("head"))
     parts = heads.select("name_id", F.explode(F.transform(sizes, lambda n: F.left("head", n))).alias("word"))
     long_words = counts.where(F.length("word") > HEAD).select("word", "n", F.left("word", F.lit(HEAD)).alias("head"))
     there = F.substring("name", F.col("at") + 1, F.length("word")) == F.col("word")
-    found = parts.join(counts, "word").select("name_id", "word", "n").unionByName(
-        heads.where(F.length("head") == HEAD).join(long_words, "head").where(there).select("name_id", "word", "n")
+    found = parts.join(counts.hint("merge"), "word").select("name_id", "word", "n").unionByName(
+        heads.where(F.length("head") == HEAD).join(long_words.hint("merge"), "head").where(there).select("name_id", "word", "n")
     )
     known = found.groupBy("name_id").agg(F.collect_list(F.struct("word", "n")).alias("known"))
 
@@ -157,7 +159,8 @@ def segmented(urls: DataFrame, counts: DataFrame, total: int, listed: tuple[str,
     parts = F.posexplode(F.concat(in_host(True, runs(own)), in_host(False, runs(F.col("path"))))).alias("place", "part")
     parts = urls.select("row_id", parts).select("row_id", "place", "part.*")
     words = split_names(parts.select("name").distinct(), counts, total, listed)
-    found = parts.join(words, "name").groupBy("row_id").agg(
+    # Every name has its words; a left join never sends the many parts to all workers.
+    found = parts.join(words, "name", "left").groupBy("row_id").agg(
         F.array_sort(F.collect_list(F.struct("place", "in_host", "words"))).alias("parts")
     )
     chosen = lambda keep: F.coalesce(F.flatten(F.filter("parts", keep)["words"]), F.array().cast("array<string>"))
@@ -190,7 +193,8 @@ def unwanted_odds(urls: DataFrame, listed: tuple[str, ...]) -> DataFrame:
     bad, good = F.col("unwanted") / share + 1, (F.col("n") - F.col("unwanted")) / (1 - share) + 1
     weights = counts.select("word", (F.log(bad) - F.log(good)).alias("weight"))
     prior = log((unwanted_sites + 1) / (all_sites - unwanted_sites + 1))
-    sums = urls.select("row_id", F.explode("tokens").alias("word")).join(weights, "word").groupBy("row_id").agg(
+    # Every word has its weight; a left join never sends the many words to all workers.
+    sums = urls.select("row_id", F.explode("tokens").alias("word")).join(weights, "word", "left").groupBy("row_id").agg(
         F.sum("weight").alias("weight")
     )
     # Rounded, as the order of a sum's terms varies between runs.
