@@ -72,6 +72,19 @@ def test_deliveries_show_whole_or_not_at_all(spark, scratch, monkeypatch):
     assert daily_view(store).count() == 5
 
 
+def test_new_seconds_are_counted_without_stored_prices(spark, scratch, monkeypatch):
+    store = live_store(spark, scratch)
+    first = [(0, "a", "1", "2024-01-01 00:00:00"), (1, "a", "2", "2024-01-01 23:59:59.5"), (2, None, "3", "2024-01-01 09:06:08")]
+    second = [(3, "a", "4", "2024-01-01 23:59:59.9"), (4, "a", "5", "2024-01-02 00:00:00"), (5, None, "6", "1969-12-31 23:59:59.5")]
+    apply_delivery(store, envelope_df(spark, first), "feed", 0, AT)
+    tables, read = [], PartStore.read
+    monkeypatch.setattr(PartStore, "read", lambda self, table, *dates: tables.append(table) or read(self, table, *dates))
+    apply_delivery(store, envelope_df(spark, second), "feed", 1, AT + dt.timedelta(hours=1))
+    assert "prices" not in tables
+    found = {(r.landed_at, r.key): r.n_seconds for r in store.read("snapshots").collect()}
+    assert found == {(AT, "a"): 2, (AT, None): 1, (AT + dt.timedelta(hours=1), "a"): 3, (AT + dt.timedelta(hours=1), None): 2}
+
+
 def test_an_hour_goes_on_after_a_restart_without_checkpoint(spark, scratch):
     prices = [10.0, 20.0, 40.0, 45.0, 15.5]
     ticks = [(i, "a", str(p), f"2024-01-01 10:{i:02d}:00") for i, p in enumerate(prices)]

@@ -25,15 +25,31 @@ from tickstream.schemas import (
     MOMENTS,
     OFFSET_RANGES,
     PRICE_CURSOR,
+    SECONDS_SEEN,
     STORED_PRICE_ROWS,
 )
+from tickstream.session import persisted
 from tickstream.sinks.parts import PartStore, PartTable
 from tickstream.streaming.price_store import merged_cursor
 
+
+def seconds_seen(ticks: DataFrame) -> DataFrame:
+    """Per key and day, the seconds that have a tick, as bits."""
+    second = F.unix_seconds("timestamp") - F.unix_seconds(F.to_date("timestamp").cast("timestamp")) + 1
+    groups = F.to_date("timestamp").alias("date"), F.bitmap_bucket_number(second).alias("slice")
+    return ticks.groupBy("key", *groups).agg(F.bitmap_construct_agg(F.bitmap_bit_position(second)).alias("seconds"))
+
+
+def merged_seconds(parts: DataFrame) -> DataFrame:
+    """One row per key, day and slice."""
+    return parts.groupBy("key", "date", "slice").agg(F.bitmap_or_agg("seconds").alias("seconds"))
+
+
 TABLES = {
     "positions": PartTable(OFFSET_RANGES, merged_ranges),
     "cursor": PartTable(PRICE_CURSOR, merged_cursor),
     "prices": PartTable(STORED_PRICE_ROWS, collapse_prices, "date"),
+    "seconds": PartTable(SECONDS_SEEN, merged_seconds, "date"),
     "days": PartTable(DAY_PARTS, merged_day_parts, "date"),
     "volatility": PartTable(MOMENTS, lambda parts: merged_moments(parts, [*WINDOW, "date"]), "date"),
     "volatility_by_key": PartTable(KEY_MOMENTS, lambda parts: merged_moments(parts, ["key", *WINDOW, "date"]), "date"),
@@ -48,13 +64,16 @@ def live_store(spark: SparkSession, path: str, tables=tuple(TABLES)) -> PartStor
 
 
 def _new_seconds(store: PartStore, ticks: DataFrame) -> DataFrame:
-    """Per key, the seconds of the ticks that the stored series lacks; reads only their dates."""
+    """Per key, how many seconds of the ticks had none before.
+
+    Reads the bits of their dates, not the stored prices, so the work does not grow with these.
+    """
     # One value per day that the delivery touches.
     dates = {str(row[0]) for row in ticks.select(F.to_date("timestamp")).distinct().collect()}
-    stored = store.read("prices", dates.__contains__).select(F.col("key").alias("_key"), F.col("timestamp").alias("_second"))
-    seconds = ticks.select("key", "timestamp").distinct()
-    known = seconds["key"].eqNullSafe(stored["_key"]) & (seconds["timestamp"] == stored["_second"])
-    return seconds.join(stored, known, "left_anti").groupBy("key").agg(F.count(F.lit(1)).alias("n_seconds"))
+    stored = store.read("seconds", dates.__contains__).withColumn("before", F.bitmap_count("seconds"))
+    both = stored.unionByName(seconds_seen(ticks).withColumn("before", F.lit(0).cast("long")))
+    slices = both.groupBy("key", "date", "slice").agg(F.bitmap_or_agg("seconds").alias("seconds"), F.sum("before").alias("before"))
+    return slices.groupBy("key").agg(F.sum(F.bitmap_count("seconds") - F.col("before")).alias("n_seconds"))
 
 
 def _live_rows(store: PartStore, ticks: DataFrame) -> DataFrame:
@@ -76,7 +95,7 @@ def apply_delivery(
     if store.handled(source, number):
         return False
     records = unseen(of_topic(delivery, topic).select(*ENVELOPE_COLUMNS), store.read("positions"))
-    ticks = to_ticks(records).persist()
+    ticks = persisted(to_ticks(records))
     by_date = lambda moments: moments.withColumn("date", F.to_date("window_start"))
     live = None
     try:
@@ -84,13 +103,14 @@ def apply_delivery(
             "positions": lambda: offset_ranges(ticks),
             "cursor": lambda: log_cursor(ticks),
             "prices": lambda: ticks_as_price_rows(ticks),
+            "seconds": lambda: seconds_seen(ticks),
             "days": lambda: day_parts(ticks),
             "volatility": lambda: by_date(price_moments(ticks, keys=())),
             "volatility_by_key": lambda: by_date(price_moments(ticks)),
         }
         rows = {table: rows() for table, rows in make.items() if table in store.tables}
         if "live" in store.tables:
-            live = rows["live"] = _live_rows(store, ticks).persist()
+            live = rows["live"] = persisted(_live_rows(store, ticks))
             if landed_at is not None and not of_topic(delivery, topic).isEmpty():
                 columns = store.tables["live"].schema.names
                 now = newest_days(store.read("live").select(*columns).unionByName(live.select(*columns)))
