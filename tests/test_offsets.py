@@ -5,7 +5,7 @@ import random
 
 import pytest
 
-from tickstream.operators.offsets import merge_cursor, offset_gaps, prior_max
+from tickstream.operators.offsets import merge_cursor, offset_gaps, prior_max, producer_retries
 
 
 def _brute_gaps(rows):
@@ -94,3 +94,19 @@ def test_offset_ranges_grow_with_gaps_only(spark):
         assert sorted(covered) == sorted(seen)
     whole = offset_ranges(log([(0, o) for o in range(64)]), block_bits=4)
     assert [(r.first, r.last) for r in whole.orderBy("first").collect()] == [(0, 15), (16, 31), (32, 47), (48, 63)]
+
+
+def test_retries_in_fixed_shares(spark):
+    """A task's share must not depend on how small the merged shuffle partitions would be."""
+    rng = random.Random(3)
+    at = dt.datetime(2024, 1, 1)
+    rows = [("t", o % 2, rng.choice([None, b"a", b"b"]), rng.choice([None, b"1"]), at, o) for o in range(20)]
+    rows += rows[:7] + [("t", 0, b"once", b"1", at, 50)] * 3  # copies
+    groups = {}
+    for *group, offset in rows:
+        groups.setdefault(tuple(group), set()).add(offset)
+    expected = {(*g[:2], min(o), max(o), *g[2:], len(o)) for g, o in groups.items() if len(o) > 1}
+    found = producer_retries(spark.createDataFrame(rows, "topic string, partition int, key binary, value binary, timestamp timestamp, offset long"))
+    plain = lambda x: bytes(x) if isinstance(x, bytearray) else x
+    assert sorted(map(repr, ({tuple(map(plain, r)) for r in found.collect()}))) == sorted(map(repr, expected))
+    assert found.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
