@@ -98,3 +98,13 @@ def test_price_series_collapses_same_second(spark):
     got = {(r["key"], r["timestamp"]): r["price"] for r in rows.collect()}
     assert len(got) == 11
     assert got[("btc", DAY(2024, 1, 1))] == 110.01
+
+
+def test_distinct_records_in_fixed_shares(spark):
+    """Adaptive execution must not merge the shares of a deduplicated log."""
+    from tickstream.operators.records import distinct_records
+
+    log = spark.createDataFrame([("t", 0, i % 20) for i in range(40)], "topic string, partition int, offset long")
+    found = distinct_records(log)
+    assert found.count() == 20
+    assert found.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
