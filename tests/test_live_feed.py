@@ -85,6 +85,23 @@ def test_new_seconds_are_counted_without_stored_prices(spark, scratch, monkeypat
     assert found == {(AT, "a"): 2, (AT, None): 1, (AT + dt.timedelta(hours=1), "a"): 3, (AT + dt.timedelta(hours=1), None): 2}
 
 
+def test_tables_of_a_delivery_share_its_work(spark, scratch, monkeypatch):
+    """Days are made once, the ticks are there before a table is written, and their offsets need no shuffle."""
+    plans, filled, cached = {}, [], lambda: len(spark.sparkContext._jsc.sc().getRDDStorageInfo())
+    write = PartStore._write_part
+
+    def watched(self, table, rows):
+        plans[table] = rows._jdf.queryExecution().executedPlan().toString().split("InMemoryRelation")[0]
+        filled.append(cached() > before)
+        return write(self, table, rows)
+
+    monkeypatch.setattr(PartStore, "_write_part", watched)
+    before = cached()
+    assert apply_delivery(live_store(spark, scratch), envelope_df(spark, CORE_TICKS), "feed", 0, AT)
+    assert "Exchange" not in plans["positions"] and "Aggregate" not in plans["days"]
+    assert len(filled) == 9 and all(filled)
+
+
 def test_an_hour_goes_on_after_a_restart_without_checkpoint(spark, scratch):
     prices = [10.0, 20.0, 40.0, 45.0, 15.5]
     ticks = [(i, "a", str(p), f"2024-01-01 10:{i:02d}:00") for i, p in enumerate(prices)]

live_feed_run: make a delivery's days once, keep ticks clustered

Symptom: Storing a delivery shuffled all its ticks twice just to note their offsets, made the day parts twice and read the delivery again to see whether it was empty.
Evidence: the profiler, sf0.01, up to the writes of the 21st delivery: 318,133 records shuffled, 95,610 rows read, 771 stages, 107 CPU seconds in tasks.
Fix: Cached ticks keep the offset block they are clustered by, so offset ranges need no shuffle; the day parts are cached and used for both tables; the cache is filled before the tables are written side by side.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2393 -> 1930 s, shuffle 5.48 -> 4.67 GB, spill 0.00 -> 0.00 GB, read 16.87 -> 15.53 GB, longest task 19 -> 15 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 7241 -> 5305 s, shuffle 31.98 -> 27.22 GB, spill 3.57 -> 0.74 GB, read 101.50 -> 92.02 GB, longest task 25 -> 18 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 2000 -> 1720 s, shuffle 5.48 -> 4.67 GB, spill 0.00 -> 0.00 GB, read 16.90 -> 15.53 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -53,11 +53,12 @@ def decode_envelope(log: DataFrame) -> DataFrame:
     )
 
 
-def to_ticks(log: DataFrame) -> DataFrame:
+def to_ticks(log: DataFrame, *more: str) -> DataFrame:
     """Typed ticks: decoded key, raw and rounded price, event time and its second.
 
     raw_price is NULL when the value is NULL, not valid UTF-8, or not a number once
     trimmed; price is raw_price rounded half up to 2 places.  Bad ticks are kept.
+    `more` names columns of the log to pass through.
     """
     raw = raw_price("value")
     return log.select(
@@ -69,6 +70,7 @@ def to_ticks(log: DataFrame) -> DataFrame:
         second_of("timestamp").alias("timestamp"),
         raw.alias("raw_price"),
         round_price(raw).alias("price"),
+        *more,
     )
 
 

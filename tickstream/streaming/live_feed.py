@@ -59,27 +59,27 @@ TABLES = {
 
 
 def live_store(spark: SparkSession, path: str, tables=tuple(TABLES)) -> PartStore:
-    """The feed's tables, or some of them; `positions` is always among them."""
+    """The feed's tables, or some of them; `positions` is always among them, and `live` needs `seconds` and `days`."""
     return PartStore(spark, path, {name: TABLES[name] for name in {"positions": None, **dict.fromkeys(tables)}})
 
 
-def _new_seconds(store: PartStore, ticks: DataFrame) -> DataFrame:
+def _new_seconds(store: PartStore, ticks: DataFrame, days: DataFrame) -> DataFrame:
     """Per key, how many seconds of the ticks had none before.
 
     Reads the bits of their dates, not the stored prices, so the work does not grow with these.
     """
     # One value per day that the delivery touches.
-    dates = {str(row[0]) for row in ticks.select(F.to_date("timestamp")).distinct().collect()}
+    dates = {str(row[0]) for row in days.select("date").distinct().collect()}
     stored = store.read("seconds", dates.__contains__).withColumn("before", F.bitmap_count("seconds"))
     both = stored.unionByName(seconds_seen(ticks).withColumn("before", F.lit(0).cast("long")))
     slices = both.groupBy("key", "date", "slice").agg(F.bitmap_or_agg("seconds").alias("seconds"), F.sum("before").alias("before"))
     return slices.groupBy("key").agg(F.sum(F.bitmap_count("seconds") - F.col("before")).alias("n_seconds"))
 
 
-def _live_rows(store: PartStore, ticks: DataFrame) -> DataFrame:
+def _live_rows(store: PartStore, ticks: DataFrame, days: DataFrame) -> DataFrame:
     """The delivery's newest day of every key, and how many new seconds the key has."""
-    newest = newest_days(day_parts(ticks).withColumn("n_seconds", F.lit(0).cast("long"))).drop("n_seconds")
-    seconds = _new_seconds(store, ticks).withColumnRenamed("key", "_key")
+    newest = newest_days(days.withColumn("n_seconds", F.lit(0).cast("long"))).drop("n_seconds")
+    seconds = _new_seconds(store, ticks, days).withColumnRenamed("key", "_key")
     both = newest.join(seconds, newest["key"].eqNullSafe(seconds["_key"]), "left").drop("_key")
     return both.fillna(0, "n_seconds")
 
@@ -95,10 +95,13 @@ def apply_delivery(
     if store.handled(source, number):
         return False
     records = unseen(of_topic(delivery, topic).select(*ENVELOPE_COLUMNS), store.read("positions"))
-    ticks = persisted(to_ticks(records))
+    # With their block the ticks stay clustered for the ranges of their offsets.
+    ticks = persisted(to_ticks(records, "block"))
     by_date = lambda moments: moments.withColumn("date", F.to_date("window_start"))
-    live = None
+    kept = [ticks]
     try:
+        # Filled before the tables are written side by side, or each of them computes ticks again.
+        found = ticks.count()
         make = {
             "positions": lambda: offset_ranges(ticks),
             "cursor": lambda: log_cursor(ticks),
@@ -110,16 +113,16 @@ def apply_delivery(
         }
         rows = {table: rows() for table, rows in make.items() if table in store.tables}
         if "live" in store.tables:
-            live = rows["live"] = persisted(_live_rows(store, ticks))
-            if landed_at is not None and not of_topic(delivery, topic).isEmpty():
-                columns = store.tables["live"].schema.names
-                now = newest_days(store.read("live").select(*columns).unionByName(live.select(*columns)))
-                rows["snapshots"] = day_changes(now).withColumn("landed_at", F.lit(landed_at))
+            days = rows["days"] = persisted(rows["days"])
+            kept.append(days)
+            live = rows["live"] = persisted(_live_rows(store, ticks, days))
+            kept.append(live)
+            if landed_at is not None and (found or not of_topic(delivery, topic).isEmpty()):
+                rows["snapshots"] = day_changes(store.extended("live", live)).withColumn("landed_at", F.lit(landed_at))
         return store.commit(rows, source, number)
     finally:
-        ticks.unpersist()
-        if live is not None:
-            live.unpersist()
+        for table in kept:
+            table.unpersist()
 
 
 def daily_view(store: PartStore) -> DataFrame:
