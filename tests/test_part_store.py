@@ -42,6 +42,15 @@ def test_a_late_tick_leaves_stored_files_alone(spark, filled):
     assert changed == {("btc", dt.datetime(2024, 1, 1), 111.0, dt.datetime(2024, 1, 1, 0, 0, 0, 950_000))}
 
 
+def test_a_batch_is_read_before_its_tables_are_written(spark, scratch, monkeypatch):
+    """Tables written side by side on several machines would each read a batch that is not cached yet."""
+    cached = lambda: len(spark.sparkContext._jsc.sc().getRDDStorageInfo())
+    write, filled, before = PartStore._write_part, [], cached()
+    monkeypatch.setattr(PartStore, "_write_part", lambda *part: filled.append(cached() > before) or write(*part))
+    assert store_batch(spark, envelope_df(spark, CORE_TICKS), scratch, "feed", 0)
+    assert filled == [True, True]
+
+
 def test_a_repeated_batch_adds_nothing(spark, filled):
     before, series = files(filled), prices(spark, filled)
     assert not store_batch(spark, envelope_df(spark, CORE_TICKS[8:12]), filled, "feed", 2)

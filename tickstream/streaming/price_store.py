@@ -84,6 +84,8 @@ def store_batch(
         return False
     records = of_topic(batch, topic).persist()
     try:
+        # Filled before both tables are written side by side, or each of them reads the batch.
+        records.count()
         cursor = offsets.log_cursor(records)
         if start_cursor is not None:
             cursor = merged_cursor(cursor.unionByName(start_cursor.select(*cursor.columns)))
