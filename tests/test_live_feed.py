@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import compare, duckdb_rows
 from tests.fixtures import CORE_TICKS, envelope_df
-from tickstream.operators.moments import deviation, longer_windows, price_moments
+from tickstream.operators.moments import WINDOW, deviation, longer_windows, merged_moments, price_moments
 from tickstream.operators.records import quote_ticks
 from tickstream.plans import live
 from tickstream.sinks.parts import PartStore
@@ -124,6 +124,23 @@ def test_figures_combine_to_longer_windows(spark):
     }
 
 
+def test_longer_windows_read_the_shorter_ones_once(spark, scratch):
+    times = ["1969-12-28 23:59:59.5", "1969-12-31 23:00:00", "2024-02-29 12:00:00", "2024-03-03 23:59:59", "2024-03-04 00:00:00"]
+    ticks = [(i, None if i % 2 else "a", "N/A" if i == 2 else str(i), at) for i, at in enumerate(times)]
+    price_moments(quote_ticks(envelope_df(spark, ticks))).write.parquet(f"{scratch}/hours")
+    hours = spark.read.parquet(f"{scratch}/hours")
+    hours = merged_moments(hours, ["key", *WINDOW])
+    days = longer_windows(hours, "1 day")
+    weeks = longer_windows(days, "7 days", "4 days")
+    every = hours.unionByName(days).unionByName(weeks)
+    for found, window in ((days, F.window("window_start", "1 day")), (weeks, F.window("window_start", "7 days", "7 days", "4 days"))):
+        expected = {(r.key, r.w.start, r.w.end) for r in hours.select("key", window.alias("w")).collect()}
+        assert {(r.key, r.window_start, r.window_end) for r in found.collect()} == expected
+    assert len(every.collect()) == 15
+    plan = every._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert plan.count("FileScan") == 1 and plan.count("ReusedExchange") == 2
+
+
 @pytest.mark.parametrize("landings_per_batch", [1, 2, 5])
 def test_days_close_for_all_keys(spark, scratch, landings_per_batch):
     landings = [

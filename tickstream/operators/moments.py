@@ -52,10 +52,16 @@ def merged_moments(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def longer_windows(moments: DataFrame, duration: str, start_time: str = "0 seconds") -> DataFrame:
-    """Figures per key of longer windows from those of shorter ones that divide them."""
-    window = F.window("window_start", duration, duration, start_time)
-    moved = moments.withColumn("w", window).withColumns({"window_start": F.col("w.start"), "window_end": F.col("w.end")})
-    return merged_moments(moved.drop("w"), ["key", *WINDOW])
+    """Figures per key of longer windows from those of shorter ones that divide them.
+
+    These are the windows of F.window.  That also filters by the window's start, down to the scan,
+    and the shorter windows would then be read and merged anew for every length.
+    """
+    width, offset = (F.unix_micros(F.timestamp_seconds(F.lit(0)) + F.expr(f"INTERVAL {text}")) for text in (duration, start_time))
+    micros = F.unix_micros("window_start")
+    start = micros - F.pmod(micros - offset, width)
+    moved = moments.withColumns({"window_start": F.timestamp_micros(start), "window_end": F.timestamp_micros(start + width)})
+    return merged_moments(moved, ["key", *WINDOW])
 
 
 def deviation() -> Column:
